@@ -6,8 +6,10 @@ them back to the readings and returns one Scores row per reading:
 Missing values (NULL, NaN, infinities) are left out of the fit, score NULL and are never
 flagged, and a key without present values scores NULL throughout.
 
-Statistics are computed with distributed aggregates (exact quantiles via
-:mod:`faultscope.operators.quantiles`), so the work for one key is spread over many tasks.
+Fitting is eager, like an estimator's fit: the per-key statistics (one row per key) are
+computed with distributed aggregates (exact quantiles via :mod:`faultscope.operators.quantiles`),
+materialised once in the checkpoint folder and broadcast when their measured size allows.
+Scoring is then a lazy scan-and-join that every later consumer can recompute cheaply.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.values import is_present
-from faultscope.operators.keys import join_on
+from faultscope.operators.keys import join_on, small_table
 from faultscope.operators.quantiles import (
     MEDIAN,
     approx_quantiles,
@@ -38,7 +40,7 @@ def robust_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "v
     """Per key: ``n_values``, ``med`` (median) and ``mad`` (median absolute deviation)."""
     keys = list(keys)
     counts = value_counts(_present_values(readings, keys, value), keys, "_v")
-    med = exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN})
+    med = small_table(exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN}))
     deviations = (
         join_on(counts, med.select(*keys, "med"), keys)
         .select(*keys, F.abs(F.col("_v") - F.col("med")).alias("_d"), "_c")
@@ -46,7 +48,7 @@ def robust_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "v
         .agg(F.sum("_c").alias("_c"))
     )
     mad = exact_quantiles(deviations, keys, "_d", "_c", {"mad": MEDIAN}).drop("n_values")
-    return join_on(med, mad, keys)
+    return small_table(join_on(med, mad, keys))
 
 
 def approx_robust_stats(
@@ -55,19 +57,19 @@ def approx_robust_stats(
     """Like :func:`robust_stats` with sketch-based medians: bounded memory for any key size."""
     keys = list(keys)
     present = _present_values(readings, keys, value)
-    med = approx_quantiles(present, keys, "_v", {"med": 0.5}, accuracy)
+    med = small_table(approx_quantiles(present, keys, "_v", {"med": 0.5}, accuracy))
     dev = join_on(present, med.select(*keys, "med"), keys).select(
         *keys, F.abs(F.col("_v") - F.col("med")).alias("_d")
     )
     mad = approx_quantiles(dev, keys, "_d", {"mad": 0.5}, accuracy).drop("n_values")
-    return join_on(med, mad, keys)
+    return small_table(join_on(med, mad, keys))
 
 
 def quartile_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
     """Per key: ``n_values``, ``q1`` and ``q3`` (linearly interpolated quartiles)."""
     keys = list(keys)
     counts = value_counts(_present_values(readings, keys, value), keys, "_v")
-    return exact_quantiles(counts, keys, "_v", "_c", {"q1": 0.25, "q3": 0.75})
+    return small_table(exact_quantiles(counts, keys, "_v", "_c", {"q1": 0.25, "q3": 0.75}))
 
 
 def approx_quartile_stats(
@@ -75,13 +77,13 @@ def approx_quartile_stats(
 ) -> DataFrame:
     keys = list(keys)
     present = _present_values(readings, keys, value)
-    return approx_quantiles(present, keys, "_v", {"q1": 0.25, "q3": 0.75}, accuracy)
+    return small_table(approx_quantiles(present, keys, "_v", {"q1": 0.25, "q3": 0.75}, accuracy))
 
 
 def moment_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
     """Per key: count, mean, sample standard deviation, min and max of present values."""
     keys = list(keys)
-    return (
+    return small_table(
         _present_values(readings, keys, value)
         .groupBy(*keys)
         .agg(
@@ -207,7 +209,7 @@ def rescale_scores(
     """
     group = list(group)
     numeric = F.when(~F.isnan(score), F.col(score))
-    bounds = scores.groupBy(*group).agg(F.min(numeric).alias("_lo"), F.max(numeric).alias("_hi"))
+    bounds = small_table(scores.groupBy(*group).agg(F.min(numeric).alias("_lo"), F.max(numeric).alias("_hi")))
     joined = join_on(scores, bounds, group, "left")
     x = F.when(~F.isnan(score), F.col(score))
     span = F.col("_hi") - F.col("_lo")

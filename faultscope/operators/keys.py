@@ -14,6 +14,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultscope.session import checkpoint_root
+
+# Largest materialised side table (rows) that is broadcast to every task; larger ones are
+# joined with a shuffle, where adaptive execution splits skewed partitions.
+BROADCAST_ROWS = 500_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``right`` onto ``left`` by null-safe equality on ``keys``; the keys appear once."""
@@ -26,3 +32,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     )
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__rk_{k}"]) for k in keys])
     return left.join(renamed, cond, how).drop(*[f"__rk_{k}" for k in keys])
+
+
+def small_table(df: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Materialise a derived side table (per-key statistics, per-block offsets) once.
+
+    The table is checkpointed to the session's checkpoint folder, which cuts its lineage: every
+    later consumer reads the same stored rows instead of recomputing the plan that made them,
+    and a lost executor cannot change them. It is marked for broadcast only when its measured
+    row count is at most ``max_broadcast_rows``.
+    """
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    if stored.count() <= max_broadcast_rows:
+        return F.broadcast(stored)
+    return stored

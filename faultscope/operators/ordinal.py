@@ -8,7 +8,8 @@ sampling is regular. Rows are numbered inside their ``(group, bucket)`` and exac
 counts give each bucket its offset.
 
 Every intermediate is a deterministic function of the data (exact aggregates, a window with a
-total order), so recomputing any part after a lost executor gives the same positions.
+total order), so recomputing any part after a lost executor gives the same positions. The two
+small side tables (per-group time spans, per-bucket offsets) are materialised once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultscope.operators.keys import join_on
+from faultscope.operators.keys import join_on, small_table
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
@@ -60,14 +61,14 @@ def with_ordinal(
         F.lit(1),
         F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(float(rows_per_bucket)) / F.col("_rows")),
     ).cast("long")
-    span = span.select(*keys, "_t0", width.alias("_w"))
+    span = small_table(span.select(*keys, "_t0", width.alias("_w")))
     if keys:
         bucketed = join_on(df, span, keys, "left")
     else:
         # One global group: ``span`` has exactly one row, attached by a broadcast equi-join.
         bucketed = (
             df.withColumn("_g", F.lit(0))
-            .join(F.broadcast(span.withColumn("_g", F.lit(0))), "_g", "left")
+            .join(span.withColumn("_g", F.lit(0)), "_g", "left")
             .drop("_g")
         )
     bucketed = bucketed.withColumn(
@@ -77,7 +78,9 @@ def with_ordinal(
     before = (Window.partitionBy(*keys) if keys else Window).orderBy("_bk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = sizes.select(*keys, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = small_table(
+        sizes.select(*keys, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    )
     inside = Window.partitionBy(*keys, "_bk").orderBy(*order)
     local = bucketed.withColumn("_rn", F.row_number().over(inside))
     joined = join_on(local, offsets, keys + ["_bk"])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.values import is_number
-from faultscope.operators.keys import join_on
+from faultscope.operators.keys import join_on, small_table
 from faultscope.operators.ordinal import with_ordinal
 from faultscope.schemas import GROUP, PERIOD_COLUMNS
 
@@ -112,8 +112,8 @@ def _with_run_ids(marked: DataFrame, group: Sequence[str]) -> DataFrame:
     local = marked.withColumn("_mc", F.sum(F.col("_marked").cast("long")).over(upto))
     totals = local.groupBy(*group, "_chunk").agg(F.sum(F.col("_marked").cast("long")).alias("_mn"))
     earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, "_chunk", F.coalesce(F.sum("_mn").over(earlier), F.lit(0)).alias("_moff")
+    offsets = small_table(
+        totals.select(*group, "_chunk", F.coalesce(F.sum("_mn").over(earlier), F.lit(0)).alias("_moff"))
     )
     joined = join_on(local, offsets, group + ["_chunk"])
     return joined.withColumn("_run", F.col("_o") - F.col("_moff") - F.col("_mc"))
@@ -222,8 +222,10 @@ def period_parameter_grid(
         own = own.withColumn(f"_c_{k}_{n}", F.sum(f"_m_{k}_{n}").over(upto))
     totals = own.groupBy(*group, "_chunk").agg(*[F.sum(f"_m_{k}_{n}").alias(f"_t_{k}_{n}") for k, n in pairs])
     earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, "_chunk", *[F.coalesce(F.sum(f"_t_{k}_{n}").over(earlier), F.lit(0)).alias(f"_off_{k}_{n}") for k, n in pairs]
+    offsets = small_table(
+        totals.select(
+            *group, "_chunk", *[F.coalesce(F.sum(f"_t_{k}_{n}").over(earlier), F.lit(0)).alias(f"_off_{k}_{n}") for k, n in pairs]
+        )
     )
     joined = join_on(own, offsets, group + ["_chunk"])
     per_pair = F.array(
