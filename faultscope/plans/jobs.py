@@ -452,3 +452,39 @@ def semi_long_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[str
         F.col("target").cast("int").alias("label"),
     )
     return write_table(tables.validate_readings(readings), os.path.join(out, "readings"))
+
+
+# ---------------------------------------------------------------------------- uploaded CSV files
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separator, header, data line count and readability of each uploaded file."""
+    from faultscope.sources import csv_files
+
+    return csv_files.csv_scan(read_table(spark, tables_dir, CSV))
+
+
+def csv_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout and column roles of each readable uploaded file."""
+    from faultscope.sources import csv_files
+
+    return csv_files.csv_layouts(read_table(spark, tables_dir, CSV))
+
+
+def csv_long_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the uploaded files already in the long layout."""
+    from faultscope.sources import csv_files
+
+    return csv_files.csv_long_readings(read_table(spark, tables_dir, CSV))
+
+
+def csv_upload_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Every uploaded file read by its layout: validated readings written, rejects written with
+    their reason. Returns the written readings (with ``file_id``)."""
+    from faultscope.sources import csv_files
+
+    out = out_dir or run_folder(spark, "csv_upload_ingest")
+    readings, rejected = csv_files.read_uploads(read_table(spark, tables_dir, CSV))
+    write_table(rejected, os.path.join(out, "rejected"))
+    written = write_table(readings, os.path.join(out, "readings"))
+    return tables.validate_readings(written)
