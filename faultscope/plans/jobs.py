@@ -488,3 +488,53 @@ def csv_upload_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[st
     write_table(rejected, os.path.join(out, "rejected"))
     written = write_table(readings, os.path.join(out, "readings"))
     return tables.validate_readings(written)
+
+
+# ---------------------------------------------------------------------------- merges and streams
+
+
+def _path(tables_dir: str, name: str) -> str:
+    return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def readings_upsert(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Merge the delivery log into a current readings table (latest delivery wins)."""
+    from faultscope.plans.merge import merge_deliveries
+
+    out = out_dir or run_folder(spark, "readings_upsert")
+    return merge_deliveries(spark, _readings(spark, tables_dir), out)
+
+
+def stream_detection_summary(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Detection summary kept current by a restartable stream over the tagged scores."""
+    from faultscope.streaming import jobs as streams
+
+    return streams.stream_detection_summary(spark, _path(tables_dir, TAGGED), out_dir or run_folder(spark, "stream_detection_summary"))
+
+
+def stream_score_periods(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Anomaly periods kept current by a restartable stream over the tagged scores."""
+    from faultscope.streaming import jobs as streams
+
+    return streams.stream_score_periods(spark, _path(tables_dir, TAGGED), out_dir or run_folder(spark, "stream_score_periods"))
+
+
+def stream_fault_periods(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Z-score fault periods kept current by a restartable stream over the readings."""
+    from faultscope.streaming import jobs as streams
+
+    return streams.stream_fault_periods(spark, _path(tables_dir, READINGS), out_dir or run_folder(spark, "stream_fault_periods"))
+
+
+def readings_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Delivery log as a stream: late rows quarantined, the rest merged into current readings."""
+    from faultscope.streaming import jobs as streams
+
+    return streams.readings_stream_ingest(spark, _path(tables_dir, READINGS), out_dir or run_folder(spark, "readings_stream_ingest"))
+
+
+def csv_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """Uploaded CSV files as a stream, ingested per micro-batch."""
+    from faultscope.streaming import jobs as streams
+
+    return streams.csv_stream_ingest(spark, _path(tables_dir, CSV), out_dir or run_folder(spark, "csv_stream_ingest"))
