@@ -220,3 +220,53 @@ def rescale_scores(
 def tag(scores: DataFrame, algorithm: str) -> DataFrame:
     """Scores tagged with the detector id that produced them."""
     return scores.select(*SCORE_COLUMNS, F.lit(algorithm).alias("algorithm"))
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# Reference SQL (DuckDB dialect) for the closed-form detectors over ``sensor_readings``;
+# quantile_cont interpolates linearly at h = p (m - 1). Used by the tests.
+
+ZSCORE_MODIFIED_SQL = """
+WITH p AS (SELECT series_id, signal, value AS x FROM sensor_readings WHERE isfinite(value)),
+m AS (SELECT series_id, signal, median(x) AS med FROM p GROUP BY series_id, signal),
+d AS (SELECT p.series_id, p.signal, median(abs(x - med)) AS mad
+      FROM p JOIN m ON p.series_id = m.series_id AND p.signal = m.signal GROUP BY p.series_id, p.signal),
+s AS (
+  SELECT r.series_id, r.signal, r.timestamp AS timestamp_start, r.timestamp AS timestamp_end,
+         CASE WHEN r.value IS NULL OR NOT isfinite(r.value) THEN NULL
+              WHEN d.mad > 0 THEN abs(0.6745 * (r.value - m.med) / d.mad)
+              WHEN m.med = 0 THEN abs(r.value - m.med)
+              ELSE abs(r.value - m.med) / abs(m.med) END AS score
+  FROM sensor_readings r
+  LEFT JOIN m ON r.series_id = m.series_id AND r.signal = m.signal
+  LEFT JOIN d ON r.series_id = d.series_id AND r.signal = d.signal)
+SELECT *, coalesce(score > 3.5, false) AS is_anomaly FROM s
+"""
+
+IQR_FENCES_SQL = """
+WITH q AS (SELECT series_id, signal, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+           FROM sensor_readings WHERE isfinite(value) GROUP BY series_id, signal),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi,
+             CASE WHEN q3 - q1 > 0 THEN q3 - q1 ELSE 1.0 END AS d FROM q),
+s AS (
+  SELECT r.series_id, r.signal, r.timestamp AS timestamp_start, r.timestamp AS timestamp_end,
+         CASE WHEN r.value IS NULL OR NOT isfinite(r.value) THEN NULL
+              WHEN r.value < f.lo THEN (f.lo - r.value) / f.d
+              WHEN r.value > f.hi THEN (r.value - f.hi) / f.d
+              ELSE 0.0 END AS score
+  FROM sensor_readings r LEFT JOIN f ON r.series_id = f.series_id AND r.signal = f.signal)
+SELECT *, coalesce(score > 0, false) AS is_anomaly FROM s
+"""
+
+ZSCORE_STANDARD_SQL = """
+WITH st AS (SELECT series_id, signal, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
+                   min(value) AS vmin, max(value) AS vmax
+            FROM sensor_readings WHERE isfinite(value) GROUP BY series_id, signal),
+s AS (
+  SELECT r.series_id, r.signal, r.timestamp AS timestamp_start, r.timestamp AS timestamp_end,
+         CASE WHEN r.value IS NULL OR NOT isfinite(r.value) THEN NULL
+              WHEN st.n <= 1 OR st.vmin = st.vmax OR st.sd IS NULL OR st.sd = 0 THEN 0.0
+              ELSE abs(r.value - st.mean) / st.sd END AS score
+  FROM sensor_readings r LEFT JOIN st ON r.series_id = st.series_id AND r.signal = st.signal)
+SELECT *, coalesce(score > 3.5, false) AS is_anomaly FROM s
+"""

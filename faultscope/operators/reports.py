@@ -289,3 +289,29 @@ def ranked_periods(periods: DataFrame, limit: int = 100) -> DataFrame:
     ]
     top = periods.orderBy(*order).limit(limit)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select("rank", *PERIOD_COLUMNS)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what some reports
+# return; the test suite compares the Spark operators with them.
+
+DATASET_PROFILE_SQL = """
+SELECT count(DISTINCT series_id)::BIGINT AS n_series, count(DISTINCT signal)::BIGINT AS n_signals,
+       count(*)::BIGINT AS n_readings, min(timestamp) AS first_time, max(timestamp) AS last_time,
+       'naive' AS time_zone
+FROM sensor_readings
+"""
+
+SIGNAL_CATALOG_SQL = "SELECT DISTINCT signal FROM sensor_readings ORDER BY signal"
+
+DETECTION_SUMMARY_SQL = """
+SELECT algorithm, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE is_anomaly)::BIGINT AS n_flagged,
+       100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) AS pct_flagged
+FROM tagged_scores GROUP BY ROLLUP (algorithm)
+"""
+
+ANOMALY_FILTER_COUNTS_SQL = """
+SELECT signal, count(*) FILTER (WHERE is_anomaly)::BIGINT AS n_flagged,
+       count(*) FILTER (WHERE is_anomaly AND NOT isnan(score) AND score >= 3.0)::BIGINT AS n_passing
+FROM tagged_scores GROUP BY signal
+"""
