@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.llm import fingerprints, mixing, sharding
+from faultscope.llm import fingerprints, mixing, ngram_join, sharding
 from faultscope.plans.storage import read_table
 
 
@@ -24,3 +24,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     rows = sharding.assign_shards(docs, shards=16)
     return rows.selectExpr("doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "source")
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return ngram_join.ngram_components(read_table(spark, tables_dir, "documents"), words=3, percent=90)
