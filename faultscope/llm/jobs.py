@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faultscope.llm import fingerprints, mixing, ngram_join, sharding
+from faultscope.llm import fingerprints, line_dedup, mixing, ngram_join, sharding
 from faultscope.plans.storage import read_table
 
 
@@ -29,3 +30,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return ngram_join.ngram_components(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents after lines found in five or more of them were dropped."""
+    docs = read_table(spark, tables_dir, "documents")
+    index = line_dedup.build_index(docs, min_chars=40, min_docs=5)
+    return line_dedup.drop_common_lines(docs, index).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
