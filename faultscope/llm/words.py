@@ -51,6 +51,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[_SEPARATORS] = True
+# With punctuation as separators, words are runs of ASCII letters and digits and non-ASCII bytes.
+_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -96,8 +98,11 @@ def row_groups(offsets: np.ndarray, group_bytes: int = GROUP_BYTES) -> Iterator[
         first = min(last, n)
 
 
-def words_of(texts: pa.Array, lower: bool = False, group_bytes: int = GROUP_BYTES) -> Iterator[Words]:
-    """The words of every text, a bounded group of rows at a time; ``lower`` folds A-Z first."""
+def words_of(texts: pa.Array, lower: bool = False, plain: bool = False, group_bytes: int = GROUP_BYTES) -> Iterator[Words]:
+    """The words of every text, a bounded group of rows at a time.
+
+    ``lower`` folds A-Z first; ``plain`` also separates words at ASCII punctuation.
+    """
     if len(texts) == 0:
         return
     buffer, offsets = text_buffer(texts)
@@ -106,7 +111,7 @@ def words_of(texts: pa.Array, lower: bool = False, group_bytes: int = GROUP_BYTE
         if lower:
             data = _LOWER[data]
         rows = offsets[first : last + 1] - offsets[first]
-        inside = ~_SEPARATOR[data]
+        inside = ~(_PUNCTUATION if plain else _SEPARATOR)[data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
