@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm import decontamination, fingerprints, language, line_dedup, mixing, ngram_join, sharding
+from faultscope.llm import decontamination, fingerprints, language, line_dedup, mixing, ngram_join, repeats, sharding
 from faultscope.plans.storage import read_table
 
 
@@ -51,3 +51,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out).select("text", "lang"))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents after passages of 35 words that occur twice or more were removed."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -26,6 +26,7 @@ from faultscope.llm.shared import keep
 from faultscope.llm.words import mix, window_rows, windows, words_of
 
 SETS_PER_BLOCK = 256
+SHORT_SET = 64
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -60,15 +61,25 @@ def size_classes(percent: int, largest: int = 1 << 40) -> tuple[list[int], list[
     return lows[:-1], parts
 
 
-def part_signatures(found: np.ndarray, lows: list[int], parts: list[int]) -> np.ndarray:
-    """One signature for each part of a set, for its own size class and the next larger one."""
-    own = int(np.searchsorted(lows, len(found), side="right")) - 1
-    scrambled = mix(found)
-    out = []
-    for c in (own, own + 1):
-        sums = np.zeros(parts[c], dtype=np.uint64)
-        np.add.at(sums, ((found >> np.uint64(20)) % np.uint64(parts[c])).astype(np.int64), scrambled)
-        out.append(mix(sums + mix(np.arange(parts[c], dtype=np.uint64) + np.uint64(c << 32))))
+def part_signatures(found: np.ndarray, percent: int, lows: list[int], parts: list[int]) -> np.ndarray:
+    """Signatures of which similar sets share at least one.
+
+    Long sets give one for each part that is not empty, for their own size class and the next. Parts
+    of short sets are often empty, so these give their first hashes instead: similar sets of sizes m
+    and n share one of their first m - ceil(t m) + 1 and n - ceil(t n) + 1.
+    """
+    out, n = [], len(found)
+    if n * percent <= SHORT_SET * 100:
+        out.append(mix(found[: n + percent * -n // 100 + 1]))
+    if n > SHORT_SET:
+        own = int(np.searchsorted(lows, n, side="right")) - 1
+        scrambled = mix(found)
+        for c in (own, own + 1):
+            at = ((found >> np.uint64(20)) % np.uint64(parts[c])).astype(np.int64)
+            sums = np.zeros(parts[c], dtype=np.uint64)
+            np.add.at(sums, at, scrambled)
+            used = np.flatnonzero(np.bincount(at, minlength=parts[c]))
+            out.append(mix(sums[used] + mix(used.astype(np.uint64) + np.uint64(c << 32))))
     return np.concatenate(out)
 
 
@@ -196,7 +207,7 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
                 rows.append(row)
                 sizes.append(len(found))
                 sums.append((int(mix(found).sum()), int(mix(found ^ np.uint64(0x5BD1E995)).sum())) if len(found) else (0, 0))
-                parts.append(part_signatures(found, *classes) if len(found) else found)
+                parts.append(part_signatures(found, percent, *classes) if len(found) else found)
                 held += len(parts[-1])
                 if held > 1 << 18:
                     yield made()
@@ -241,3 +252,16 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
         .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, without near duplicates: the smallest id of each group stays.
+
+    Of rows that repeat an id, one stays. Rows with a NULL id all stay.
+    """
+    groups = keep(ngram_components(docs.select("doc_id", "text"), words, percent), "near-duplicates")
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    left = docs.join(copies, "doc_id", "left_anti")
+    first = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(first).select(*docs.columns)

@@ -27,6 +27,7 @@ class Words(NamedTuple):
     first: int
     last: int
     data: np.ndarray  # the bytes of these texts
+    rows: np.ndarray  # row i is data[rows[i - first]:rows[i - first + 1]]
     starts: np.ndarray  # byte position of each word in ``data``
     ends: np.ndarray
     hashes: np.ndarray  # uint64, equal for equal words
@@ -120,7 +121,7 @@ def words_of(texts: pa.Array, lower: bool = False, plain: bool = False, group_by
         begins[cuts] = inside[cuts]
         stops[cuts - 1] = inside[cuts - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        yield Words(first, last, data, starts, ends, _word_hashes(data, starts, ends), np.searchsorted(starts, rows))
+        yield Words(first, last, data, rows, starts, ends, _word_hashes(data, starts, ends), np.searchsorted(starts, rows))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
