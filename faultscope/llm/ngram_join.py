@@ -18,7 +18,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.llm.components import connected_components
@@ -27,6 +27,7 @@ from faultscope.llm.words import mix, window_rows, windows, words_of
 
 SETS_PER_BLOCK = 256
 SHORT_SET = 64
+SLOT_BITS, FREQUENT_SHARE = 20, 0.003
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -61,25 +62,46 @@ def size_classes(percent: int, largest: int = 1 << 40) -> tuple[list[int], list[
     return lows[:-1], parts
 
 
-def part_signatures(found: np.ndarray, percent: int, lows: list[int], parts: list[int]) -> np.ndarray:
-    """Signatures of which similar sets share at least one.
+def _frequent_slots(docs: DataFrame, words: int) -> np.ndarray:
+    """Marks the slots (leading hash bits) of shingles that a notable share of all documents holds."""
 
-    Long sets give one for each part that is not empty, for their own size class and the next. Parts
-    of short sets are often empty, so these give their first hashes instead: similar sets of sizes m
-    and n share one of their first m - ceil(t m) + 1 and n - ceil(t n) + 1.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, rows = np.zeros(1 << SLOT_BITS, dtype=np.int64), 0
+        for batch in batches:
+            rows += batch.num_rows
+            for w in words_of(batch["text"], lower=True):
+                counts += np.bincount((windows(w.hashes, words) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(counts))
+        slots = np.flatnonzero(counts > 2 * counts.mean() + FREQUENT_SHARE * rows + 8)
+        yield pa.record_batch([pa.array(slots)], names=["slot"])
+
+    frequent = np.zeros(1 << SLOT_BITS, dtype=bool)
+    frequent[docs.select("text").mapInArrow(count, "slot long").distinct().toArrow()["slot"].to_numpy()] = True
+    return frequent
+
+
+def part_signatures(found: np.ndarray, frequent: np.ndarray, lows: list[int], parts: list[int]) -> np.ndarray:
+    """A signature for each part of a long set that is not empty, for its own size class and the next.
+
+    Of two similar long sets, at least one part is the same. This also holds if only their rare
+    shingles are cut into parts, which keeps common passages from bringing sets together. Sets that
+    consist largely of frequent shingles are cut whole as well; the two limits lie so far apart that
+    similar sets always have one of the two in common. Short sets have no parts, as too many
+    would be empty: ``_rarest_shingles`` finds what they share.
     """
-    out, n = [], len(found)
-    if n * percent <= SHORT_SET * 100:
-        out.append(mix(found[: n + percent * -n // 100 + 1]))
+    out, n = [np.zeros(0, dtype=np.uint64)], len(found)
     if n > SHORT_SET:
         own = int(np.searchsorted(lows, n, side="right")) - 1
-        scrambled = mix(found)
-        for c in (own, own + 1):
-            at = ((found >> np.uint64(20)) % np.uint64(parts[c])).astype(np.int64)
-            sums = np.zeros(parts[c], dtype=np.uint64)
-            np.add.at(sums, at, scrambled)
-            used = np.flatnonzero(np.bincount(at, minlength=parts[c]))
-            out.append(mix(sums[used] + mix(used.astype(np.uint64) + np.uint64(c << 32))))
+        rare = found[~frequent[found >> np.uint64(64 - SLOT_BITS)]]
+        for cut, tag in ((rare, 0), (found, 1 << 62)):
+            if len(cut) < n / 4 or tag and len(rare) >= n / 2:
+                continue
+            scrambled = mix(cut)
+            for c in (own, own + 1):
+                at = ((cut >> np.uint64(10)) % np.uint64(parts[c])).astype(np.int64)
+                sums = np.zeros(parts[c], dtype=np.uint64)
+                np.add.at(sums, at, scrambled)
+                used = np.flatnonzero(np.bincount(at, minlength=parts[c]))
+                out.append(mix(sums[used] + mix(used.astype(np.uint64) + np.uint64((c << 32) + tag))))
     return np.concatenate(out)
 
 
@@ -168,6 +190,20 @@ def _compare(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return members.join(texts, "id").groupBy("bin").applyInArrow(compare, "a long, b long")
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The first shingles of each short set in a global order from rare to frequent: ``id, part``.
+
+    Of n shingles, n - ceil(t n) + 1 are enough for similar sets to have one in common. Shingles of
+    common passages come last, so they rarely bring sets together that are not similar.
+    """
+    shingles = sets.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("short_set").alias("part"))
+    frequency = shingles.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    ranked = shingles.join(frequency.where("n > 1"), "part", "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("n", "part"))
+    enough = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1")
+    return ranked.withColumn("place", place).where(F.col("place") <= enough).where("n > 1").select("id", "part")
+
+
 def _bins(members: DataFrame) -> DataFrame:
     """Deals blocks into bins, so that small blocks share a call and a large one stands nearly alone."""
     members = keep(members, "join-blocks")
@@ -187,19 +223,22 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     no rows; other columns are ignored.
     """
 
-    classes = size_classes(percent)
+    classes, frequent = size_classes(percent), _frequent_slots(docs, words)
+
+    def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+        ends = np.append(0, np.cumsum([len(x) for x in arrays])).astype(np.int32)
+        flat = np.concatenate(arrays) if arrays else np.zeros(0, dtype=np.uint64)
+        return pa.ListArray.from_arrays(ends, pa.array(flat.view(np.int64)))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, sizes, sums, parts = batch["doc_id"], [], [], [], []
+            ids, rows, sizes, sums, parts, short = batch["doc_id"], [], [], [], [], []
 
             def made() -> pa.RecordBatch:
-                lengths = np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32)
-                flat = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
                 one, two = np.array(sums, dtype=np.uint64).reshape(-1, 2).T
                 return pa.record_batch(
-                    [ids.take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.ListArray.from_arrays(lengths, pa.array(flat.view(np.int64)))],
-                    names=["doc_id", "n_shingles", "sum1", "sum2", "parts"],
+                    [ids.take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists(parts), lists(short)],
+                    names=["doc_id", "n_shingles", "sum1", "sum2", "parts", "short_set"],
                 )
 
             held = 0
@@ -207,14 +246,15 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
                 rows.append(row)
                 sizes.append(len(found))
                 sums.append((int(mix(found).sum()), int(mix(found ^ np.uint64(0x5BD1E995)).sum())) if len(found) else (0, 0))
-                parts.append(part_signatures(found, percent, *classes) if len(found) else found)
-                held += len(parts[-1])
+                parts.append(part_signatures(found, frequent, *classes))
+                short.append(found if len(found) * percent <= SHORT_SET * 100 else found[:0])
+                held += len(parts[-1]) + len(short[-1])
                 if held > 1 << 18:
                     yield made()
-                    rows, sizes, sums, parts, held = [], [], [], [], 0
+                    rows, sizes, sums, parts, short, held = [], [], [], [], [], 0
             yield made()
 
-    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, parts array<long>"
+    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, parts array<long>, short_set array<long>"
     found = keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signatures, schema), "shingle-sets")
 
     same = ["n_shingles", "sum1", "sum2"]
@@ -222,7 +262,7 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     equal = found.select("doc_id", *same).join(sets, same).select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
     equal = keep(equal.distinct(), "equal-sets")
     one_each = found.where("n_shingles > 0 AND doc_id IS NOT NULL").join(equal.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    keys = one_each.select(F.col("doc_id").alias("id"), F.explode("parts").alias("part"))
+    keys = one_each.select(F.col("doc_id").alias("id"), F.explode("parts").alias("part")).unionByName(_rarest_shingles(one_each, percent))
     shared = keys.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("part", "first")
     shared = keep(keys.join(shared, "part"), "shared-parts")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
