@@ -9,6 +9,7 @@ by size and only equal or neighbouring partitions ever meet.
 from __future__ import annotations
 
 import math
+from typing import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from faultscope.llm.shared import keep, text_or_empty
 
 # Common words that start a spot: articles and forms of "to be" in English, German, French, Spanish.
 ANCHORS = ["the", "a", "an", "is", "was", "that", "der", "die", "das", "ist", "le", "la", "les", "est", "un", "une", "el", "los", "es", "una"]
-CHAIN_WORDS = 2
+CHAIN_WORDS = 2  # a piece has at least one content word, so it and the next one always hold two
 SIMILAR = 0.8
 IDS_PER_BUCKET, MOST_BUCKETS = 2000, 10000
 
@@ -35,11 +36,9 @@ def with_spots(texts: DataFrame, text: str, spots: str) -> DataFrame:
     texts = texts.withColumn("_words", words).withColumn("_pieces", F.filter(F.slice(pieces, 2, 1 << 30), lambda p: p.contains(" ")))
     texts = texts.withColumn("_contents", F.transform("_pieces", lambda p: F.substring(p, F.instr(p, " ") + 1, F.length(p))))
 
-    def chain(piece: Column, i: Column) -> Column:
-        following = [F.get("_contents", i + k) for k in range(1, CHAIN_WORDS)]
-        return F.xxhash64(F.substring_index(F.concat_ws(" ", piece, *following), " ", 1 + CHAIN_WORDS))
-
-    chains = F.array_sort(F.array_distinct(F.transform("_pieces", chain)))
+    # zip_with evaluates both arrays once; reading one of them inside a lambda would do so per element.
+    chains = F.zip_with("_pieces", F.slice("_contents", 2, 1 << 30), lambda p, c: F.xxhash64(F.substring_index(F.concat_ws(" ", p, c), " ", 1 + CHAIN_WORDS)))
+    chains = F.array_sort(F.array_distinct(chains))
     whole = F.array(F.xxhash64("_words"))
     return texts.withColumn(spots, F.when(F.size("_pieces") > 0, chains).otherwise(whole)).drop("_words", "_pieces", "_contents")
 
@@ -72,12 +71,13 @@ def _range_of(c: Column, edges: list, group: int = 100) -> Column:
     return below * group + F.coalesce(F.size(F.filter(inner, lambda e: e < c)), F.lit(0))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Adds ``next_<column>``: the values of the next row by ``doc_id``, and for the last row the first's.
 
     Rows are cut into id ranges of about equal size, each ordered by itself. The first row of every
     range is also sent to the range before it, so one shuffle of the texts is enough. Rows with
-    the same id are ordered by their text's hash; a NULL id comes first.
+    the same id are ordered by their text's hash; a NULL id comes first. ``derive`` may add columns to
+    the rows; it works on each row once, before the rows are shuffled.
     """
     buckets = min(MOST_BUCKETS, 1 + docs.count() // IDS_PER_BUCKET)
     quantiles = [i / buckets for i in range(1, buckets)]
@@ -89,10 +89,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     firsts = keep(firsts.select("_range", "_first", F.coalesce(F.lag("_range").over(ranges), last).alias("_before")), "id-ranges")
     met = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("_hash") == F.col("_first._hash"))
     followers = ranged.join(F.broadcast(firsts), "_range").where(met).drop("_range", "_first").withColumnRenamed("_before", "_range")
-    both = ranged.withColumn("_follows", F.lit(False)).unionByName(followers.withColumn("_follows", F.lit(True)))
+    both = derive(ranged.withColumn("_follows", F.lit(False)).unionByName(followers.withColumn("_follows", F.lit(True))))
     order = Window.partitionBy("_range").orderBy("_follows", "doc_id", "_hash")
     ahead = both.withColumn("_next", F.lead(F.struct(*columns)).over(order)).where("NOT _follows")
-    return ahead.select(*docs.columns, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])
+    own = [c for c in both.columns if c not in ("_range", "_hash", "_follows")]
+    return ahead.select(*own, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -104,8 +105,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     fingerprints; a NULL text counts as empty; an empty table gives no rows. Other columns are
     ignored.
     """
-    texts = with_spots(docs.select("doc_id", text_or_empty().alias("text")), "text", "spots")
-    ahead = with_next(texts, ["text", "spots"])
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    ahead = with_next(texts, ["text", "spots"], lambda rows: with_spots(rows, "text", "spots"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
     ahead = with_spots(ahead.withColumn("edited", edited), "edited", "edited_spots")
