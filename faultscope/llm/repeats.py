@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.llm.shared import keep
 from faultscope.llm.words import window_rows, windows, words_of
 
 # Repeated anchors are marked in a bit map of fixed size (8 MB). The fuller it is, the more
@@ -82,7 +81,7 @@ def _repeated_starts(docs: DataFrame, window: int) -> DataFrame:
                 keys = batch["row_key"].take(pa.array(w.first + row))
                 yield pa.record_batch([pa.array(passage.view(np.int64)), keys, pa.array((at - w.bounds[row]).astype(np.int32))], names=["passage", "row_key", "start"])
 
-    found = keep(docs.select("row_key", "text").mapInArrow(passages, "passage long, row_key long, start int"), "passages")
+    found = docs.select("row_key", "text").mapInArrow(passages, "passage long, row_key long, start int")
     twice = found.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
     return found.join(twice, "passage").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
 
