@@ -52,6 +52,7 @@ def naive_to_utc_instant(ts: str | Column) -> Column:
     and across daylight-saving gaps. A zoned TIMESTAMP is already an instant and is returned."""
     c = _col(ts)
     seconds = F.extract(F.lit("SECOND"), c)
-    return F.make_timestamp(
+    read = F.make_timestamp(
         F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC")
     )
+    return F.when(F.typeof(c) == "timestamp", c.cast("timestamp")).otherwise(read)

@@ -21,9 +21,9 @@ from faultscope.schemas import DEFAULT_SERIES_ID, LABEL_ALIASES, READING_COLUMNS
 
 MISSING_TOKENS = ["", "NA", "nan", "NaN"]
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]{1,9}$"
+INTEGER = r"^[+-]?[0-9]+$"
 # Date and time as written in the files: date, space or T, time, optional fraction.
-CSV_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+CSV_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 STATUS_EMPTY, STATUS_HEADER_ONLY, STATUS_MALFORMED, STATUS_OK = "empty", "header_only", "malformed", "ok"
 READABLE_LAYOUTS = ["long", "semi_long", "wide"]
@@ -151,7 +151,7 @@ def csv_layouts(files: DataFrame) -> DataFrame:
 
 
 def _parse_time(c: Column) -> Column:
-    return F.when(F.coalesce(c.rlike(CSV_TIME), F.lit(False)), F.try_to_timestamp(F.regexp_replace(c, "T", " ")).cast("timestamp_ntz"))
+    return F.when(F.coalesce(c.rlike(CSV_TIME), F.lit(False)), c.try_cast("timestamp_ntz"))
 
 
 def _parse_double(c: Column) -> Column:
@@ -159,7 +159,7 @@ def _parse_double(c: Column) -> Column:
 
 
 def _parse_int(c: Column) -> Column:
-    return F.when(F.coalesce(c.rlike(INTEGER), F.lit(False)), c.cast("int"))
+    return F.when(F.coalesce(c.rlike(INTEGER), F.lit(False)), c.try_cast("int"))
 
 
 def _cell(name: Column) -> Column:

@@ -57,6 +57,23 @@ def _overwrite(df: DataFrame, path: str, partition_by: Optional[list] = None) ->
     w.parquet(path)
 
 
+def _store_periods(found: DataFrame, touched: list, out_dir: str, batch_id: int) -> None:
+    """Store the periods of all buckets that a batch touched, and which buckets those were.
+
+    Both live under the batch's id, so a replayed batch replaces itself.
+    """
+    spark = found.sparkSession
+    _overwrite(found, os.path.join(out_dir, "periods", f"batch_id={batch_id}"))
+    buckets = spark.createDataFrame([(int(b),) for b in touched], "bucket int")
+    _overwrite(buckets, os.path.join(out_dir, "touched", f"batch_id={batch_id}"))
+
+
+def _latest_periods(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each bucket's periods as of the last batch that touched it, which may have left it none."""
+    latest = spark.read.parquet(os.path.join(out_dir, "touched")).groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(os.path.join(out_dir, "periods")).join(latest, ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
+
+
 # ---------------------------------------------------------------------------- summaries
 
 
@@ -112,7 +129,6 @@ def stream_score_periods(
     remove earlier periods correctly."""
     periods.check_k_n(k, n)
     store = os.path.join(out_dir, "scores")
-    periods_path = os.path.join(out_dir, "periods")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = _store_batch(batch, store, batch_id, buckets)
@@ -120,10 +136,10 @@ def stream_score_periods(
             return
         history = spark.read.parquet(store).where(F.col("bucket").isin(touched)).drop("batch_id")
         found = periods.anomaly_periods(history, k, n, score_threshold).withColumn("bucket", key_bucket(buckets))
-        _overwrite(found, periods_path, ["bucket"])
+        _store_periods(found, touched, out_dir, batch_id)
 
     run_until_caught_up(source_stream(spark, scores_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(periods_path).drop("bucket")
+    return _latest_periods(spark, out_dir)
 
 
 def stream_fault_periods(
@@ -133,7 +149,6 @@ def stream_fault_periods(
     history, so each touched bucket is rescored from its stored readings and its periods
     rewritten."""
     store = os.path.join(out_dir, "readings")
-    periods_path = os.path.join(out_dir, "periods")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = _store_batch(batch, store, batch_id, buckets)
@@ -142,10 +157,10 @@ def stream_fault_periods(
         history = spark.read.parquet(store).where(F.col("bucket").isin(touched)).drop("batch_id")
         z = detectors.tag(detectors.zscore_modified(history), "zscore")
         found = periods.anomaly_periods(z, 3, 5, 2.0).withColumn("bucket", key_bucket(buckets))
-        _overwrite(found, periods_path, ["bucket"])
+        _store_periods(found, touched, out_dir, batch_id)
 
     run_until_caught_up(source_stream(spark, readings_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(periods_path).drop("bucket")
+    return _latest_periods(spark, out_dir)
 
 
 # ---------------------------------------------------------------------------- ingestion

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from faultscope.operators import periods, quality
 from faultscope.plans.merge import current_table, merge_deliveries
 from faultscope.plans.storage import read_table
 from faultscope.streaming import jobs as streams
+from tests.conftest import SCORES_DDL
 
 
 def _rows(df):
@@ -21,9 +23,9 @@ def test_merge_is_idempotent_and_split_invariant(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "sensor_readings")
     want = _rows(quality.latest_deliveries(log))
     one = str(tmp_path / "one")
-    merge_deliveries(spark, log, one)
+    merge_deliveries(spark, log, one, batch_id="b1")
     first = _rows(current_table(spark, one))
-    merge_deliveries(spark, log, one)  # rerun with the same input
+    merge_deliveries(spark, log, one, batch_id="b1")  # a rerun of the batch
     assert _rows(current_table(spark, one)) == first == want
     split = str(tmp_path / "split")
     late, early = log.where(F.col("received_at") >= "2024-02-15"), log.where(F.col("received_at") < "2024-02-15")
@@ -59,3 +61,37 @@ def test_readings_stream_ingest_quarantines_late_rows(spark, sf0001, tmp_path):
     on_time = log.join(late.select("series_id", "signal", "timestamp", "received_at").distinct(), ["series_id", "signal", "timestamp", "received_at"], "left_anti")
     assert _rows(table) == _rows(quality.latest_deliveries(on_time))
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == late.count()
+
+
+READING_LOG = "series_id string, timestamp timestamp_ntz, signal string, value double, label int, received_at timestamp_ntz"
+
+
+def test_equal_batches_count_twice_and_reruns_once(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    log = spark.createDataFrame([("s", at, "a", 1.0, 0, at)], READING_LOG)
+    out = str(tmp_path / "t")
+    merge_deliveries(spark, log, out)
+    assert merge_deliveries(spark, log, out).first().n_deliveries == 2
+    merge_deliveries(spark, log, out, batch_id="x")
+    assert merge_deliveries(spark, log, out, batch_id="x").first().n_deliveries == 3
+
+
+def test_first_batch_may_be_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], READING_LOG)
+    assert merge_deliveries(spark, empty, str(tmp_path / "t")).isEmpty()
+
+
+def test_late_rows_remove_a_period_across_batches(spark, tmp_path):
+    # Three high scores in a row make a period; low scores that arrive later break it up.
+    files, out = str(tmp_path / "scores"), str(tmp_path / "stream")
+    start = dt.datetime(2024, 1, 1)
+
+    def add(rows):
+        made = [("s", "a", start + dt.timedelta(minutes=m), start + dt.timedelta(minutes=m), v, v > 1, "z") for m, v in rows]
+        spark.createDataFrame(made, SCORES_DDL).coalesce(1).write.mode("append").parquet(files)
+
+    add([(0, 5.0), (60, 5.0), (120, 5.0)])
+    assert streams.stream_score_periods(spark, files, out).count() == 1
+    add([(m, 0.0) for m in range(10, 120, 10) if m != 60])
+    assert streams.stream_score_periods(spark, files, out).isEmpty()
+    assert periods.anomaly_periods(spark.read.parquet(files), 3, 5, 1.0).isEmpty()

@@ -142,3 +142,17 @@ def test_csv_layouts_and_readings(files):
     for r in readings.collect():
         by_file.setdefault(r.file_id, []).append(r)
     assert len(by_file[1]) == 2 and len(by_file[3]) == 2
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_csv_cells_do_not_depend_on_size_or_zone(spark, zone):
+    # Made-up file: a ten-digit label, seven fraction digits and a time that Berlin's clocks skip.
+    text = "series_id,timestamp,signal,value,label\ns,2024-03-31 02:30:00,a,1,1000000000\ns,2024-01-01 00:00:00.1234567,a,2,0\n"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        files = spark.createDataFrame([(1, "f.csv", dt.datetime(2024, 1, 1), text)], "file_id long, file_name string, uploaded_at timestamp, content string")
+        rows = sorted((r.timestamp, r.label) for r in csv_files.csv_long_readings(files).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows == [(dt.datetime(2024, 1, 1, 0, 0, 0, 123456), 0), (dt.datetime(2024, 3, 31, 2, 30), 1000000000)]
