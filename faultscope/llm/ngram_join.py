@@ -5,8 +5,8 @@
    their sizes. Cutting all shingles into d + 1 parts by hash leaves at least one part without a
    difference, so similar sets always share a part signature, while a common passage alone does not.
 3. In each group of sets with the same signature, the one with the smallest id is compared with the
-   others; when their links are merged, only sets that are still apart are compared further. A
-   large group of copies thus costs its size, not its square.
+   others. When their links are merged, only sets outside the group's largest component are compared
+   with the rest of the group. A large group of copies thus costs its size, not its square.
 4. Sets to compare meet in blocks of bounded size. A block stores them in a prefix tree in hash
    order and walks it with each query: sets with a common beginning share its overlap count, and
    subtrees whose remaining length cannot reach the threshold are skipped.
@@ -27,6 +27,7 @@ from faultscope.llm.words import mix, window_rows, windows, words_of
 
 SETS_PER_BLOCK = 256
 SHORT_SET = 64
+SHARED_LEVELS = 32
 SLOT_BITS, FREQUENT_SHARE = 20, 0.003
 
 
@@ -106,57 +107,70 @@ def part_signatures(found: np.ndarray, frequent: np.ndarray, lows: list[int], pa
 
 
 class PrefixTree:
-    """Sets of integers in ascending order, stored by common beginnings, one array set per level."""
-
-    def __init__(self, sets: list[np.ndarray]):
-        self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-        self.sizes = np.array([len(sets[i]) for i in self.order])
-        self.levels = []
-        members, node = np.flatnonzero(self.sizes > 0), np.zeros(len(sets), dtype=np.int64)
-        while len(members):
-            depth = len(self.levels)
-            token = np.array([sets[self.order[i]][depth] for i in members])
-            parent = node[members]
+    """Sets of ascending numbers below ``vocabulary``, stored by common beginnings.
+
+    A set leaves the shared levels where no other one begins like it, at the latest after
+    ``SHARED_LEVELS`` numbers; the rest of it is stored in one piece.
+    """
+
+    def __init__(self, sets: list[np.ndarray], vocabulary: int):
+        head = np.full((len(sets), SHARED_LEVELS), -1, dtype=np.int64)
+        for row, s in zip(head, sets):
+            row[: len(s)] = s[:SHARED_LEVELS]
+        self.order = np.lexsort(head.T[::-1])
+        head, self.sizes = head[self.order], np.array([len(s) for s in sets])[self.order]
+        shared = np.logical_and.accumulate(head[1:] == head[:-1], axis=1).sum(axis=1)
+        stop = np.minimum(np.maximum(np.append(shared, 0), np.append(0, shared)) + 1, np.minimum(self.sizes, SHARED_LEVELS))
+        self.levels, node = [], np.zeros(len(sets), dtype=np.int64)
+        for depth in range(stop.max()):
+            members = np.flatnonzero(stop > depth)
+            token, parent, sizes = head[members, depth], node[members], self.sizes[members]
             new = np.append(True, (token[1:] != token[:-1]) | (parent[1:] != parent[:-1]))
             first = np.flatnonzero(new)
             node[members] = np.cumsum(new) - 1
-            sizes = self.sizes[members]
-            ending = members[sizes == depth + 1]
-            self.levels.append((token[first], parent[first], np.maximum.reduceat(sizes, first), np.minimum.reduceat(sizes, first), ending, node[ending]))
-            members = members[sizes > depth + 1]
+            leaving = members[stop[members] == depth + 1]
+            self.levels.append((token[first], parent[first], np.maximum.reduceat(sizes, first), np.minimum.reduceat(sizes, first), leaving, node[leaving]))
+        self.rests = [sets[i][n:] for i, n in zip(self.order, stop)]
+        self.held = np.zeros(vocabulary, dtype=bool)
 
-    def similar_to(self, query: np.ndarray, vocabulary: int, percent: int) -> list[int]:
-        """Positions of the stored sets whose Jaccard similarity to ``query`` is at least ``percent``.
+    def similar_to(self, query: np.ndarray, size: int, percent: int) -> np.ndarray:
+        """Positions of the stored sets whose Jaccard similarity to a set is at least ``percent``.
 
-        Walks all branches level by level. A branch is left as soon as its overlap so far plus the
-        shorter of the two remainders cannot reach what its sets need.
+        The set has ``size`` members; ``query`` holds those below ``vocabulary``. Walks all branches
+        level by level. A branch is left as soon as its overlap so far plus the shorter of the two
+        remainders cannot reach what its sets need.
         """
-        held = np.zeros(vocabulary + 1, dtype=np.int64)
-        held[query] = 1
-        later = len(query) - np.cumsum(held)
-        overlap, found = np.zeros(1, dtype=np.int64), []
-        for depth, (token, parent, longest, shortest, ending, at) in enumerate(self.levels):
+        self.held[query] = True
+        overlap, reached = np.zeros(1, dtype=np.int64), np.full(len(self.sizes), -1)
+        for depth, (token, parent, longest, shortest, leaving, at) in enumerate(self.levels):
             above = overlap[parent]
-            now = above + held[token]
+            now = above + self.held[token]
+            later = len(query) - np.searchsorted(query, token, side="right")
             # Overlap o suffices for sizes m and n if o * (100 + percent) >= percent * (m + n).
-            enough = ((now + longest - depth - 1) * (100 + percent) >= percent * (longest + len(query))) & (
-                (now + later[token]) * (100 + percent) >= percent * (shortest + len(query))
+            enough = ((now + longest - depth - 1) * (100 + percent) >= percent * (longest + size)) & (
+                (now + later) * (100 + percent) >= percent * (shortest + size)
             )
-            overlap = np.where(enough & (above >= 0), now, np.int64(-(1 << 40)))
+            overlap = np.where(enough & (above >= 0), now, -1)
             if not (overlap >= 0).any():
                 break
-            if len(ending):
-                hits = overlap[at] * (100 + percent) >= percent * (self.sizes[ending] + len(query))
-                found += [self.order[i] for i in ending[hits]]
-        return found
+            reached[leaving] = overlap[at]
+        left = np.flatnonzero(reached >= 0)
+        if len(left):
+            rests = [self.rests[i] for i in left]
+            ends = np.cumsum([len(r) for r in rests])
+            sums = np.append(0, np.cumsum(self.held[np.concatenate(rests)]))[np.append(0, ends)]
+            left = left[(reached[left] + np.diff(sums)) * (100 + percent) >= percent * (self.sizes[left] + size)]
+        self.held[query] = False
+        return self.order[left]
 
 
 def _block_links(ids: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, percent: int) -> set[tuple[int, int]]:
-    """Links of a block that join its linked sets: of all pairs with an asking set, no more than a
-    spanning forest is returned."""
-    known, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    local = np.split(flat, np.cumsum([len(s) for s in sets])[:-1])
-    tree = PrefixTree(local)
+    """Links between the asking and the other sets of a block, no more than are needed to join all
+    that are linked."""
+    stored, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+    known, flat = np.unique(np.concatenate([sets[i] for i in stored]), return_inverse=True)
+    tree = PrefixTree(np.split(flat, np.cumsum([len(sets[i]) for i in stored])[:-1]), len(known))
+    own = np.unique(ids, return_inverse=True)[1].tolist()
     root = list(range(len(ids)))
 
     def find(i: int) -> int:
@@ -166,9 +180,10 @@ def _block_links(ids: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, perc
         return i
 
     links = set()
-    for q in np.flatnonzero(asks):
-        for i in tree.similar_to(local[q], len(known), percent):
-            a, b = find(q), find(i)
+    for q in asking.tolist():
+        at = np.minimum(np.searchsorted(known, sets[q]), len(known) - 1)
+        for i in stored[tree.similar_to(at[known[at] == sets[q]], len(sets[q]), percent)].tolist():
+            a, b = find(own[q]), find(own[i])
             if a != b:
                 root[max(a, b)] = min(a, b)
                 links.add((int(ids[q]), int(ids[i])))
@@ -275,16 +290,29 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     asking = chunks.select("block", F.col("first").alias("id"), F.lit(True).alias("asks")).distinct()
     links = keep(_compare(_bins(asking.unionByName(chunks.select("block", "id", F.lit(False).alias("asks")))), texts, words, percent), "links")
 
-    # What still lies apart although it shares a part is compared in full, in pairs of chunks.
-    merged = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("b")).groupBy("id").agg(F.min("b").alias("component_id"))
-    placed = shared.join(merged, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    apart = placed.groupBy("part").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.min("id").alias("hub")).where("low < high")
-    rest = connected_components(placed.join(apart.select("part", "hub"), "part").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    sizes = rest.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK).alias("n"))
-    dealt = rest.join(sizes, "component_id").withColumn("own", F.pmod(F.xxhash64("id"), F.col("n")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
-    pairs = dealt.select(F.xxhash64("component_id", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id", (F.col("own") <= F.col("other")).alias("asks"))
-    more = _compare(_bins(pairs), texts, words, percent)
+    # Sets that share a part but still lie apart: all outside the part's largest component ask the
+    # others. Parts with the same members are compared once.
+    merged = connected_components(links)
+    placed = keep(shared.join(merged, "id", "left").select("part", "id", F.coalesce("component_id", "id").alias("component_id")), "placed-parts")
+    members = [F.count(F.lit(1)).alias("n"), F.sum(F.hash("id").cast("long")).alias("h1"), F.sum(F.hash("id", F.lit(1)).cast("long")).alias("h2")]
+    sides = placed.groupBy("part", "component_id").agg(*members)
+    apart = sides.groupBy("part").agg(
+        *[F.sum(c).alias(c) for c in ("n", "h1", "h2")], F.max(F.struct("n", "component_id")).alias("main"), F.min("component_id").alias("low"), F.max("component_id").alias("high")
+    )
+    apart = apart.where("low < high").groupBy("n", "h1", "h2", "low", "high").agg(F.min(F.struct("part", "main")).alias("one"))
+    apart = apart.select(
+        "one.part",
+        F.col("one.main.component_id").alias("main"),
+        F.ceil(F.col("n") / SETS_PER_BLOCK).alias("stored_chunks"),
+        F.ceil((F.col("n") - F.col("one.main.n")) / SETS_PER_BLOCK).alias("asking_chunks"),
+    )
+    dealt = placed.join(apart, "part")
+    stored, asking = (F.pmod(F.xxhash64("id"), c) for c in ("stored_chunks", "asking_chunks"))
+    others = dealt.select("part", "id", stored.alias("s"), F.explode(F.expr("sequence(0L, asking_chunks - 1)")).alias("a"), F.lit(False).alias("asks"))
+    asked = dealt.where("component_id <> main").select(
+        "part", "id", F.explode(F.expr("sequence(0L, stored_chunks - 1)")).alias("s"), asking.alias("a"), F.lit(True).alias("asks")
+    )
+    more = _compare(_bins(others.unionByName(asked).select(F.xxhash64("part", "s", "a").alias("block"), "id", "asks")), texts, words, percent)
 
     components = connected_components(links.unionByName(more).unionByName(equal))
     return (

@@ -93,13 +93,15 @@ def test_ngram_components_equal_brute_force(docs, rows, words, percent):
     assert found == {i: (len(sets[i]), find(i)) for i in sets}
 
 
-def test_prefix_tree_equals_set_arithmetic():
+@pytest.mark.parametrize("vocabulary,smallest,largest", [(30, 5, 20), (90, 40, 80)])
+def test_prefix_tree_equals_set_arithmetic(vocabulary, smallest, largest):
     draw = random.Random(1)
-    sets = [np.array(sorted(draw.sample(range(30), draw.randint(5, 20)))) for _ in range(80)]
-    tree = ngram_join.PrefixTree(sets)
+    sets = [np.array(sorted(draw.sample(range(vocabulary), draw.randint(smallest, largest)))) for _ in range(60)]
+    sets += [s[: len(s) - n] for s in sets[:10] for n in (1, 2)]  # the same beginning, up to the end
+    tree = ngram_join.PrefixTree(sets, vocabulary)
     for q in sets[:20]:
         expected = {i for i, s in enumerate(sets) if 100 * len({*s} & {*q}) >= 60 * len({*s} | {*q})}
-        assert set(tree.similar_to(q, 30, 60)) == expected
+        assert set(tree.similar_to(q, len(q), 60).tolist()) == expected
 
 
 def test_repeated_passages_equal_brute_force(docs, rows):
