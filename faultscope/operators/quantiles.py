@@ -4,9 +4,11 @@ Exact quantiles are computed from ``(key, value, count)`` rows, i.e. after colla
 values, which sensor data has plenty of: the collapse is a map-side combined aggregate that
 spreads even one huge key over many tasks. A running sum of the counts in value order gives
 every distinct value the range of sorted positions it occupies, and the values at the wanted
-positions are picked with a filter and a tiny aggregate. The running sum is a window per key
-over that key's *distinct* values; its buffer spills to disk, so no key is ever held in memory,
-though a key with a very large number of distinct values is ordered by one task.
+positions are picked with a filter and a tiny aggregate.
+
+A key with very many distinct values is never ordered by one task: a quantile sketch cuts its
+values into ranges, exact counts tell which ranges hold the wanted positions, and only those are
+ordered, each on its own. The sketch decides how even the ranges are, not the result.
 
 For a key with m values sorted v0..v(m-1), the p-quantile is taken at h = p (m - 1) with linear
 interpolation, and the median of an even count is the mean of the two middle values.
@@ -19,13 +21,20 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence, Union
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultscope.operators.keys import join_on, small_table
 
 MEDIAN = "median"
 Target = Union[float, str]
 
+# Keys with more distinct values than this are ordered in ranges.
+SPLIT_ABOVE = 1_000_000
+RANGES = 256
+# Largest number of such keys whose range edges (2 KB a key) are broadcast.
+BROADCAST_EDGES = 16_384
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``(keys, value, _c)``: how many rows of each key carry each distinct value."""
@@ -46,21 +55,48 @@ def sorted_positions(counts: DataFrame, keys: Sequence[str], value: str, weight:
     )
 
 
+def _range_edges(counts: DataFrame, keys: Sequence[str], value: str, split_above: int) -> DataFrame:
+    """``(keys, _edges)`` for each key with more than ``split_above`` distinct values.
+
+    The edges are stored, as a sketch that is made again may differ slightly.
+    """
+    large = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct")).where(F.col("_distinct") > split_above)
+    edges = F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 10_000)
+    return small_table(join_on(counts, large, keys).groupBy(*keys).agg(edges.alias("_edges")), BROADCAST_EDGES)
+
+
+def _positions_in_ranges(
+    counts: DataFrame, keys: Sequence[str], value: str, weight: str, edges: DataFrame, wanted: Column
+) -> DataFrame:
+    """Like :func:`sorted_positions`, only for the ranges of values that hold ``wanted`` positions."""
+    below = F.size(F.filter("_edges", lambda edge: edge < F.col(value)))
+    place = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(below)
+    ranged = join_on(counts, edges, keys, "left").withColumn("_range", place).drop("_edges")
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_w"))
+    held = sorted_positions(totals, keys, "_range", "_w").where(wanted)
+    inside = join_on(ranged, held.select(*keys, "_range", "_m", F.col("_start").alias("_before")), [*keys, "_range"])
+    ordered = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return inside.withColumn("_end", F.col("_before") + F.sum(weight).over(ordered)).withColumn(
+        "_start", F.col("_end") - F.col(weight)
+    )
+
+
 def exact_quantiles(
     counts: DataFrame,
     keys: Sequence[str],
     value: str,
     weight: str,
     targets: Mapping[str, Target],
+    split_above: int = SPLIT_ABOVE,
 ) -> DataFrame:
     """One row per key with ``n_values`` (total weight) and one column per target.
 
     ``targets`` maps an output name to a probability in [0, 1] or to ``"median"``.
     ``counts`` must hold distinct ``(keys, value)`` rows with a positive ``weight`` and only
-    finite values.
+    finite values. Keys with more than ``split_above`` distinct values are ordered in ranges,
+    which changes the plan and not the result.
     """
     keys = list(keys)
-    pos = sorted_positions(counts, keys, value, weight)
     m = F.col("_m")
 
     def rank_of(p: float):
@@ -81,6 +117,11 @@ def exact_quantiles(
         picks.append(F.max(F.when(holds(lo), F.col(value))).alias(f"_{name}_lo"))
         picks.append(F.max(F.when(holds(hi), F.col(value))).alias(f"_{name}_hi"))
 
+    edges = _range_edges(counts, keys, value, split_above)
+    if edges.isEmpty():
+        pos = sorted_positions(counts, keys, value, weight)
+    else:
+        pos = _positions_in_ranges(counts, keys, value, weight, edges, wanted)
     chosen = pos.where(wanted).groupBy(*keys).agg(F.max("_m").alias("n_values"), *picks)
 
     outs = []

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from faultscope.operators import quantiles
 from faultscope.operators.ordinal import time_micros, with_ordinal
 from faultscope.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from tests.conftest import READINGS_DDL, hours
@@ -40,19 +41,29 @@ def test_time_micros_ignores_session_zone(spark):
         spark.conf.unset("spark.sql.session.timeZone")
 
 
-@pytest.mark.parametrize("seed", [0, 1, 2])
-def test_exact_quantiles_match_numpy(spark, seed):
+@pytest.mark.parametrize("seed,split_above", [(0, 1_000_000), (1, 20), (2, 0)])
+def test_exact_quantiles_match_numpy(spark, seed, split_above):
     rng = np.random.default_rng(seed)
     rows = []
-    for key in ["a", "b", "c", "d"]:
-        n = int(rng.integers(1, 60))
+    for key, most in [("a", 2), ("b", 60), (None, 60), ("d", 3000)]:
+        n = int(rng.integers(1, most))
         vals = np.round(rng.normal(0, 3, n), 1)  # rounding makes ties common
         rows += [(key, float(v)) for v in vals]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = exact_quantiles(value_counts(df, ["k"], "v"), ["k"], "v", "_c", {"med": MEDIAN, "q1": 0.25, "q3": 0.75}).collect()
+    got = exact_quantiles(value_counts(df, ["k"], "v"), ["k"], "v", "_c", {"med": MEDIAN, "q1": 0.25, "q3": 0.75}, split_above).collect()
+    assert len(got) == 4
     for r in got:
         vals = np.array([v for k, v in rows if k == r.k])
         assert r.n_values == len(vals)
         assert r.med == pytest.approx(np.median(vals), abs=1e-9)
         assert r.q1 == pytest.approx(np.quantile(vals, 0.25), abs=1e-9)
         assert r.q3 == pytest.approx(np.quantile(vals, 0.75), abs=1e-9)
+
+
+def test_a_large_key_is_ordered_in_ranges(spark):
+    df = spark.range(20_000).select(F.lit("a").alias("k"), F.col("id").cast("double").alias("v"), F.lit(1).alias("_c"))
+    edges = quantiles._range_edges(df, ["k"], "v", split_above=1000)
+    wanted = (F.col("_start") <= 7000) & (F.col("_end") > 7000)
+    rows = quantiles._positions_in_ranges(df, ["k"], "v", "_c", edges, wanted).collect()
+    assert len(rows) < 200  # of 20,000: only the range around the wanted position
+    assert [r.v for r in rows if r._start == 7000] == [7000.0]
