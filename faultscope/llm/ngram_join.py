@@ -168,6 +168,8 @@ def _block_links(ids: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, perc
     """Links between the asking and the other sets of a block, no more than are needed to join all
     that are linked."""
     stored, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+    if not len(stored):
+        return set()
     known, flat = np.unique(np.concatenate([sets[i] for i in stored]), return_inverse=True)
     tree = PrefixTree(np.split(flat, np.cumsum([len(sets[i]) for i in stored])[:-1]), len(known))
     own = np.unique(ids, return_inverse=True)[1].tolist()
@@ -191,18 +193,29 @@ def _block_links(ids: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, perc
 
 
 def _compare(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a, b``) found inside blocks. ``members`` has ``block, id, asks``; ``texts`` has ``id, text``."""
+    """Links (``a, b``) found inside blocks.
+
+    ``members`` has ``block, place, id, asks``; ``texts`` has ``id, text``. Blocks with the same
+    ``place`` are worked on together, so that a text goes there once for all of them.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         found = dict(shingle_sets(table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string()), words))
-        block, ids, asks = (table[c].to_numpy() for c in ("block", "id", "asks"))
-        order = np.argsort(block, kind="stable")
+        calls = table["calls"].to_pylist()
+        at = np.repeat(np.arange(len(calls)), [len(c) for c in calls])
+        block, asks = np.divmod(np.array([x for c in calls for x in c], dtype=np.int64), 2)
+        ids, order = table["id"].to_numpy()[at], np.argsort(block, kind="stable")
         links: set[tuple[int, int]] = set()
         for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
-            links |= _block_links(ids[rows], [found[r] for r in rows.tolist()], asks[rows], percent)
+            links |= _block_links(ids[rows], [found[r] for r in at[rows].tolist()], asks[rows] == 1, percent)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
-    return members.join(texts, "id").groupBy("bin").applyInArrow(compare, "a long, b long")
+    # The last bit of a call says whether the set asks; the others name the block.
+    call = F.shiftleft(F.shiftright("block", 1), 1) + F.col("asks").cast("long")
+    members = keep(members.select("id", "place", call.alias("call")), "join-blocks")
+    bins = 1 + members.count() // SETS_PER_BLOCK
+    dealt = members.groupBy(F.pmod(F.xxhash64("place"), F.lit(bins)).alias("bin"), "id").agg(F.collect_set("call").alias("calls"))
+    return dealt.join(texts, "id").groupBy("bin").applyInArrow(compare, "a long, b long")
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -219,13 +232,6 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.withColumn("place", place).where(F.col("place") <= enough).where("n > 1").select("id", "part")
 
 
-def _bins(members: DataFrame) -> DataFrame:
-    """Deals blocks into bins, so that small blocks share a call and a large one stands nearly alone."""
-    members = keep(members, "join-blocks")
-    bins = 1 + members.count() // SETS_PER_BLOCK
-    return members.withColumn("bin", F.pmod(F.xxhash64("block"), F.lit(bins)))
-
-
 def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at least
     ``percent`` / 100, directly or through others.
@@ -288,12 +294,13 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     chunk = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / SETS_PER_BLOCK))
     chunks = stars.join(blocks, "first").select(F.xxhash64("first", chunk).alias("block"), "first", "id")
     asking = chunks.select("block", F.col("first").alias("id"), F.lit(True).alias("asks")).distinct()
-    links = keep(_compare(_bins(asking.unionByName(chunks.select("block", "id", F.lit(False).alias("asks")))), texts, words, percent), "links")
+    stars = asking.unionByName(chunks.select("block", "id", F.lit(False).alias("asks"))).withColumn("place", F.col("block"))
+    links = keep(_compare(stars, texts, words, percent), "links")
 
     # Sets that share a part but still lie apart: all outside the part's largest component ask the
     # others. Parts with the same members are compared once.
     merged = connected_components(links)
-    placed = keep(shared.join(merged, "id", "left").select("part", "id", F.coalesce("component_id", "id").alias("component_id")), "placed-parts")
+    placed = keep(shared.join(merged, "id", "left").select("part", "first", "id", F.coalesce("component_id", "id").alias("component_id")), "placed-parts")
     members = [F.count(F.lit(1)).alias("n"), F.sum(F.hash("id").cast("long")).alias("h1"), F.sum(F.hash("id", F.lit(1)).cast("long")).alias("h2")]
     sides = placed.groupBy("part", "component_id").agg(*members)
     apart = sides.groupBy("part").agg(
@@ -308,11 +315,15 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     )
     dealt = placed.join(apart, "part")
     stored, asking = (F.pmod(F.xxhash64("id"), c) for c in ("stored_chunks", "asking_chunks"))
-    others = dealt.select("part", "id", stored.alias("s"), F.explode(F.expr("sequence(0L, asking_chunks - 1)")).alias("a"), F.lit(False).alias("asks"))
+    same = ["part", "first", "stored_chunks", "asking_chunks", "id"]
+    others = dealt.select(*same, stored.alias("s"), F.explode(F.expr("sequence(0L, asking_chunks - 1)")).alias("a"), F.lit(False).alias("asks"))
     asked = dealt.where("component_id <> main").select(
-        "part", "id", F.explode(F.expr("sequence(0L, stored_chunks - 1)")).alias("s"), asking.alias("a"), F.lit(True).alias("asks")
+        *same, F.explode(F.expr("sequence(0L, stored_chunks - 1)")).alias("s"), asking.alias("a"), F.lit(True).alias("asks")
     )
-    more = _compare(_bins(others.unionByName(asked).select(F.xxhash64("part", "s", "a").alias("block"), "id", "asks")), texts, words, percent)
+    # Parts with the same first member mostly have the same others, too: they go to the same place.
+    place = F.xxhash64("first", "stored_chunks", "asking_chunks", "s", "a")
+    blocks = others.unionByName(asked).select(F.xxhash64("part", "s", "a").alias("block"), place.alias("place"), "id", "asks")
+    more = _compare(blocks, texts, words, percent)
 
     components = connected_components(links.unionByName(more).unionByName(equal))
     return (
