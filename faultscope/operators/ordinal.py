@@ -4,12 +4,13 @@
 holding a large share of the data, and for a global order it puts the whole table into one
 task. Here each group's time range is cut into buckets sized from exact per-group statistics
 (count, first and last time) so that a bucket holds about ``rows_per_bucket`` rows when
-sampling is regular. Rows are numbered inside their ``(group, bucket)`` and exact per-bucket
-counts give each bucket its offset.
+sampling is regular. A burst, or one stray time far from the others, crowds many rows into one
+bucket; a quantile sketch of its times then cuts it into parts. Rows are numbered inside their
+``(group, bucket, part)`` and exact counts give each part its offset.
 
-Every intermediate is a deterministic function of the data (exact aggregates, a window with a
-total order), so recomputing any part after a lost executor gives the same positions. The two
-small side tables (per-group time spans, per-bucket offsets) are materialised once.
+Positions come from exact aggregates and a window with a total order, so recomputing any part
+after a lost executor gives the same ones. The small side tables (time spans, part edges, part
+sizes) are materialised once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 from faultscope.operators.keys import join_on, small_table
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Parts into which a bucket is cut when it holds over twice the rows planned for it.
+PARTS = 256
+# Largest number of such buckets whose part edges (2 KB a bucket) are broadcast.
+BROADCAST_EDGES = 16_384
 
 
 def time_micros(c: str | Column) -> Column:
@@ -38,6 +43,27 @@ def time_micros(c: str | Column) -> Column:
     return whole + (seconds * F.lit(1_000_000)).cast("long")
 
 
+def _with_parts(bucketed: DataFrame, keys: Sequence[str], time: Column, rows_per_bucket: int):
+    """``(rows, sizes)``: the rows with ``_part``, and the row count ``_n`` of each
+    ``(keys, _bk, _part)``. Only crowded buckets have more than part 0; rows of one time share a part."""
+    place = [*keys, "_bk"]
+
+    def sizes_of(df: DataFrame) -> DataFrame:
+        return small_table(df.groupBy(*place, "_part").agg(F.count(F.lit(1)).alias("_n")))
+
+    whole = bucketed.withColumn("_part", F.lit(0))
+    sizes = sizes_of(whole)
+    crowded = sizes.where(F.col("_n") > F.lit(2 * rows_per_bucket)).select(*place)
+    if crowded.isEmpty():
+        return whole, sizes
+    cuts = F.percentile_approx(time, [i / PARTS for i in range(1, PARTS)], 10_000)
+    edges = small_table(join_on(bucketed, crowded, place).groupBy(*place).agg(cuts.alias("_edges")), BROADCAST_EDGES)
+    below = F.size(F.filter("_edges", lambda edge: edge < time))
+    part = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(below)
+    parted = join_on(bucketed, edges, place, "left").withColumn("_part", part).drop("_edges")
+    return parted, sizes_of(parted)
+
+
 def with_ordinal(
     df: DataFrame,
     keys: Sequence[str],
@@ -74,14 +100,12 @@ def with_ordinal(
     bucketed = bucketed.withColumn(
         "_bk", F.coalesce(F.floor((t - F.col("_t0")) / F.col("_w")), F.lit(-1)).cast("long")
     ).drop("_t0", "_w")
-    sizes = bucketed.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*keys) if keys else Window).orderBy("_bk").rowsBetween(
+    parted, sizes = _with_parts(bucketed, keys, t, rows_per_bucket)
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy("_bk", "_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = small_table(
-        sizes.select(*keys, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    )
-    inside = Window.partitionBy(*keys, "_bk").orderBy(*order)
-    local = bucketed.withColumn("_rn", F.row_number().over(inside))
-    joined = join_on(local, offsets, keys + ["_bk"])
-    return joined.withColumn(name, F.col("_off") + F.col("_rn") - F.lit(1)).drop("_bk", "_off", "_rn")
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    place = [*keys, "_bk", "_part"]
+    local = parted.withColumn("_rn", F.row_number().over(Window.partitionBy(*place).orderBy(*order)))
+    joined = join_on(local, offsets, place)
+    return joined.withColumn(name, F.col("_off") + F.col("_rn") - F.lit(1)).drop("_bk", "_part", "_off", "_rn")

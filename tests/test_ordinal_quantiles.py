@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from faultscope.operators import quantiles
+from faultscope.operators import ordinal, quantiles
 from faultscope.operators.ordinal import time_micros, with_ordinal
 from faultscope.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from tests.conftest import READINGS_DDL, hours
@@ -31,6 +32,20 @@ def test_ordinal_matches_row_number(spark):
     assert sorted(r.o for r in glob.collect()) == list(range(2000))
 
 
+def test_a_stray_time_or_a_burst_leaves_no_crowded_part(spark):
+    regular = [("a", hours(i), "x", 0.0) for i in range(3000)]
+    burst = [("b", hours(0) + dt.timedelta(microseconds=i), "x", 0.0) for i in range(2000)] + [("b", hours(9000), "x", 0.0)]
+    df = spark.createDataFrame(regular + [("a", dt.datetime(1970, 1, 1), "x", 0.0), ("c", None, "x", 0.0)] + burst, READINGS_DDL)
+    one_bucket = df.withColumn("_bk", F.lit(0))
+    _, sizes = ordinal._with_parts(one_bucket, ["series_id"], time_micros("timestamp"), 100)
+    assert sizes.agg(F.sum("_n"), F.max("_n") < 200).first() == (5003, True)
+
+    got = with_ordinal(df, ["series_id"], "timestamp", [F.col("timestamp").asc()], "o", rows_per_bucket=100)
+    want = F.row_number().over(Window.partitionBy("series_id").orderBy("timestamp")) - 1
+    assert got.where(F.col("o") == 0).count() == 3
+    assert got.withColumn("rn", want).where(F.col("o") != F.col("rn")).isEmpty()
+
+
 def test_time_micros_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
