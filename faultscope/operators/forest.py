@@ -2,21 +2,23 @@
 
 Work is split so that no step holds an unbounded group:
 
-1. **Pool.** For a key with ``m`` present values and ``T`` trees, ``psi = min(256, m)``. The
-   ``T * psi`` rows with the smallest seeded hash form the key's training pool. The
-   ``row_number() <= limit`` filter is planned as a per-task group limit before the shuffle,
-   so even a huge key ships at most ``T * psi`` rows per task.
-2. **Grow.** ``applyInPandas`` grows the trees of each key on its pool (bounded size). Tree
-   ``t`` draws ``psi`` pool values without replacement; a node splits uniformly between its
-   minimum and maximum, values below the split go left, growth stops at depth
-   ``ceil(log2(psi))`` or when a node's values are all equal. A leaf of ``s`` training values
-   at depth ``d`` has path length ``d + c(s)``.
+1. **Pool.** For a key with ``m`` present values and ``T`` trees, ``psi = min(256, m)``. A key
+   of up to ``2 * 256 * T`` values is its own training pool. A larger one gives each value a
+   share of that many places in proportion to its count, rounded by a seeded hash, so every
+   value can be drawn and no task receives the whole key.
+2. **Grow.** ``applyInPandas`` grows the trees of each key on its pool (bounded size). Each tree
+   has ``psi`` values drawn without replacement; the trees of a sampled key share none of their
+   draws. A node splits uniformly between its minimum and maximum, values below the split go
+   left, growth stops at depth ``ceil(log2(psi))`` or when a node's values are all equal. A leaf
+   of ``s`` training values at depth ``d`` has path length ``d + c(s)``.
 3. **Flatten.** With one feature a forest is a step function of the value. It is emitted as
-   ``(key, lower_bound, mean_path)`` rows, at most ``T * (psi - 1) + 1`` per key.
-4. **Score** distinct ``(key, value)`` pairs by an as-of lookup into that table (the step
-   whose lower bound is the largest one not above the value): ``s = 2^(-mean_path / c(psi))``,
-   rescaled per key to [0, 1] by min and max, and flagged when above the key's 0.9 quantile
-   of scores over its rows. Keys with fewer than two present values score 0, unflagged.
+   ``(key, lower_bound, mean_path)`` rows, at most ``T * (psi - 1) + 1`` per key, in ranges of
+   256 steps.
+4. **Score** the steps: ``s = 2^(-mean_path / c(psi))``, rescaled per key to [0, 1] by min and
+   max over the steps that hold values, and flagged when above the key's 0.9 quantile of scores
+   over its rows. A value takes the score of its step, the one whose lower bound is the largest
+   not above it; values meet steps by ``(key, range)``, so a large key is spread over many
+   tasks. Keys with fewer than two present values score 0, unflagged.
 
 Random draws come from a generator seeded by ``seed`` and a stable digest of the key, so the
 result does not depend on partitioning or on which task handles a key.
@@ -46,6 +48,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = 0.5772156649
 MAX_SAMPLE = 256
+STEPS_PER_RANGE = 256
 
 STEP_SCHEMA = T.StructType(
     [
@@ -54,6 +57,7 @@ STEP_SCHEMA = T.StructType(
         T.StructField("lower_bound", T.DoubleType()),
         T.StructField("mean_path", T.DoubleType()),
         T.StructField("norm", T.DoubleType()),
+        T.StructField("step", T.IntegerType()),
     ]
 )
 
@@ -96,17 +100,21 @@ def _grow(values: np.ndarray, rng: np.random.Generator, max_depth: int):
 
 
 def grow_forest(pool: pd.DataFrame, n_estimators: int, seed: int) -> pd.DataFrame:
-    """The step function of one key's forest from its training pool (one key per call)."""
-    values = pool["_v"].to_numpy(dtype=float)
+    """The step function of one key's forest from its training pool (one key per call).
+
+    ``pool`` holds values ``_v``, the places ``_places`` of each, and the key's size ``_m``.
+    """
+    values = np.sort(np.repeat(pool["_v"].to_numpy(dtype=float), pool["_places"].to_numpy(dtype=int)))
     sid, sig = pool["series_id"].iloc[0], pool["signal"].iloc[0]
     m = int(pool["_m"].iloc[0])
     psi = int(min(MAX_SAMPLE, m))
     rng = np.random.default_rng(_key_seed(seed, sid, sig))
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    trees = []
-    for _ in range(n_estimators):
-        sample = values if len(values) <= psi else rng.choice(values, size=psi, replace=False)
-        trees.append(_grow(sample, rng, max_depth))
+    if len(values) < m and len(values) >= n_estimators * psi:
+        samples = rng.permutation(values)[: n_estimators * psi].reshape(n_estimators, psi)
+    else:
+        samples = [rng.choice(values, size=min(psi, len(values)), replace=False) for _ in range(n_estimators)]
+    trees = [_grow(sample, rng, max_depth) for sample in samples]
     bounds = np.unique(np.concatenate([b[1:] for b, _ in trees] + [np.array([], dtype=float)]))
     reps = np.concatenate([[-np.inf], bounds])
     total = np.zeros(len(reps))
@@ -119,10 +127,52 @@ def grow_forest(pool: pd.DataFrame, n_estimators: int, seed: int) -> pd.DataFram
             "lower_bound": reps,
             "mean_path": total / n_estimators,
             "norm": average_path(psi),
+            "step": np.arange(len(reps), dtype="int32"),
         }
     )
 
 
+def training_pool(counts: DataFrame, sizes: DataFrame, n_estimators: int, seed: int) -> DataFrame:
+    """``(key, _v, _places, _m)`` from distinct values with counts ``_c`` and key sizes ``_m``.
+
+    Places add up to the key's size, or to about ``2 * 256 * n_estimators`` for a larger key.
+    """
+    rate = F.least(F.lit(1.0), F.lit(2.0 * MAX_SAMPLE * n_estimators) / F.col("_m"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in KEY], "_v"), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    places = F.when(rate >= 1.0, F.col("_c")).otherwise(F.floor(F.col("_c") * rate + chance)).cast("long")
+    pooled = join_on(counts, sizes, KEY).where(F.col("_m") >= 2).withColumn("_places", places)
+    return pooled.where(F.col("_places") > 0).select(*KEY, "_v", "_places", "_m")
+
+
+def _with_step(counts: DataFrame, steps: DataFrame, payload: list[str]) -> DataFrame:
+    """Distinct values ``(key, _v, _c)`` with the ``payload`` columns of the step that holds them."""
+    first_of_range = (F.col("step") > 0) & (F.col("step") % STEPS_PER_RANGE == 0)
+    edges = small_table(
+        steps.groupBy(*KEY).agg(F.collect_list(F.when(first_of_range, F.col("lower_bound"))).alias("_edges"))
+    )
+    # A range starts at a step, so the step of a value always lies in the value's own range. A
+    # step row sorts before a value equal to its bound.
+    values = join_on(counts, edges, KEY).select(
+        *KEY,
+        F.size(F.filter("_edges", lambda edge: edge <= F.col("_v"))).alias("_range"),
+        F.col("_v").alias("_x"),
+        F.lit(1).alias("_kind"),
+        "_c",
+        F.lit(None).cast(steps.select(F.struct(*payload)).schema[0].dataType).alias("_step"),
+    )
+    bounds = steps.select(
+        *KEY,
+        F.floor(F.col("step") / STEPS_PER_RANGE).cast("int").alias("_range"),
+        F.col("lower_bound").alias("_x"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("_c"),
+        F.struct(*payload).alias("_step"),
+    )
+    upto = Window.partitionBy(*KEY, "_range").orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = values.unionByName(bounds).withColumn("_step", F.last("_step", ignorenulls=True).over(upto))
+    return found.where(F.col("_kind") == 1).select(*KEY, F.col("_x").alias("_v"), "_c", "_step.*")
+
+
 def isolation_forest(
     readings: DataFrame,
     contamination: float = 0.1,
@@ -134,43 +184,32 @@ def isolation_forest(
     ``1 - contamination`` quantile of scores."""
     if random_state is not None:
         seed = random_state
-    present = readings.where(is_present("value")).select(*KEY, F.col("value").alias("_v"), "timestamp")
+    present = readings.where(is_present("value")).select(*KEY, F.col("value").alias("_v"))
     counts = present.groupBy(*KEY, "_v").agg(F.count(F.lit(1)).alias("_c"))
     sizes = small_table(counts.groupBy(*KEY).agg(F.sum("_c").alias("_m")))
-    limit = n_estimators * MAX_SAMPLE
-    digest = F.xxhash64(F.lit(seed), *[F.col(k) for k in KEY], F.col("_v"), F.col("timestamp"))
-    ranked = present.withColumn("_h", digest).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*KEY).orderBy("_h", "_v"))
-    )
-    pool = join_on(ranked.where(F.col("_r") <= limit).select(*KEY, "_v"), sizes, KEY).where(F.col("_m") >= 2)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         return grow_forest(pdf, n_estimators, seed)
 
+    pool = training_pool(counts, sizes, n_estimators, seed)
     steps = small_table(pool.groupBy(*KEY).applyInPandas(grow, STEP_SCHEMA), max_broadcast_rows=0)
+    path_score = F.pow(F.lit(2.0), -F.col("mean_path") / F.col("norm")).alias("_s")
+    raw = steps.select(*KEY, "lower_bound", "step", path_score)
 
-    # As-of lookup: order each key's distinct values together with its step bounds; a step
-    # row sorts before a value equal to its bound.
-    values = counts.select(*KEY, F.col("_v").alias("_x"), F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("mean_path"), "_c")
-    bounds = steps.select(*KEY, F.col("lower_bound").alias("_x"), F.lit(0).alias("_kind"), "mean_path", F.lit(None).cast("long").alias("_c"))
-    w = Window.partitionBy(*KEY).orderBy("_x", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    looked = values.unionByName(bounds).withColumn("_path", F.last("mean_path", ignorenulls=True).over(w))
-    norms = steps.groupBy(*KEY).agg(F.max("norm").alias("_norm"))
-    raw = join_on(looked.where(F.col("_kind") == 1), norms, KEY).select(
-        *KEY, F.col("_x").alias("_v"), "_c", F.pow(F.lit(2.0), -F.col("_path") / F.col("_norm")).alias("_s")
-    )
-    span = raw.groupBy(*KEY).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
-    scaled = join_on(raw, span, KEY).withColumn(
-        "_score",
-        F.when(F.col("_hi") > F.col("_lo"), (F.col("_s") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(F.lit(0.0)),
+    held = small_table(
+        _with_step(counts, raw, ["step", "_s"]).groupBy(*KEY, "step", "_s").agg(F.sum("_c").alias("_c")),
+        max_broadcast_rows=0,
     )
-    scored_values = small_table(scaled.select(*KEY, "_v", "_score", "_c"), max_broadcast_rows=0)
+    span = small_table(held.groupBy(*KEY).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi")))
+    rescaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("_s") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+    score_of_step = F.coalesce(rescaled, F.lit(0.0)).alias("_score")
+    held_scores = join_on(held, span, KEY).select(*KEY, score_of_step, "_c")
     cut = exact_quantiles(
-        scored_values.groupBy(*KEY, "_score").agg(F.sum("_c").alias("_c")), KEY, "_score", "_c", {"_cut": 1.0 - contamination}
-    )
-    per_value = join_on(scored_values, cut.select(*KEY, "_cut"), KEY, "left").select(
-        *KEY, "_v", "_score", (F.col("_score") > F.col("_cut")).alias("_flag")
+        held_scores.groupBy(*KEY, "_score").agg(F.sum("_c").alias("_c")), KEY, "_score", "_c", {"_cut": 1.0 - contamination}
     )
+    scored = join_on(join_on(raw, span, KEY).select(*KEY, "lower_bound", "step", score_of_step), cut.select(*KEY, "_cut"), KEY)
+    flagged = scored.withColumn("_flag", F.col("_score") > F.col("_cut"))
+    per_value = _with_step(counts, flagged, ["_score", "_flag"]).drop("_c")
     r = readings.select(*KEY, "timestamp", "value")
     joined = r.join(
         per_value.withColumnRenamed("series_id", "_sid").withColumnRenamed("signal", "_sig"),

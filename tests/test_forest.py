@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from faultscope.operators.forest import average_path, isolation_forest
+from faultscope.operators.forest import average_path, grow_forest, isolation_forest, training_pool
 from tests.conftest import readings_df
 
 ONE_OUTLIER = [1.0, 2.0, 1.5, 2.5, 1.8, 100.0, 2.2, 1.9, 2.1, 2.3]
@@ -39,3 +39,29 @@ def test_flags_about_a_tenth(spark, sf0001):
     agg = out.agg(F.count_if("is_anomaly").alias("f"), F.count("score").alias("n"), F.min("score").alias("lo"), F.max("score").alias("hi")).first()
     assert 0.0 <= agg.lo and agg.hi <= 1.0
     assert agg.f <= 0.12 * agg.n
+
+
+def test_a_large_key_is_sampled_over_all_its_values(spark):
+    one_each = spark.range(50_000).select(F.col("id").cast("double").alias("_v"), F.lit(1).cast("long").alias("_c"))
+    repeated = spark.range(1).select(F.lit(-1.0).alias("_v"), F.lit(50_000).cast("long").alias("_c"))
+    counts = one_each.unionByName(repeated).select(F.lit("s").alias("series_id"), F.lit("x").alias("signal"), "_v", "_c")
+    sizes = counts.groupBy("series_id", "signal").agg(F.sum("_c").alias("_m"))
+    pool = training_pool(counts, sizes, n_estimators=10, seed=1).toPandas()
+    assert abs(pool["_places"].sum() - 5120) < 300
+    assert abs(pool.loc[pool["_v"] == -1.0, "_places"].sum() - 2560) <= 1  # half of all rows
+    assert abs(pool.loc[pool["_v"] >= 0, "_v"].mean() - 25_000) < 1500
+
+    steps = grow_forest(pool, n_estimators=10, seed=1)
+    assert steps["lower_bound"].is_monotonic_increasing and len(steps) <= 10 * 255 + 1
+
+
+def test_equal_values_score_equally_over_many_steps(spark):
+    values = [float((i * 7919) % 1500) / 7 for i in range(3000)]
+    rows = isolation_forest(readings_df(spark, values)).collect()
+    by_value = {}
+    for i, r in enumerate(sorted(rows, key=lambda r: r.timestamp_start)):
+        by_value.setdefault(values[i], set()).add((r.score, r.is_anomaly))
+    assert len(rows) == 3000 and all(len(found) == 1 for found in by_value.values())
+    scores = [r.score for r in rows]
+    assert min(scores) == 0.0 and max(scores) == 1.0
+    assert 0 < sum(r.is_anomaly for r in rows) <= 300
