@@ -11,7 +11,8 @@ maximum hit score. One low row ends a run; gaps in time do not.
 Scale: a window over a whole group would place one huge key in one task. Rows are instead
 numbered within their group (:func:`faultscope.operators.ordinal.with_ordinal`), cut into
 chunks of ``chunk_rows`` consecutive rows, and each chunk also receives copies of the
-``n - 1`` rows on either side of it, so the row frames evaluated per chunk are exact. Run ids
+``n - 1`` rows on either side of it, so the frames evaluated per chunk are exact. Frames are
+ranges of row numbers, so low rows can be dropped as soon as rows are numbered. Run ids
 are global: ``ordinal - (marked rows up to here)``, which is constant along a run, using
 per-chunk marked counts as offsets. The final period aggregate is partial-aggregated per task.
 """
@@ -49,24 +50,29 @@ def _order(time_col: str, score: str):
     return [F.col(time_col).asc_nulls_first(), F.col(score).asc_nulls_first()]
 
 
-def _marks(
+def _chunked(
     scores: DataFrame,
-    k: int,
-    n: int,
+    halo: int,
     threshold: float,
     group: Sequence[str],
     time_col: str,
     score: str,
     chunk_rows: int,
+    keep_low: bool = False,
 ) -> DataFrame:
-    """Rows with ``_o`` (ordinal in group), ``_chunk``, ``_hit``, ``_marked``; one per input row."""
-    group = list(group)
-    halo = n - 1
+    """Rows with ``_o`` (ordinal in group), ``_hit`` and ``_missing``, once in their ``_chunk`` (``_own``)
+    and once in each chunk that has them as a neighbour.
+
+    Low rows only matter by the places they take, so they are dropped once rows are numbered,
+    unless ``keep_low`` is set; frames over these rows must be ranges of ``_o``.
+    """
     size = max(int(chunk_rows), halo, 1)
     prepared = scores.withColumn(
         "_hit", is_number(score) & (F.col(score) >= F.lit(float(threshold)))
     ).withColumn("_missing", ~is_number(score))
     numbered = with_ordinal(prepared, group, time_col, _order(time_col, score), "_o", rows_per_bucket=chunk_rows)
+    if not keep_low:
+        numbered = numbered.where(F.col("_hit") | F.col("_missing"))
     numbered = numbered.withColumn("_chunk", F.floor(F.col("_o") / F.lit(size)).cast("long"))
     pos = F.col("_o") - F.col("_chunk") * F.lit(size)
     copies = F.array(
@@ -74,15 +80,34 @@ def _marks(
         F.when(pos < F.lit(halo), F.struct((F.col("_chunk") - 1).alias("c"), F.lit(False).alias("own"))),
         F.when(pos >= F.lit(size - halo), F.struct((F.col("_chunk") + 1).alias("c"), F.lit(False).alias("own"))),
     )
-    spread = (
+    return (
         numbered.withColumn("_copy", F.explode(F.filter(copies, lambda s: s.isNotNull())))
         .withColumn("_chunk", F.col("_copy.c"))
         .withColumn("_own", F.col("_copy.own"))
         .drop("_copy")
     )
-    frame = Window.partitionBy(*group, "_chunk").orderBy("_o").rowsBetween(-halo, halo)
-    hits_near = F.sum(F.col("_hit").cast("int")).over(frame)
-    marked = (F.col("_hit") | F.col("_missing")) & (hits_near >= F.lit(k))
+
+
+def _hits_near(group: Sequence[str], n: int):
+    """Hits among the ``n - 1`` rows on either side of a row and the row itself."""
+    frame = Window.partitionBy(*group, "_chunk").orderBy("_o").rangeBetween(-(n - 1), n - 1)
+    return F.sum(F.col("_hit").cast("int")).over(frame)
+
+
+def _marks(
+    scores: DataFrame,
+    k: int,
+    n: int,
+    threshold: float,
+    group: Sequence[str],
+    time_col: str,
+    score: str,
+    chunk_rows: int,
+    keep_low: bool = False,
+) -> DataFrame:
+    """Rows with ``_o`` (ordinal in group), ``_chunk``, ``_hit``, ``_marked``; each input row at most once."""
+    spread = _chunked(scores, n - 1, threshold, group, time_col, score, chunk_rows, keep_low)
+    marked = (F.col("_hit") | F.col("_missing")) & (_hits_near(group, n) >= F.lit(k))
     return spread.withColumn("_marked", marked).where(F.col("_own")).drop("_own", "_missing")
 
 
@@ -99,7 +124,7 @@ def k_of_n_marks(
     """One row per input row: ``group, time, score, hit, marked`` (``is_anomaly`` is ignored)."""
     check_k_n(k, n)
     check_columns(scores, group, time_col, score)
-    m = _marks(scores, k, n, score_threshold, group, time_col, score, chunk_rows)
+    m = _marks(scores, k, n, score_threshold, group, time_col, score, chunk_rows, keep_low=True)
     return m.select(*group, time_col, score, F.col("_hit").alias("hit"), F.col("_marked").alias("marked"))
 
 
@@ -189,30 +214,12 @@ def period_parameter_grid(
     for k, n in pairs:
         check_k_n(k, n)
     check_columns(scores, group, time_col, score)
-    halo = max(ns) - 1
-    size = max(int(chunk_rows), halo, 1)
-    prepared = scores.select(*group, time_col, score).withColumn(
-        "_hit", is_number(score) & (F.col(score) >= F.lit(float(score_threshold)))
-    ).withColumn("_missing", ~is_number(score))
-    numbered = with_ordinal(prepared, group, time_col, _order(time_col, score), "_o", rows_per_bucket=chunk_rows)
-    numbered = numbered.withColumn("_chunk", F.floor(F.col("_o") / F.lit(size)).cast("long"))
-    pos = F.col("_o") - F.col("_chunk") * F.lit(size)
-    copies = F.array(
-        F.struct(F.col("_chunk").alias("c"), F.lit(True).alias("own")),
-        F.when(pos < F.lit(halo), F.struct((F.col("_chunk") - 1).alias("c"), F.lit(False).alias("own"))),
-        F.when(pos >= F.lit(size - halo), F.struct((F.col("_chunk") + 1).alias("c"), F.lit(False).alias("own"))),
+    spread = _chunked(
+        scores.select(*group, time_col, score), max(ns) - 1, score_threshold, group, time_col, score, chunk_rows
     )
-    spread = (
-        numbered.withColumn("_copy", F.explode(F.filter(copies, lambda s: s.isNotNull())))
-        .withColumn("_chunk", F.col("_copy.c"))
-        .withColumn("_own", F.col("_copy.own"))
-        .drop("_copy")
-    )
-    ordered = Window.partitionBy(*group, "_chunk").orderBy("_o")
     for n in sorted(set(ns)):
-        spread = spread.withColumn(
-            f"_h{n}", F.sum(F.col("_hit").cast("int")).over(ordered.rowsBetween(-(n - 1), n - 1))
-        )
+        spread = spread.withColumn(f"_h{n}", _hits_near(group, n))
+    ordered = Window.partitionBy(*group, "_chunk").orderBy("_o")
     own = spread.where(F.col("_own"))
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for k, n in pairs:
