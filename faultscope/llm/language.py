@@ -9,33 +9,54 @@ rejected if its cross-entropy lies far above what the winning model expects of i
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterator, NamedTuple, Optional
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from faultscope.llm.shared import BROADCAST_BYTES, keep
 
 ORDER = 4
-SEQUENCES_PER_LANGUAGE = 300_000
 UNKNOWN = "und"
 # Neighbouring characters depend on each other: this many count as one independent observation.
 DEPENDENT_CHARS = 4
 REJECT_NATS, REJECT_DEVIATIONS = 1.0, 8.0
 _CHARS = 1 << 20
+# A row counts as this many characters more than its text has, so that empty texts fill chunks, too.
+ROW_CHARS, CHUNK = 64, "_chunk"
 
 
-class Model(NamedTuple):
-    """Per order: sorted keys with log-probabilities, and sorted contexts with back-off weights."""
+class Traits(NamedTuple):
+    """What is known of the languages as a whole; ``discounts`` has a row for each order."""
 
     languages: list[str]
+    unseen: float
+    discounts: np.ndarray
+    expected: np.ndarray
+    deviation: np.ndarray
+
+
+class Lookup(NamedTuple):
+    """Per order: sorted keys with log-probabilities, and sorted contexts with back-off weights."""
+
     keys: list[np.ndarray]
     log_probs: list[np.ndarray]
     contexts: list[np.ndarray]
     backoffs: list[np.ndarray]
-    unseen: float
-    expected: np.ndarray
-    deviation: np.ndarray
+
+
+class Model(NamedTuple):
+    """The stored counts of ``sequence_table``, and a lookup of all of them if it can be broadcast."""
+
+    traits: Traits
+    sequences: DataFrame
+    lookup: Optional[Lookup]
 
 
 def _letters() -> np.ndarray:
@@ -114,72 +135,129 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "seq").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame, sequences_per_language: int = SEQUENCES_PER_LANGUAGE) -> Model:
-    """A model of every language in ``docs`` (``text, lang``), from all of its texts.
+def sequence_table(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """All sequences of up to four characters: ``size, seq, lang, n, total, kinds``; ``lang`` is a place in ``languages``.
 
-    Only the ``sequences_per_language`` most frequent sequences are kept, which bounds the model.
+    A sequence has a row with its count ``n``, which below four characters is the number of
+    different characters before it. If characters follow it, it has another row with the sum of
+    their counts, ``total``, and the number of different ones, ``kinds``.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "seq"))
-    table = count_sequences(docs).withColumn("rank", rank).where(F.col("rank") <= sequences_per_language).select("lang", "seq", "n").toArrow()
-    langs, seq, n = np.array(table["lang"].to_pylist(), dtype=object), table["seq"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float)
-    languages = sorted(set(langs))
-    counts = [(seq[langs == x], n[langs == x]) for x in languages]
-    unseen = -np.log(max(2, len(np.unique(seq & np.uint64(0xFFFF)))))
-    keys_by, probs_by, contexts_by, backoffs_by = [], [], [], []
+    place = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")) - 1
+    own, rows = counts.select(place.cast("int").alias("lang"), "seq", "n"), []
+    for size in range(ORDER, 0, -1):
+        if size < ORDER:
+            own = own.groupBy("lang", F.col("seq").bitwiseAND(F.lit((1 << 16 * size) - 1)).alias("seq")).agg(F.count(F.lit(1)).alias("n"))
+        followed = own.groupBy("lang", F.shiftrightunsigned("seq", 16).alias("seq")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+        rows.append(own.selectExpr(f"{size} AS size", "seq", "lang", "n", "0L AS total", "0L AS kinds"))
+        rows.append(followed.selectExpr(f"{size - 1} AS size", "seq", "lang", "0L AS n", "total", "kinds"))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _own_surprise(sequences: DataFrame, discounts: np.ndarray, unseen: float) -> DataFrame:
+    """Mean and deviation of each language's surprise at the characters of its own texts: ``lang, mean, deviation``."""
+    lower = None
+    for size in range(1, ORDER + 1):
+        own = sequences.where(f"size = {size} AND n > 0").select(
+            "lang", "seq", "n", F.shiftrightunsigned("seq", 16).alias("context"), F.col("seq").bitwiseAND(F.lit((1 << 16 * (size - 1)) - 1)).alias("shorter")
+        )
+        followed = sequences.where(f"size = {size - 1} AND total > 0").select("lang", F.col("seq").alias("context"), "total", "kinds")
+        own = own.join(followed, ["lang", "context"])
+        own = own.withColumn("lower", F.lit(float(np.exp(unseen)))) if lower is None else own.join(lower, ["lang", "shorter"])
+        discount = F.array(*map(F.lit, discounts[size - 1].tolist()))[F.col("lang")]
+        own = own.select("lang", "seq", "n", ((F.greatest(F.col("n") - discount, F.lit(0.0)) + discount * F.col("kinds") * F.col("lower")) / F.col("total")).alias("p"))
+        lower = own.select("lang", F.col("seq").alias("shorter"), F.col("p").alias("lower"))
+    n, surprise = F.col("n"), -F.log("p")
+    sums = own.groupBy("lang").agg((F.sum(n * surprise) / F.sum(n)).alias("mean"), (F.sum(n * surprise * surprise) / F.sum(n)).alias("square"))
+    return sums.select("lang", "mean", F.sqrt(F.greatest(F.col("square") - F.col("mean") * F.col("mean"), F.lit(0.0))).alias("deviation"))
+
+
+def _lookup(rows: pa.Table, traits: Traits) -> Lookup:
+    """Smoothed probabilities from rows of ``sequence_table``.
+
+    The rows must include all that belong to the beginnings and ends of their sequences. Key 0
+    stands for no text at all and keeps the arrays from being empty.
+    """
+    size, lang, n, total, kinds = (rows[c].to_numpy() for c in ("size", "lang", "n", "total", "kinds"))
+    seq, lookup, zero = rows["seq"].to_numpy().view(np.uint64), Lookup([], [], [], []), np.uint64(0)
+    lower = np.full((1, len(traits.languages)), np.exp(traits.unseen))
     for order in range(1, ORDER + 1):
-        mask = np.uint64((1 << 16 * order) - 1)
-        # Below the highest order a sequence counts once for each different character before it.
-        used = []
-        for keys, c in counts:
-            if order < ORDER:
-                longer = np.unique(keys & np.uint64((1 << 16 * (order + 1)) - 1))
-                keys, c = np.unique(longer & mask, return_counts=True)
-            else:
-                keys, c = keys[np.argsort(keys)], c[np.argsort(keys)]
-            used.append((keys, c.astype(float)))
-        union = np.unique(np.concatenate([k for k, _ in used])) if used else np.zeros(0, dtype=np.uint64)
-        contexts = np.unique(union >> np.uint64(16))
-        at = np.searchsorted(contexts, union >> np.uint64(16))
-        probs, backoffs = np.zeros((len(union), len(languages))), np.ones((len(contexts), len(languages)))
-        for i, (keys, c) in enumerate(used):
-            full = np.zeros(len(union))
-            full[np.searchsorted(union, keys)] = c
-            once, twice = (c == 1).sum(), (c == 2).sum()
-            discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
-            total = np.bincount(at, full, len(contexts))
-            kinds = np.bincount(at, full > 0, len(contexts))
-            seen = total > 0
-            backoffs[seen, i] = discount * kinds[seen] / total[seen]
-            lower = np.exp(unseen) if order == 1 else np.exp(probs_by[-1][np.searchsorted(keys_by[-1], union & np.uint64((1 << 16 * (order - 1)) - 1)), i])
-            probs[:, i] = np.maximum(full - discount, 0) / np.maximum(total, 1)[at] + backoffs[at, i] * lower
-        keys_by.append(union)
-        probs_by.append(np.log(probs))
-        contexts_by.append(contexts)
-        backoffs_by.append(np.log(backoffs))
+        own, followed = (size == order) & (n > 0), (size == order - 1) & (total > 0)
+        keys, contexts = np.unique(np.append(seq[own], zero)), np.unique(np.append(seq[followed], zero))
+        full = np.zeros((len(keys), len(traits.languages)))
+        full[np.searchsorted(keys, seq[own]), lang[own]] = n[own]
+        totals, backoffs = np.ones((len(contexts), len(traits.languages))), np.ones((len(contexts), len(traits.languages)))
+        at = np.searchsorted(contexts, seq[followed]), lang[followed]
+        totals[at] = total[followed]
+        backoffs[at] = traits.discounts[order - 1][lang[followed]] * kinds[followed] / total[followed]
+        if order > 1:
+            lower = probs[np.searchsorted(lookup.keys[-1], keys & np.uint64((1 << 16 * (order - 1)) - 1))]
+        at = np.searchsorted(contexts, keys >> np.uint64(16))
+        probs = np.maximum(full - traits.discounts[order - 1], 0) / totals[at] + backoffs[at] * lower
+        for held, new in zip(lookup, (keys, np.log(probs).astype(np.float32), contexts, np.log(backoffs).astype(np.float32))):
+            held.append(new)
+    return lookup
+
+
+def fit(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Model:
+    """A model of every language in ``docs`` (``text, lang``), from all sequences of all of its texts.
+
+    A model of up to ``broadcast_bytes`` is later sent to every task, a larger one is joined.
+    """
+    counts = keep(count_sequences(docs), "sequence-counts")
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    sequences = keep(sequence_table(counts, languages), "sequences")
+    discounts = np.full((ORDER, len(languages)), 0.1)
+    if not languages:
+        return Model(Traits(languages, 0.0, discounts, np.zeros(0), np.zeros(0)), sequences, None)
+    rare = sequences.where("n > 0").groupBy("size", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    for r in rare.collect():
+        discounts[r.size - 1, r.lang] = min(0.95, max(0.1, r.once / max(1, r.once + 2 * r.twice)))
+    unseen = -float(np.log(max(2, sequences.where("size = 1 AND n > 0").select("seq").distinct().count())))
     expected, deviation = np.zeros(len(languages)), np.zeros(len(languages))
-    for i, (keys, c) in enumerate(counts):
-        surprise = -probs_by[-1][np.searchsorted(keys_by[-1], keys), i]
-        expected[i] = np.average(surprise, weights=c)
-        deviation[i] = np.sqrt(np.average((surprise - expected[i]) ** 2, weights=c))
-    return Model(languages, keys_by, [p.astype(np.float32) for p in probs_by], contexts_by, [b.astype(np.float32) for b in backoffs_by], unseen, expected, deviation)
+    for r in _own_surprise(sequences, discounts, unseen).collect():
+        expected[r.lang], deviation[r.lang] = r.mean, r.deviation
+    traits = Traits(languages, unseen, discounts, expected, deviation)
+    small = sequences.count() * (8 + 4 * len(languages)) <= broadcast_bytes
+    return Model(traits, sequences, _lookup(sequences.toArrow(), traits) if small else None)
 
 
-def _log_probs(model: Model, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
+def _log_probs(lookup: Lookup, unseen: float, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
     """Log-probability of each sequence's last character in each language, backing off if unseen."""
     if order == 0:
-        return np.full((len(keys), len(model.languages)), model.unseen, dtype=np.float32)
-    known = model.keys[order - 1]
+        return np.full((len(keys), 1), unseen, dtype=np.float32)
+    known = lookup.keys[order - 1]
     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    out = model.log_probs[order - 1][at]
+    out = lookup.log_probs[order - 1][at]
     missing = np.flatnonzero(known[at] != keys)
     if len(missing):
-        contexts, context = model.contexts[order - 1], keys[missing] >> np.uint64(16)
+        contexts, context = lookup.contexts[order - 1], keys[missing] >> np.uint64(16)
         where = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        backoff = np.where((contexts[where] == context)[:, None], model.backoffs[order - 1][where], np.float32(0))
-        out[missing] = backoff + _log_probs(model, keys[missing] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
+        backoff = np.where((contexts[where] == context)[:, None], lookup.backoffs[order - 1][where], np.float32(0))
+        out[missing] = backoff + _log_probs(lookup, unseen, keys[missing] & np.uint64((1 << 16 * (order - 1)) - 1), order - 1)
     return out
 
 
+def _labels(texts: list[Optional[str]], letters: np.ndarray, traits: Traits, lookup: Optional[Lookup]) -> list[pa.Array]:
+    """The columns ``lang_pred``, ``score`` and ``rejected`` of some texts."""
+    n, languages = len(texts), len(traits.languages)
+    best, score, rejected = np.full(n, languages), np.zeros(n), np.full(n, bool(languages))
+    for first, _, keys, heads in _sequences(texts, letters) if languages else ():
+        has_letter = np.add.reduceat(np.append((keys & np.uint64(0xFFFF)) > 32, [False] * 3), heads[:-1]) > 0
+        logs = np.vstack([_log_probs(lookup, traits.unseen, keys), np.zeros((3, languages), dtype=np.float32)])
+        for k in range(3):
+            logs[np.maximum(heads[1:-1] - 3 + k, 0)] = 0
+        chars = np.maximum(np.diff(heads) - 3, 1)
+        entropy = -np.add.reduceat(logs, heads[:-1], axis=0, dtype=np.float64) / chars[:, None]
+        low = entropy.argmin(1)
+        least = entropy[np.arange(len(low)), low]
+        certain = 1 / np.exp(-np.minimum((entropy - least[:, None]) * (chars / DEPENDENT_CHARS)[:, None], 700)).sum(1)
+        slack = REJECT_NATS + REJECT_DEVIATIONS * traits.deviation[low] / np.sqrt(chars / DEPENDENT_CHARS)
+        rows = first + np.flatnonzero(has_letter)
+        best[rows], score[rows] = low[has_letter], certain[has_letter]
+        rejected[rows] = (least > traits.expected[low] + slack)[has_letter]
+    return [pa.array(np.array([*traits.languages, UNKNOWN], dtype=object)[best], pa.string()), pa.array(score), pa.array(rejected)]
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Adds ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to the rows of ``docs`` (``text``).
 
@@ -188,29 +266,57 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     replaced; all others pass unchanged.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
-    letters, sent = _letters(), docs.sparkSession.sparkContext.broadcast(tuple(model))
+    labelled = docs.selectExpr("*", "'' AS lang_pred", "0D AS score", "false AS rejected").schema
+    if model.traits.languages and model.lookup is None:
+        return _identify_in_chunks(docs, model, labelled)
+    letters, sent = _letters(), docs.sparkSession.sparkContext.broadcast((tuple(model.traits), model.lookup and tuple(model.lookup)))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(*sent.value)
+        traits, lookup = Traits(*sent.value[0]), sent.value[1] and Lookup(*sent.value[1])
         for batch in batches:
-            n = batch.num_rows
-            best, score, rejected = np.full(n, len(model.languages)), np.zeros(n), np.full(n, bool(model.languages))
-            for first, _, keys, heads in _sequences(batch["text"].to_pylist(), letters) if model.languages else ():
-                has_letter = np.add.reduceat(np.append((keys & np.uint64(0xFFFF)) > 32, [False] * 3), heads[:-1]) > 0
-                logs = np.vstack([_log_probs(model, keys), np.zeros((3, len(model.languages)), dtype=np.float32)])
-                for k in range(3):
-                    logs[np.maximum(heads[1:-1] - 3 + k, 0)] = 0
-                chars = np.maximum(np.diff(heads) - 3, 1)
-                entropy = -np.add.reduceat(logs, heads[:-1], axis=0, dtype=np.float64) / chars[:, None]
-                low = entropy.argmin(1)
-                least = entropy[np.arange(len(low)), low]
-                certain = 1 / np.exp(-np.minimum((entropy - least[:, None]) * (chars / DEPENDENT_CHARS)[:, None], 700)).sum(1)
-                slack = REJECT_NATS + REJECT_DEVIATIONS * model.deviation[low] / np.sqrt(chars / DEPENDENT_CHARS)
-                rows = first + np.flatnonzero(has_letter)
-                best[rows], score[rows] = low[has_letter], certain[has_letter]
-                rejected[rows] = (least > model.expected[low] + slack)[has_letter]
-            names = np.array([*model.languages, UNKNOWN], dtype=object)[best]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(rejected)], names=[*batch.schema.names, "lang_pred", "score", "rejected"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *_labels(batch["text"].to_pylist(), letters, traits, lookup)], names=labelled.names)
 
-    labelled = docs.selectExpr("*", "'' AS lang_pred", "0D AS score", "false AS rejected").schema
     return docs.mapInArrow(label, labelled)
+
+
+def _needed(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """By size, all beginnings and ends of some four-character sequences, and these themselves."""
+    for size in range(ORDER, -1, -1):
+        keys = np.unique(keys)
+        yield size, keys
+        if size:
+            keys = np.concatenate([keys >> np.uint64(16), keys & np.uint64((1 << 16 * (size - 1)) - 1)])
+
+
+def _identify_in_chunks(docs: DataFrame, model: Model, labelled: StructType) -> DataFrame:
+    """``identify`` with a model that is too large for a task.
+
+    Documents are stored in chunks of bounded text. A chunk asks once for each sequence it holds,
+    so frequent sequences are not asked for more often than there are chunks.
+    """
+    letters, traits = _letters(), tuple(model.traits)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, chars = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = chars + np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_CHARS)
+            chars = int(ends[-1]) if len(ends) else chars
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + ends // _CHARS)], names=[*batch.schema.names, CHUNK])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = batch[CHUNK].to_numpy()
+            for chunk in np.unique(chunks).tolist():
+                for _, _, found, _ in _sequences(batch["text"].filter(pa.array(chunks == chunk)).to_pylist(), letters):
+                    for size, keys in _needed(found):
+                        yield pa.record_batch([pa.array(np.full(len(keys), chunk)), pa.array(np.full(len(keys), size, dtype=np.int32)), pa.array(keys.view(np.int64))], names=[CHUNK, "size", "seq"])
+
+    def label(texts: pa.Table, rows: pa.Table) -> pa.Table:
+        known = Traits(*traits)
+        texts = texts.drop_columns([CHUNK])
+        return pa.Table.from_arrays([*texts.columns, *_labels(texts["text"].to_pylist(), letters, known, _lookup(rows, known))], names=labelled.names)
+
+    dealt = keep(docs.mapInArrow(deal, docs.withColumn(CHUNK, F.lit(0).cast("long")).schema), "text-chunks")
+    asked = dealt.select(CHUNK, "text").mapInArrow(ask, f"{CHUNK} long, size int, seq long")
+    rows = asked.join(model.sequences, ["size", "seq"])
+    return dealt.groupBy(CHUNK).cogroup(rows.groupBy(CHUNK)).applyInArrow(label, labelled)

@@ -173,6 +173,29 @@ def test_languages_by_held_out_accuracy(spark):
     assert [r.rejected for r in found if r.doc_id == 902] == [True]
 
 
+def test_languages_with_thousands_of_characters(spark):
+    # Made-up text: frequent and rare words of two characters, out of 3,500 characters.
+    draw = np.random.default_rng(4)
+    words = 0x4E00 + draw.integers(0, 3500, (20000, 2))
+    weights = 1 / np.arange(10, 20010)
+    codes = words[draw.choice(len(words), 1_000_000, p=weights / weights.sum())].astype(np.uint16)
+    texts = [c.tobytes().decode("utf-16-le") for c in np.split(codes, 1000)]
+    docs = spark.createDataFrame([(i, t, "zz") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(4).cache()
+    model = language.fit(docs)
+    seen = Counter(t[k : k + 4] for t in texts for k in range(len(t) - 3))
+    assert model.sequences.where("size = 4 AND n > 0").count() >= len(seen) > 300_000
+    assert language.identify(docs, model).where("rejected").count() == 0
+
+
+def test_languages_are_the_same_with_a_joined_model(spark, docs, rows):
+    other = spark.createDataFrame([(100 + i, "жщъ ыэ " * i, "s", "ru") for i in range(9)] + [(200, "ωψ", "s", None)], DOCS)
+    both = docs.unionByName(other).unionByName(other)
+    sent, joined = language.fit(both), language.fit(both, broadcast_bytes=0)
+    assert sent.lookup is not None and joined.lookup is None
+    one, two = (sorted(map(repr, language.identify(both, m).selectExpr("doc_id", "text", "lang", "lang_pred", "round(score, 5)", "rejected").collect())) for m in (sent, joined))
+    assert one == two and len(one) == len(rows) + 20
+
+
 def test_shards_are_even_and_mixed(docs, rows):
     found = sharding.assign_shards(docs, 4).collect()
     assert len(found) == len(rows)
