@@ -3,7 +3,8 @@
 1. Each document becomes a set of shingle hashes. Equal sets form one class at once.
 2. Two sets at or above the threshold differ in at most d shingles, a number that follows from
    their sizes. Cutting all shingles into d + 1 parts by hash leaves at least one part without a
-   difference, so similar sets always share a part signature, while a common passage alone does not.
+   difference, so similar sets share a part signature, while a common passage alone does not. Sets
+   that could share only empty parts are also brought together by their rarest shingles.
 3. In each group of sets with the same signature, the one with the smallest id is compared with the
    others. When their links are merged, only sets outside the group's largest component are compared
    with the rest of the group. A large group of copies thus costs its size, not its square.
@@ -80,30 +81,39 @@ def _frequent_slots(docs: DataFrame, words: int) -> np.ndarray:
     return frequent
 
 
-def part_signatures(found: np.ndarray, frequent: np.ndarray, lows: list[int], parts: list[int]) -> np.ndarray:
-    """A signature for each part of a long set that is not empty, for its own size class and the next.
+def part_signatures(found: np.ndarray, frequent: np.ndarray, lows: list[int], parts: list[int], percent: int) -> tuple[np.ndarray, bool]:
+    """A signature for each part of a long set that is not empty, for its own size class and the next,
+    and whether they may be too few.
 
-    Of two similar long sets, at least one part is the same. This also holds if only their rare
-    shingles are cut into parts, which keeps common passages from bringing sets together. Sets that
-    consist largely of frequent shingles are cut whole as well; the two limits lie so far apart that
-    similar sets always have one of the two in common. Short sets have no parts, as too many
+    Of two similar long sets, at least one part is the same. If only empty parts are, the sets have
+    no signature in common. Each then has no more filled parts than a similar set can differ in,
+    and ``_rarest_shingles`` must find what they share.
+
+    All this also holds if only the rare shingles of sets are cut into parts, which keeps common
+    passages from bringing sets together. Sets that consist largely of frequent shingles are cut
+    whole as well; the two limits lie so far apart that similar sets always have one of the two in
+    common. Short sets have no parts, as too many
     would be empty: ``_rarest_shingles`` finds what they share.
     """
-    out, n = [np.zeros(0, dtype=np.uint64)], len(found)
+    out, n, too_few = [np.zeros(0, dtype=np.uint64)], len(found), False
     if n > SHORT_SET:
         own = int(np.searchsorted(lows, n, side="right")) - 1
+        # How much a similar set can differ that lies in the class below, in the same one and in the next.
+        below, same, above = ((n + m) * (100 - percent) // (100 + percent) for m in (lows[own] - 1, lows[own + 1] - 1, n * 100 // percent))
         rare = found[~frequent[found >> np.uint64(64 - SLOT_BITS)]]
         for cut, tag in ((rare, 0), (found, 1 << 62)):
             if len(cut) < n / 4 or tag and len(rare) >= n / 2:
                 continue
-            scrambled = mix(cut)
+            scrambled, filled = mix(cut), []
             for c in (own, own + 1):
                 at = ((cut >> np.uint64(10)) % np.uint64(parts[c])).astype(np.int64)
                 sums = np.zeros(parts[c], dtype=np.uint64)
                 np.add.at(sums, at, scrambled)
                 used = np.flatnonzero(np.bincount(at, minlength=parts[c]))
                 out.append(mix(sums[used] + mix(used.astype(np.uint64) + np.uint64((c << 32) + tag))))
-    return np.concatenate(out)
+                filled.append(len(used))
+            too_few |= filled[0] <= below or max(filled) <= same or filled[1] <= above
+    return np.concatenate(out), too_few
 
 
 class PrefixTree:
@@ -219,12 +229,12 @@ def _compare(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The first shingles of each short set in a global order from rare to frequent: ``id, part``.
+    """The first shingles of each listed set in a global order from rare to frequent: ``id, part``.
 
     Of n shingles, n - ceil(t n) + 1 are enough for similar sets to have one in common. Shingles of
     common passages come last, so they rarely bring sets together that are not similar.
     """
-    shingles = sets.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("short_set").alias("part"))
+    shingles = sets.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("listed").alias("part"))
     frequency = shingles.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     ranked = shingles.join(frequency.where("n > 1"), "part", "left").withColumn("n", F.coalesce("n", F.lit(1)))
     place = F.row_number().over(Window.partitionBy("id").orderBy("n", "part"))
@@ -253,13 +263,13 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, sizes, sums, parts, short = batch["doc_id"], [], [], [], [], []
+            ids, rows, sizes, sums, parts, listed = batch["doc_id"], [], [], [], [], []
 
             def made() -> pa.RecordBatch:
                 one, two = np.array(sums, dtype=np.uint64).reshape(-1, 2).T
                 return pa.record_batch(
-                    [ids.take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists(parts), lists(short)],
-                    names=["doc_id", "n_shingles", "sum1", "sum2", "parts", "short_set"],
+                    [ids.take(pa.array(rows, pa.int64())), pa.array(sizes, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), lists(parts), lists(listed)],
+                    names=["doc_id", "n_shingles", "sum1", "sum2", "parts", "listed"],
                 )
 
             held = 0
@@ -267,15 +277,16 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
                 rows.append(row)
                 sizes.append(len(found))
                 sums.append((int(mix(found).sum()), int(mix(found ^ np.uint64(0x5BD1E995)).sum())) if len(found) else (0, 0))
-                parts.append(part_signatures(found, frequent, *classes))
-                short.append(found if len(found) * percent <= SHORT_SET * 100 else found[:0])
-                held += len(parts[-1]) + len(short[-1])
+                signed, too_few = part_signatures(found, frequent, *classes, percent)
+                parts.append(signed)
+                listed.append(found if too_few or len(found) * percent <= SHORT_SET * 100 else found[:0])
+                held += len(parts[-1]) + len(listed[-1])
                 if held > 1 << 18:
                     yield made()
-                    rows, sizes, sums, parts, short, held = [], [], [], [], [], 0
+                    rows, sizes, sums, parts, listed, held = [], [], [], [], [], 0
             yield made()
 
-    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, parts array<long>, short_set array<long>"
+    schema = "doc_id long, n_shingles long, sum1 long, sum2 long, parts array<long>, listed array<long>"
     found = keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signatures, schema), "shingle-sets")
 
     same = ["n_shingles", "sum1", "sum2"]

@@ -93,6 +93,16 @@ def test_ngram_components_equal_brute_force(docs, rows, words, percent):
     assert found == {i: (len(sets[i]), find(i)) for i in sets}
 
 
+def test_similar_texts_are_linked_if_all_their_equal_parts_are_empty(spark):
+    # Texts 11330 and 13235 are picked so that each of their few rare shingles' parts has a difference.
+    passage = " ".join(f"common{i}" for i in range(42))
+    texts = [f"{passage} " + " ".join(f"w{seed}x{i}" for i in range(n)) for seed in (11330, 13235) for n in (40, 32)]
+    texts += [f"{passage} " + " ".join(f"other{k}x{i}" for i in range(40)) for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in ngram_join.ngram_components(docs, 3, 90).collect()}
+    assert found == {i: i for i in range(len(texts))} | {1: 0, 3: 2}
+
+
 @pytest.mark.parametrize("vocabulary,smallest,largest", [(30, 5, 20), (90, 40, 80)])
 def test_prefix_tree_equals_set_arithmetic(vocabulary, smallest, largest):
     draw = random.Random(1)
