@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm import decontamination, fingerprints, language, line_dedup, mixing, ngram_join, repeats, sharding
+from faultscope.llm import decontamination, fingerprints, language, licenses, line_dedup, mixing, ngram_join, repeats, sharding
 from faultscope.plans.storage import read_table
 
+# The notices that are counted; further ones only add labels.
+COUNTED_NOTICES = ["cc by", "general public license", "all rights reserved"]
+
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spot fingerprints of all documents, compared with an edited copy and with the next document."""
@@ -57,3 +60,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of all documents after passages of 35 words that occur twice or more were removed."""
     left = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of all documents: places of three common ones, labels of all, and their restriction."""
+    found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+    counted = F.filter("found", lambda place: place["notice"].isin(COUNTED_NOTICES))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.withColumn("counted", counted).select(
+        "doc_id",
+        "n_words",
+        F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.word").alias("first_word"),
+        F.array_max("counted.word").alias("last_word"),
+        joined(F.col("counted.label")).alias("base_labels"),
+        joined(F.col("labels")).alias("labels"),
+        F.col("restriction").alias("score"),
+    )
