@@ -27,6 +27,7 @@ from faultscope.operators.quantiles import (
     exact_quantiles,
     value_counts,
 )
+from faultscope.plans.storage import stored
 from faultscope.schemas import KEY, SCORE_COLUMNS
 
 MODIFIED_Z_FACTOR = 0.6745  # the 0.75 quantile of the standard normal, as in Iglewicz-Hoaglin
@@ -39,7 +40,7 @@ def _present_values(readings: DataFrame, keys: Sequence[str], value: str) -> Dat
 def robust_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
     """Per key: ``n_values``, ``med`` (median) and ``mad`` (median absolute deviation)."""
     keys = list(keys)
-    counts = value_counts(_present_values(readings, keys, value), keys, "_v")
+    counts = stored(value_counts(_present_values(readings, keys, value), keys, "_v"), "value_counts")
     med = small_table(exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN}))
     deviations = (
         join_on(counts, med.select(*keys, "med"), keys)
@@ -68,7 +69,7 @@ def approx_robust_stats(
 def quartile_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
     """Per key: ``n_values``, ``q1`` and ``q3`` (linearly interpolated quartiles)."""
     keys = list(keys)
-    counts = value_counts(_present_values(readings, keys, value), keys, "_v")
+    counts = stored(value_counts(_present_values(readings, keys, value), keys, "_v"), "value_counts")
     return small_table(exact_quantiles(counts, keys, "_v", "_c", {"q1": 0.25, "q3": 0.75}))
 
 
@@ -116,11 +117,10 @@ def fence_distance(x: Column, q1: Column, q3: Column, multiplier: float) -> Colu
     return F.when(x < lo, (lo - x) / d).when(x > hi, (x - hi) / d).otherwise(F.lit(0.0))
 
 
-def _scores(scored: DataFrame, score: Column, flag: Column, value: str, time_col: str) -> DataFrame:
+def _scores(scored: DataFrame, score: Column, flag: Column, value: str, time_col: str, keys: Sequence[str] = KEY) -> DataFrame:
     s = F.when(is_present(value), score)
     return scored.select(
-        "series_id",
-        "signal",
+        *keys,
         F.col(time_col).alias("timestamp_start"),
         F.col(time_col).alias("timestamp_end"),
         s.alias("score"),
@@ -128,8 +128,8 @@ def _scores(scored: DataFrame, score: Column, flag: Column, value: str, time_col
     )
 
 
-def _check_readings(readings: DataFrame, value: str, time_col: str) -> None:
-    missing = [c for c in KEY + [time_col, value] if c not in readings.columns]
+def _check_readings(readings: DataFrame, value: str, time_col: str, keys: Sequence[str] = KEY) -> None:
+    missing = [c for c in [*keys, time_col, value] if c not in readings.columns]
     if missing:
         raise ValueError(f"readings lack columns {missing}")
 
@@ -141,18 +141,29 @@ def zscore_modified(
     time_col: str = "timestamp",
     approximate: bool = False,
     accuracy: int = 10000,
+    keys: Sequence[str] = KEY,
 ) -> DataFrame:
     """Robust z-score per reading against its key's median and MAD; flag ``score > threshold``.
 
     ``approximate=True`` uses sketch medians (rank error about 1/accuracy) for keys too large
-    for exact quantiles.
+    for exact quantiles. ``keys`` name what has a history of its own.
     """
-    _check_readings(readings, value, time_col)
-    stats = approx_robust_stats(readings, KEY, value, accuracy) if approximate else robust_stats(readings, KEY, value)
-    scored = join_on(readings, stats, KEY, "left")
+    _check_readings(readings, value, time_col, keys)
+    stats = approx_robust_stats(readings, keys, value, accuracy) if approximate else robust_stats(readings, keys, value)
+    return zscore_by(readings, stats, threshold, value, time_col, keys)
+
+
+def zscore_by(
+    readings: DataFrame, stats: DataFrame, threshold: float = 3.5, value: str = "value", time_col: str = "timestamp", keys: Sequence[str] = KEY
+) -> DataFrame:
+    """Robust z-scores by given statistics (``keys, med, mad``), such as those of an earlier period.
+
+    Each reading is scored on its own, so ``readings`` may be a stream. Keys without statistics score NULL.
+    """
+    scored = join_on(readings, stats, keys, "left")
     score = modified_z(F.col(value), F.col("med"), F.col("mad"))
     s = F.when(is_present(value), score)
-    return _scores(scored, score, s > F.lit(threshold), value, time_col)
+    return _scores(scored, score, s > F.lit(threshold), value, time_col, keys)
 
 
 def zscore_flat_signal(
@@ -190,14 +201,15 @@ def iqr_fences(
     time_col: str = "timestamp",
     approximate: bool = False,
     accuracy: int = 10000,
+    keys: Sequence[str] = KEY,
 ) -> DataFrame:
     """Distance outside the key's interquartile fences in IQR units; flag any reading outside."""
-    _check_readings(readings, value, time_col)
-    stats = approx_quartile_stats(readings, KEY, value, accuracy) if approximate else quartile_stats(readings, KEY, value)
-    scored = join_on(readings, stats, KEY, "left")
+    _check_readings(readings, value, time_col, keys)
+    stats = approx_quartile_stats(readings, keys, value, accuracy) if approximate else quartile_stats(readings, keys, value)
+    scored = join_on(readings, stats, keys, "left")
     score = fence_distance(F.col(value), F.col("q1"), F.col("q3"), multiplier)
     s = F.when(is_present(value), score)
-    return _scores(scored, score, s > F.lit(0.0), value, time_col)
+    return _scores(scored, score, s > F.lit(0.0), value, time_col, keys)
 
 
 def rescale_scores(

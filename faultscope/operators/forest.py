@@ -37,7 +37,8 @@ from pyspark.sql import types as T
 
 from faultscope.functions.values import is_present
 from faultscope.operators.keys import join_on, small_table
-from faultscope.operators.quantiles import exact_quantiles
+from faultscope.operators.quantiles import exact_quantiles, value_counts
+from faultscope.plans.storage import stored
 from faultscope.schemas import KEY, SCORE_COLUMNS
 
 from pyspark import cloudpickle
@@ -185,21 +186,18 @@ def isolation_forest(
     if random_state is not None:
         seed = random_state
     present = readings.where(is_present("value")).select(*KEY, F.col("value").alias("_v"))
-    counts = present.groupBy(*KEY, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = stored(value_counts(present, KEY, "_v"), "value_counts")
     sizes = small_table(counts.groupBy(*KEY).agg(F.sum("_c").alias("_m")))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         return grow_forest(pdf, n_estimators, seed)
 
     pool = training_pool(counts, sizes, n_estimators, seed)
-    steps = small_table(pool.groupBy(*KEY).applyInPandas(grow, STEP_SCHEMA), max_broadcast_rows=0)
+    steps = stored(pool.groupBy(*KEY).applyInPandas(grow, STEP_SCHEMA), "forest_steps")
     path_score = F.pow(F.lit(2.0), -F.col("mean_path") / F.col("norm")).alias("_s")
     raw = steps.select(*KEY, "lower_bound", "step", path_score)
 
-    held = small_table(
-        _with_step(counts, raw, ["step", "_s"]).groupBy(*KEY, "step", "_s").agg(F.sum("_c").alias("_c")),
-        max_broadcast_rows=0,
-    )
+    held = stored(_with_step(counts, raw, ["step", "_s"]).groupBy(*KEY, "step", "_s").agg(F.sum("_c").alias("_c")), "held_steps")
     span = small_table(held.groupBy(*KEY).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi")))
     rescaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("_s") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     score_of_step = F.coalesce(rescaled, F.lit(0.0)).alias("_score")

@@ -14,11 +14,11 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.session import checkpoint_root
+from faultscope.plans.storage import stored
 
-# Largest materialised side table (rows) that is broadcast to every task; larger ones are
-# joined with a shuffle, where adaptive execution splits skewed partitions.
-BROADCAST_ROWS = 500_000
+# Side tables up to this size are sent to every task; larger ones are joined with a shuffle, where
+# adaptive execution splits skewed partitions.
+BROADCAST_BYTES = 64 << 20
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,16 +34,24 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"__rk_{k}" for k in keys])
 
 
-def small_table(df: DataFrame, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Materialise a derived side table (per-key statistics, per-block offsets) once.
+def table_bytes(df: DataFrame) -> int:
+    """About how much memory the rows of ``df`` take."""
+    sizes = [F.lit(16 + 8 * len(df.columns))]
+    for field in df.schema.fields:
+        kind = field.dataType.typeName()
+        if kind == "string":
+            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif kind == "array":
+            sizes.append(F.coalesce(F.size(field.name), F.lit(0)) * 8)
+    return df.agg(F.sum(reduce(lambda a, b: a + b, sizes))).first()[0] or 0
 
-    The table is checkpointed to the session's checkpoint folder, which cuts its lineage: every
-    later consumer reads the same stored rows instead of recomputing the plan that made them,
-    and a lost executor cannot change them. It is marked for broadcast only when its measured
-    row count is at most ``max_broadcast_rows``.
+
+def small_table(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Store a derived side table (per-key statistics, per-block offsets) once.
+
+    Every later consumer reads the same stored rows instead of running the plan that made them
+    again, and a lost executor cannot change them. The table is marked for broadcast only if its
+    measured size is at most ``limit`` bytes.
     """
-    checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    if stored.count() <= max_broadcast_rows:
-        return F.broadcast(stored)
-    return stored
+    rows = stored(df, "side_table")
+    return F.broadcast(rows) if table_bytes(rows) <= limit else rows

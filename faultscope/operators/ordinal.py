@@ -25,8 +25,6 @@ from faultscope.operators.keys import join_on, small_table
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Parts into which a bucket is cut when it holds over twice the rows planned for it.
 PARTS = 256
-# Largest number of such buckets whose part edges (2 KB a bucket) are broadcast.
-BROADCAST_EDGES = 16_384
 
 
 def time_micros(c: str | Column) -> Column:
@@ -57,7 +55,7 @@ def _with_parts(bucketed: DataFrame, keys: Sequence[str], time: Column, rows_per
     if crowded.isEmpty():
         return whole, sizes
     cuts = F.percentile_approx(time, [i / PARTS for i in range(1, PARTS)], 10_000)
-    edges = small_table(join_on(bucketed, crowded, place).groupBy(*place).agg(cuts.alias("_edges")), BROADCAST_EDGES)
+    edges = small_table(join_on(bucketed, crowded, place).groupBy(*place).agg(cuts.alias("_edges")))
     below = F.size(F.filter("_edges", lambda edge: edge < time))
     part = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(below)
     parted = join_on(bucketed, edges, place, "left").withColumn("_part", part).drop("_edges")

@@ -32,8 +32,6 @@ Target = Union[float, str]
 # Keys with more distinct values than this are ordered in ranges.
 SPLIT_ABOVE = 1_000_000
 RANGES = 256
-# Largest number of such keys whose range edges (2 KB a key) are broadcast.
-BROADCAST_EDGES = 16_384
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -62,7 +60,7 @@ def _range_edges(counts: DataFrame, keys: Sequence[str], value: str, split_above
     """
     large = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct")).where(F.col("_distinct") > split_above)
     edges = F.percentile_approx(value, [i / RANGES for i in range(1, RANGES)], 10_000)
-    return small_table(join_on(counts, large, keys).groupBy(*keys).agg(edges.alias("_edges")), BROADCAST_EDGES)
+    return small_table(join_on(counts, large, keys).groupBy(*keys).agg(edges.alias("_edges")))
 
 
 def _positions_in_ranges(

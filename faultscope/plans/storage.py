@@ -13,6 +13,7 @@ import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from faultscope.session import checkpoint_root
 
@@ -32,6 +33,36 @@ def write_table(df: DataFrame, path: str, partition_by: Optional[list] = None) -
     return df.sparkSession.read.parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder and read from there by all later steps, also after an executor is lost."""
+    return write_table(df, run_folder(df.sparkSession, name))
+
+
+def _located(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    system, place = _located(spark, path)
+    return system.exists(place)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, in any storage that Spark reads. Patterns and folders do not."""
+    system, place = _located(spark, path)
+    return system.exists(place) and system.getFileStatus(place).isFile()
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table of known schema; without rows if nothing, or only batches without rows, has been written."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in a folder of tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

@@ -137,7 +137,7 @@ def test_csv_layouts_and_readings(files):
     readings, rejected = csv_files.read_uploads(files)
     reasons = {r.file_id: r.reason for r in rejected.collect()}
     assert reasons[4] == "empty" and reasons[5] == "header_only" and reasons[9] == "no_time"
-    assert reasons[10] == "unparsable_cell" and reasons[2] == "unparsable_cell"
+    assert reasons[10] == "bad_cell" and reasons[2] == "bad_cell"
     by_file = {}
     for r in readings.collect():
         by_file.setdefault(r.file_id, []).append(r)
