@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,47 @@ def naive_to_utc_instant(ts: str | Column) -> Column:
         F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC")
     )
     return F.when(F.typeof(c) == "timestamp", c.cast("timestamp")).otherwise(read)
+
+
+# Units of epoch numbers, in microseconds.
+EPOCH_UNITS = {"epoch_s": 1_000_000, "epoch_ms": 1_000, "epoch_us": 1}
+_LAST_MICROS = 253_402_300_799_999_999  # 9999-12-31 23:59:59.999999
+_FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2, "SSS": 3, "SSSSSS": 6}
+
+
+def _parse_epoch(s: Column, unit_micros: int) -> Column:
+    whole = F.when(s.rlike(r"^-?\d{1,18}$"), s.try_cast("long"))
+    micros = F.when(F.abs(whole) <= _LAST_MICROS // unit_micros, whole * unit_micros)
+    days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    rest = (micros - days.cast("long") * F.lit(86_400_000_000)).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+
+
+def parse_time(text: str | Column, form: str = "iso") -> Column:
+    """TIMESTAMP_NTZ from text of one stated form; NULL when the text has another form or names no real time.
+
+    ``form`` is ``iso`` (:func:`parse_iso_timestamp`), a unit of whole epoch numbers (``epoch_s``,
+    ``epoch_ms``, ``epoch_us``, up to year 9999), or a pattern of the fields ``yyyy MM dd HH mm ss SSS
+    SSSSSS`` and any other characters, such as ``dd/MM/yyyy HH:mm``. Nothing is guessed: every field has
+    all its digits, and those left out are the first of their kind. Surrounding white space is ignored,
+    and so is the session time zone.
+    """
+    if form == "iso":
+        return parse_iso_timestamp(text)
+    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    if form in EPOCH_UNITS:
+        return _parse_epoch(s, EPOCH_UNITS[form])
+    pieces = re.split("(" + "|".join(sorted(_FIELDS, key=len, reverse=True)) + ")", form)
+    names = pieces[1::2]
+    if "yyyy" not in names or len(set(names)) < len(names):
+        raise ValueError(f"{form!r} is no time format: it needs a year, and each field at most once")
+    # Characters between the fields stand for themselves.
+    pattern = "^" + "".join(rf"(\d{{{_FIELDS[p]}}})" if i % 2 else re.sub(r"([^\w\s])", r"\\\1", p) for i, p in enumerate(pieces)) + "$"
+
+    def field(name: str, default: str) -> Column:
+        return F.regexp_extract(s, pattern, names.index(name) + 1) if name in names else F.lit(default)
+
+    fraction = field("SSSSSS", "") if "SSSSSS" in names else field("SSS", "")
+    seconds = F.concat(field("ss", "00"), F.lit("."), F.rpad(fraction, 6, "0")).try_cast("decimal(8,6)")
+    parts = [field(name, default).try_cast("int") for name, default in (("yyyy", ""), ("MM", "01"), ("dd", "01"), ("HH", "00"), ("mm", "00"))]
+    return F.when(s.rlike(pattern) & (seconds < 60), F.try_make_timestamp_ntz(*parts, seconds))

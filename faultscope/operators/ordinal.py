@@ -69,11 +69,12 @@ def with_ordinal(
     order: Sequence[Column],
     name: str = "ordinal",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    nulls_last: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``keys`` group.
 
     ``order`` must start with ``time_col`` ascending; further expressions break ties. ``keys``
-    may be empty for one global order. Rows tied on every ordering expression receive
+    may be empty for one global order. Rows without a time come first, or last with ``nulls_last``. Rows tied on every ordering expression receive
     consecutive positions in an unspecified order.
     """
     keys = list(keys)
@@ -96,7 +97,7 @@ def with_ordinal(
             .drop("_g")
         )
     bucketed = bucketed.withColumn(
-        "_bk", F.coalesce(F.floor((t - F.col("_t0")) / F.col("_w")), F.lit(-1)).cast("long")
+        "_bk", F.coalesce(F.floor((t - F.col("_t0")) / F.col("_w")).cast("long"), F.lit(1 << 62 if nulls_last else -1).cast("long"))
     ).drop("_t0", "_w")
     parted, sizes = _with_parts(bucketed, keys, t, rows_per_bucket)
     before = (Window.partitionBy(*keys) if keys else Window).orderBy("_bk", "_part").rowsBetween(

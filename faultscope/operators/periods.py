@@ -46,8 +46,9 @@ def check_columns(scores: DataFrame, group: Sequence[str], time_col: str, score:
         raise ValueError(f"scores lack columns {missing}")
 
 
-def _order(time_col: str, score: str):
-    return [F.col(time_col).asc_nulls_first(), F.col(score).asc_nulls_first()]
+def _order(time_col: str, score: str, nulls_last: bool):
+    time = F.col(time_col)
+    return [time.asc_nulls_last() if nulls_last else time.asc_nulls_first(), F.col(score).asc_nulls_first()]
 
 
 def _chunked(
@@ -59,6 +60,7 @@ def _chunked(
     score: str,
     chunk_rows: int,
     keep_low: bool = False,
+    nulls_last: bool = False,
 ) -> DataFrame:
     """Rows with ``_o`` (ordinal in group), ``_hit`` and ``_missing``, once in their ``_chunk`` (``_own``)
     and once in each chunk that has them as a neighbour.
@@ -70,7 +72,7 @@ def _chunked(
     prepared = scores.withColumn(
         "_hit", is_number(score) & (F.col(score) >= F.lit(float(threshold)))
     ).withColumn("_missing", ~is_number(score))
-    numbered = with_ordinal(prepared, group, time_col, _order(time_col, score), "_o", rows_per_bucket=chunk_rows)
+    numbered = with_ordinal(prepared, group, time_col, _order(time_col, score, nulls_last), "_o", chunk_rows, nulls_last)
     if not keep_low:
         numbered = numbered.where(F.col("_hit") | F.col("_missing"))
     numbered = numbered.withColumn("_chunk", F.floor(F.col("_o") / F.lit(size)).cast("long"))
@@ -104,9 +106,10 @@ def _marks(
     score: str,
     chunk_rows: int,
     keep_low: bool = False,
+    nulls_last: bool = False,
 ) -> DataFrame:
     """Rows with ``_o`` (ordinal in group), ``_chunk``, ``_hit``, ``_marked``; each input row at most once."""
-    spread = _chunked(scores, n - 1, threshold, group, time_col, score, chunk_rows, keep_low)
+    spread = _chunked(scores, n - 1, threshold, group, time_col, score, chunk_rows, keep_low, nulls_last)
     marked = (F.col("_hit") | F.col("_missing")) & (_hits_near(group, n) >= F.lit(k))
     return spread.withColumn("_marked", marked).where(F.col("_own")).drop("_own", "_missing")
 
@@ -153,12 +156,16 @@ def anomaly_periods(
     time_col: str = "timestamp_start",
     score: str = "score",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    nulls_last: bool = False,
 ) -> DataFrame:
-    """Merge runs of marked rows into Periods (no filter on ``is_anomaly``)."""
+    """Merge runs of marked rows into Periods (no filter on ``is_anomaly``).
+
+    Rows without a time come first in their group, or last with ``nulls_last``.
+    """
     check_k_n(k, n)
     check_columns(scores, group, time_col, score)
     group = list(group)
-    m = _marks(scores.select(*group, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows)
+    m = _marks(scores.select(*group, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows, nulls_last=nulls_last)
     runs = _with_run_ids(m, group)
     periods = (
         runs.where(F.col("_marked") & F.col("_hit"))

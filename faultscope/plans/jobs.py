@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.functions.timeparse import naive_to_utc_instant, parse_iso_timestamp
-from faultscope.operators import detectors, explore, periods, quality, registry, reports
-from faultscope.plans.storage import read_table, run_folder, write_table
+from faultscope.operators import detectors, explore, findings, periods, quality, registry, reports
+from faultscope.plans.storage import read_table, run_folder, stored, write_table
 from faultscope.schemas import DEFAULT_SERIES_ID
 from faultscope.sources import tables
 
@@ -177,6 +177,36 @@ def all_detector_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.periods_from_flagged(scores, UI_K, UI_N, UI_THRESHOLD)
 
 
+def _both_periods(readings: DataFrame) -> DataFrame:
+    """Robust z-score and IQR-fence fault periods together."""
+    scores = registry.multi_detector_scores(readings, ["zscore", "iqr"])
+    return periods.anomaly_periods(scores, UI_K, UI_N, UI_THRESHOLD)
+
+
+def asset_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault periods of each series that overlap in time, joined into incidents."""
+    return findings.asset_incidents(_both_periods(_readings(spark, tables_dir)))
+
+
+def period_label_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detector and key: labelled readings inside and outside of its fault periods."""
+    r = _readings(spark, tables_dir)
+    return findings.period_label_overlap(r, _both_periods(r))
+
+
+def clean_readings(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """The latest delivery of each reading, without missing values and fault periods.
+
+    Writes the clean readings, and those removed with the reason.
+    """
+    out = out_dir or run_folder(spark, "clean_readings")
+    columns = ["series_id", "timestamp", "signal", "value", "label"]
+    current = stored(quality.latest_deliveries(_readings(spark, tables_dir)).select(*columns), "current_readings")
+    judged = findings.removal_reasons(current, stored(_zscore_periods(current), "fault_periods"))
+    write_table(judged.where("reason IS NOT NULL"), os.path.join(out, "removed"))
+    return write_table(judged.where("reason IS NULL").drop("reason"), os.path.join(out, "readings"))
+
+
 def ranked_fault_periods(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     """The strongest z-score and IQR fault periods across all signals."""
     r = _readings(spark, tables_dir)
@@ -486,8 +516,7 @@ def csv_upload_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[st
     out = out_dir or run_folder(spark, "csv_upload_ingest")
     readings, rejected = csv_files.read_uploads(read_table(spark, tables_dir, CSV))
     write_table(rejected, os.path.join(out, "rejected"))
-    written = write_table(readings, os.path.join(out, "readings"))
-    return tables.validate_readings(written)
+    return write_table(tables.validate_readings(readings), os.path.join(out, "readings"))
 
 
 # ---------------------------------------------------------------------------- merges and streams
@@ -526,6 +555,13 @@ def stream_fault_periods(spark: SparkSession, tables_dir: str, out_dir: Optional
     return streams.stream_fault_periods(spark, _path(tables_dir, READINGS), out_dir or run_folder(spark, "stream_fault_periods"))
 
 
+def stream_baseline_scores(spark: SparkSession, tables_dir: str, since: str = "2024-03-01 00:00:00", out_dir: Optional[str] = None) -> DataFrame:
+    """Readings that arrive from ``since`` on, scored by statistics of the earlier ones."""
+    from faultscope.streaming import jobs as streams
+
+    return streams.stream_baseline_scores(spark, _path(tables_dir, READINGS), out_dir or run_folder(spark, "stream_baseline_scores"), since)
+
+
 def readings_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """Delivery log as a stream: late rows quarantined, the rest merged into current readings."""
     from faultscope.streaming import jobs as streams

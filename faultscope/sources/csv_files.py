@@ -29,6 +29,7 @@ CSV_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 STATUS_UNREADABLE, STATUS_EMPTY, STATUS_HEADER_ONLY, STATUS_MALFORMED, STATUS_OK = "unreadable", "empty", "header_only", "malformed", "ok"
 READABLE_LAYOUTS = ["long", "semi_long", "wide"]
 BAD_CELL = "bad_cell"
+UPLOAD_READINGS = "file_id long, series_id string, timestamp timestamp_ntz, signal string, value double, label int"
 
 
 class CsvFiles(NamedTuple):
@@ -57,12 +58,21 @@ def folder_files(spark: SparkSession, folder: str) -> CsvFiles:
     Any storage that Spark reads will do. Large files are read in parts by several tasks. What can't be
     read of a file is skipped; its size then tells that lines are missing.
     """
-    name = F.col("_metadata.file_name")
-    files = spark.read.format("binaryFile").load(folder).select(name.alias("file_id"), F.col("length").alias("size"))
+
+    def decoded(uri: str) -> Column:
+        # Spark names files as parts of URIs, where a plus sign stands for itself.
+        return F.url_decode(F.replace(F.element_at(F.split(uri, "/"), -1), F.lit("+"), F.lit("%2B"))).alias("file_id")
+
+    name = decoded("_metadata.file_name")
+    listed = spark.read.format("binaryFile").load(folder)
+    sizes = listed.select(name, F.col("length").alias("size"))
+    # Spark plans no reads of empty files, so they are only in the list of names.
+    names = spark.createDataFrame([(path,) for path in listed.inputFiles()], "path string").select(decoded("path"))
+    files = names.join(sizes, "file_id", "left")
     tolerant = spark.read.options(lineSep="\n", ignoreCorruptFiles="true", ignoreMissingFiles="true")
     # Only the first part of a file holds its header, and rows of a part are numbered in order.
     line_no = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    return CsvFiles(files, _lines(tolerant.text(folder).select(name.alias("file_id"), line_no.alias("line_no"), F.col("value").alias("raw"))))
+    return CsvFiles(files, _lines(tolerant.text(folder).select(name, line_no.alias("line_no"), F.col("value").alias("raw"))))
 
 
 def _unquote(c: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultscope.functions.timeparse import parse_iso_timestamp
+from faultscope.functions.timeparse import parse_iso_timestamp, parse_time
 from faultscope.schemas import (
     DEFAULT_SERIES_ID,
     LABEL_ALIASES,
@@ -82,7 +82,7 @@ BAD_TIMESTAMP_TYPE = "bad_timestamp_type"
 OK = "ok"
 
 
-def validate_readings(df: DataFrame) -> DataFrame:
+def validate_readings(df: DataFrame, may_be_empty: bool = False) -> DataFrame:
     """Check the minimal readings schema and return ``df`` unchanged (for ``df.transform``).
 
     Raises ``ValueError`` for missing columns or no rows and ``TypeError`` for a time column
@@ -91,7 +91,7 @@ def validate_readings(df: DataFrame) -> DataFrame:
     missing = [c for c in READING_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"readings lack columns {missing}")
-    if df.isEmpty():
+    if not may_be_empty and df.isEmpty():
         raise ValueError("readings table has no rows")
     if not isinstance(df.schema["timestamp"].dataType, TIME_TYPES):
         raise TypeError("readings column 'timestamp' is not a timestamp")
@@ -232,9 +232,9 @@ def normalize_auto(df: DataFrame, series_id: str = DEFAULT_SERIES_ID) -> DataFra
     return wide_to_long(df, series_id=series_id, semi_long_handoff=False)
 
 
-def split_by_time_parse(df: DataFrame, text_col: str = "Timestamp"):
-    """``(parsed, rejected)``: rows whose time text parses, with ``_ts``, and the others."""
-    parsed = df.withColumn("_ts", parse_iso_timestamp(text_col))
+def split_by_time_parse(df: DataFrame, text_col: str = "Timestamp", time_format: str = "iso"):
+    """``(parsed, rejected)``: rows whose time text has the stated format, with ``_ts``, and the others."""
+    parsed = df.withColumn("_ts", parse_time(text_col, time_format))
     return parsed.where(F.col("_ts").isNotNull()), parsed.where(F.col("_ts").isNull()).drop("_ts")
 
 

@@ -17,19 +17,23 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultscope.operators import detectors, periods, reports
-from faultscope.operators.quality import late_readings
+from faultscope.operators.keys import BROADCAST_BYTES, table_bytes
 from faultscope.operators.ordinal import time_micros
-from faultscope.plans.merge import DEFAULT_BUCKETS, key_bucket, merge_deliveries
+from faultscope.plans.merge import DEFAULT_BUCKETS, current_table, key_bucket, merge_deliveries
+from faultscope.plans.storage import exists, is_file, read_written, write_table
+from faultscope.schemas import KEY, PERIODS, SCORES
+from faultscope.sources.csv_files import UPLOAD_READINGS, read_uploads
 
 STREAM_DEFAULT_FILES_PER_BATCH = 1
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """The streaming file source lists a folder or a glob; a single file is given as a glob
     that matches exactly that file."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         folder, name = os.path.split(path)
         return os.path.join(folder, name[:-1] + "[" + name[-1] + "]")
     return path
@@ -39,7 +43,7 @@ def source_stream(spark: SparkSession, path: str, files_per_batch: int = STREAM_
     """A streaming read of the Parquet files at ``path`` (a folder, glob or single file) with
     their batch schema; new files arriving later are picked up by later micro-batches."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_stream_path(path))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_stream_path(spark, path))
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -70,8 +74,10 @@ def _store_periods(found: DataFrame, touched: list, out_dir: str, batch_id: int)
 
 def _latest_periods(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each bucket's periods as of the last batch that touched it, which may have left it none."""
-    latest = spark.read.parquet(os.path.join(out_dir, "touched")).groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return spark.read.parquet(os.path.join(out_dir, "periods")).join(latest, ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
+    touched = read_written(spark, os.path.join(out_dir, "touched"), "bucket int, batch_id long")
+    latest = touched.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    in_buckets = T.StructType([*PERIODS.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+    return read_written(spark, os.path.join(out_dir, "periods"), in_buckets).join(latest, ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
 
 
 # ---------------------------------------------------------------------------- summaries
@@ -89,7 +95,7 @@ def stream_detection_summary(spark: SparkSession, scores_path: str, out_dir: str
         _overwrite(batch, counts_path)
 
     run_until_caught_up(stream.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(out_dir, "_checkpoint"))
-    counts = spark.read.parquet(counts_path)
+    counts = read_written(spark, counts_path, "algorithm string, n_rows long, n_flagged long")
     agg = counts.rollup("algorithm").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
         F.sum("n_flagged").cast("long").alias("n_flagged"),
@@ -112,7 +118,13 @@ def _store_batch(batch: DataFrame, store: str, batch_id: int, buckets: int) -> l
     path = os.path.join(store, f"batch_id={batch_id}")
     tagged.write.mode("overwrite").partitionBy("bucket").parquet(path)
     # At most ``buckets`` small integers.
-    return [r["bucket"] for r in batch.sparkSession.read.parquet(path).select("bucket").distinct().collect()]
+    return [r["bucket"] for r in read_written(batch.sparkSession, path, tagged.schema).select("bucket").distinct().collect()]
+
+
+def _history(batch: DataFrame, store: str, touched: list) -> DataFrame:
+    """All rows stored so far in the ``touched`` buckets."""
+    schema = T.StructType([*batch.schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+    return read_written(batch.sparkSession, store, schema).where(F.col("bucket").isin(touched)).drop("batch_id")
 
 
 def stream_score_periods(
@@ -134,7 +146,7 @@ def stream_score_periods(
         touched = _store_batch(batch, store, batch_id, buckets)
         if not touched:
             return
-        history = spark.read.parquet(store).where(F.col("bucket").isin(touched)).drop("batch_id")
+        history = _history(batch, store, touched)
         found = periods.anomaly_periods(history, k, n, score_threshold).withColumn("bucket", key_bucket(buckets))
         _store_periods(found, touched, out_dir, batch_id)
 
@@ -154,7 +166,7 @@ def stream_fault_periods(
         touched = _store_batch(batch, store, batch_id, buckets)
         if not touched:
             return
-        history = spark.read.parquet(store).where(F.col("bucket").isin(touched)).drop("batch_id")
+        history = _history(batch, store, touched)
         z = detectors.tag(detectors.zscore_modified(history), "zscore")
         found = periods.anomaly_periods(z, 3, 5, 2.0).withColumn("bucket", key_bucket(buckets))
         _store_periods(found, touched, out_dir, batch_id)
@@ -163,6 +175,39 @@ def stream_fault_periods(
     return _latest_periods(spark, out_dir)
 
 
+# ---------------------------------------------------------------------------- scores against a baseline
+
+BASELINE = "series_id string, signal string, n_values long, med double, mad double"
+
+
+def fit_baseline(readings: DataFrame, table_dir: str, version: str) -> DataFrame:
+    """The robust statistics of ``readings`` per key, stored as ``version``: fitted once and never changed."""
+    path = os.path.join(table_dir, f"version={version}")
+    if not exists(readings.sparkSession, os.path.join(path, "_SUCCESS")):
+        write_table(detectors.robust_stats(readings), path)
+    return read_written(readings.sparkSession, path, BASELINE)
+
+
+def stream_baseline_scores(
+    spark: SparkSession, readings_path: str, out_dir: str, since: str, threshold: float = 3.5, version: str = "first"
+) -> DataFrame:
+    """Score readings that arrive from ``since`` on by the robust statistics of all earlier ones.
+
+    A reading is scored on its own as soon as it arrives, so neither order nor batching matter, and no
+    score is revised. Statistics and scores are kept per ``version``: a restart goes on with
+    the statistics that it began with, a new version fits them again and scores all its rows anew.
+    """
+    arrived = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
+    baseline = fit_baseline(spark.read.parquet(readings_path).where(~arrived), os.path.join(out_dir, "baseline"), version)
+    if table_bytes(baseline) <= BROADCAST_BYTES:
+        baseline = F.broadcast(baseline)
+    scores = detectors.zscore_by(source_stream(spark, readings_path).where(arrived), baseline.select(*KEY, "med", "mad"), threshold)
+    # The file sink lists the files of each finished batch, so a batch that is repeated counts once.
+    table = os.path.join(out_dir, "scores", version)
+    run_until_caught_up(scores.writeStream.format("parquet").option("path", table), os.path.join(out_dir, "_checkpoint", version))
+    return read_written(spark, table, SCORES)
+
+
 # ---------------------------------------------------------------------------- ingestion
 
 
@@ -186,16 +231,12 @@ def readings_stream_ingest(
         merge_deliveries(spark, batch.where(~late), table_dir, batch_id=f"s{batch_id}", buckets=buckets)
 
     run_until_caught_up(source_stream(spark, readings_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    from faultscope.plans.merge import current_table
-
     return current_table(spark, table_dir)
 
 
 def csv_stream_ingest(spark: SparkSession, files_path: str, out_dir: str) -> DataFrame:
     """Uploaded CSV files as a stream: each micro-batch of files is read by layout; readings
     and rejects are written per batch, so a restart resumes after the last committed batch."""
-    from faultscope.sources.csv_files import read_uploads
-
     readings_dir = os.path.join(out_dir, "readings")
     rejected_dir = os.path.join(out_dir, "rejected")
 
@@ -205,4 +246,4 @@ def csv_stream_ingest(spark: SparkSession, files_path: str, out_dir: str) -> Dat
         rejected.write.mode("overwrite").parquet(os.path.join(rejected_dir, f"batch_id={batch_id}"))
 
     run_until_caught_up(source_stream(spark, files_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(readings_dir).drop("batch_id")
+    return read_written(spark, readings_dir, UPLOAD_READINGS)

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from faultscope.operators import periods, quality
+from faultscope.operators import detectors, periods, quality
 from faultscope.plans.merge import current_table, merge_deliveries
 from faultscope.plans.storage import read_table
 from faultscope.streaming import jobs as streams
@@ -95,3 +95,43 @@ def test_late_rows_remove_a_period_across_batches(spark, tmp_path):
     add([(m, 0.0) for m in range(10, 120, 10) if m != 60])
     assert streams.stream_score_periods(spark, files, out).isEmpty()
     assert periods.anomaly_periods(spark.read.parquet(files), 3, 5, 1.0).isEmpty()
+
+
+def test_a_smaller_replacement_removes_the_old_rows(spark, tmp_path):
+    at, out = dt.datetime(2024, 1, 1), str(tmp_path / "t")
+    rows = [("s", at, signal, 1.0, 0, at) for signal in "abcdef"]
+    merge_deliveries(spark, spark.createDataFrame(rows, READING_LOG), out, batch_id="x")
+    merge_deliveries(spark, spark.createDataFrame([("s", at, "b", 2.0, 0, at)], READING_LOG), out, batch_id="y")
+    left = merge_deliveries(spark, spark.createDataFrame(rows[:1], READING_LOG), out, batch_id="x")
+    assert sorted((r.signal, r.n_deliveries) for r in left.collect()) == [("a", 1), ("b", 1)]
+    assert merge_deliveries(spark, spark.createDataFrame([], READING_LOG), out, batch_id="x").count() == 1
+
+
+def test_files_without_rows_do_not_stop_a_stream(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "sensor_readings")
+    files, out = str(tmp_path / "files"), str(tmp_path / "out")
+    log.limit(0).coalesce(1).write.parquet(files)
+    assert streams.stream_fault_periods(spark, files, out).isEmpty()
+    for part in (log.where("received_at < '2024-02-10'"), log.limit(0), log.where("received_at >= '2024-02-10'")):
+        part.coalesce(1).write.mode("append").parquet(files)
+        found = streams.stream_fault_periods(spark, files, out)
+    scores = detectors.tag(detectors.zscore_modified(log), "zscore")
+    want = periods.anomaly_periods(scores, 3, 5, 2.0)
+    assert not want.isEmpty()
+    assert [r[:6] for r in _rows(found)] == [r[:6] for r in _rows(want)]
+
+
+def test_baseline_scores_never_depend_on_batches(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "sensor_readings").where("signal IN ('temp_inlet', 'door_open', 'vibration_rms')")
+    since = "2024-03-01 00:00:00"
+    old, new = log.where(F.col("received_at") < since), log.where(F.col("received_at") >= since)
+    want = _rows(detectors.zscore_by(new, detectors.robust_stats(old)))
+    one, split = str(tmp_path / "one"), str(tmp_path / "split")
+    log.coalesce(1).write.parquet(one)
+    assert _rows(streams.stream_baseline_scores(spark, one, str(tmp_path / "a"), since)) == want
+    old.coalesce(1).write.parquet(split)
+    assert streams.stream_baseline_scores(spark, split, str(tmp_path / "b"), since).isEmpty()
+    for part in (new.where("value > 20"), new.limit(0), new.where("NOT coalesce(value > 20, false)")):
+        part.coalesce(1).write.mode("append").parquet(split)
+        got = streams.stream_baseline_scores(spark, split, str(tmp_path / "b"), since)  # a restart
+    assert _rows(got) == want
