@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.llm.components import connected_components
-from faultscope.llm.shared import keep
+from faultscope.llm.shared import BROADCAST_BYTES, broadcast_if_small, keep
+from faultscope.llm.urls import blocked_bloom_filter, with_possible
 from faultscope.llm.words import mix, window_rows, windows, words_of
 
 SETS_PER_BLOCK = 256
 SHORT_SET = 64
 SHARED_LEVELS = 32
 SLOT_BITS, FREQUENT_SHARE = 20, 0.003
+BITS_PER_PART = 12
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -224,6 +226,9 @@ def _compare(members: DataFrame, texts: DataFrame, words: int, percent: int) ->
     call = F.shiftleft(F.shiftright("block", 1), 1) + F.col("asks").cast("long")
     members = keep(members.select("id", "place", call.alias("call")), "join-blocks")
     bins = 1 + members.count() // SETS_PER_BLOCK
+    wanted = keep(members.select("id").distinct(), "join-members")
+    if wanted.count() * 16 <= BROADCAST_BYTES:  # else the join below finds them
+        texts = texts.join(F.broadcast(wanted), "id", "left_semi")
     dealt = members.groupBy(F.pmod(F.xxhash64("place"), F.lit(bins)).alias("bin"), "id").agg(F.collect_set("call").alias("calls"))
     return dealt.join(texts, "id").groupBy("bin").applyInArrow(compare, "a long, b long")
 
@@ -242,6 +247,20 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.withColumn("place", place).where(F.col("place") <= enough).where("n > 1").select("id", "part")
 
 
+def _without_single_parts(keys: DataFrame) -> DataFrame:
+    """``keys`` (``part, id``) without most of the parts that occur once, which bring nothing together.
+
+    Parts are counted without their ids, and a Bloom filter of the repeated ones is sent to where the
+    ids are. A filter that would be too large is left out; the caller drops single parts exactly.
+    """
+    repeated = keep(keys.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("part").alias("key")), "repeated-parts")
+    blocks = 1 + repeated.count() * BITS_PER_PART // 256
+    if blocks * 64 > BROADCAST_BYTES:
+        return keys
+    bloom = F.broadcast(keep(blocked_bloom_filter(repeated, blocks), "part-filter"))
+    return with_possible(keys.withColumnRenamed("part", "key"), bloom, blocks).where("possible").select(F.col("key").alias("part"), "id")
+
+
 def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at least
     ``percent`` / 100, directly or through others.
@@ -293,8 +312,10 @@ def ngram_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Data
     sets = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("id"))
     equal = found.select("doc_id", *same).join(sets, same).select(F.col("doc_id").alias("a"), F.col("id").alias("b")).where("a <> b")
     equal = keep(equal.distinct(), "equal-sets")
-    one_each = found.where("n_shingles > 0 AND doc_id IS NOT NULL").join(equal.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    keys = one_each.select(F.col("doc_id").alias("id"), F.explode("parts").alias("part")).unionByName(_rarest_shingles(one_each, percent))
+    copies = broadcast_if_small(equal.select(F.col("a").alias("doc_id")), 16)
+    one_each = found.where("n_shingles > 0 AND doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    parts = one_each.select(F.col("doc_id").alias("id"), F.explode("parts").alias("part"))
+    keys = _without_single_parts(parts).unionByName(_rarest_shingles(one_each, percent))
     shared = keys.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("part", "first")
     shared = keep(keys.join(shared, "part"), "shared-parts")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")

@@ -73,6 +73,16 @@ def blocked_bloom_filter(listed: DataFrame, blocks: int) -> DataFrame:
     return rows.groupBy("block").agg(*[F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS_PER_BLOCK)])
 
 
+def with_possible(rows: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` (with ``key``) and ``possible``: false only where a key is surely not in the filter."""
+    masks = {f"m{i}": m for i, m in enumerate(_bit_masks(F.col("key")))}
+    hit = F.lit(True)
+    for i in range(WORDS_PER_BLOCK):
+        hit = hit & (F.col(f"w{i}").bitwiseAND(F.col(f"m{i}")) == F.col(f"m{i}"))
+    probed = rows.withColumns({"block": _block(F.col("key"), blocks)} | masks).join(bloom, "block", "left")
+    return probed.withColumn("possible", F.coalesce(hit, F.lit(False))).select(*rows.columns, "possible")
+
+
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), bits_per_url: int = 16) -> DataFrame:
     """Judge each row of ``pages`` (``page_id, url``) by rules, else by the list ``listed`` (``url``).
 
@@ -90,12 +100,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (),
     judged = (
         pages.select("page_id", host.alias("host"), path.alias("path"), canonical_url(F.col("url")).alias("key"))
         .withColumns({"rule": rule, "decided": decided})
-        .withColumns({"block": _block(F.col("key"), blocks)} | {f"m{i}": m for i, m in enumerate(_bit_masks(F.col("key")))})
     )
-    hit = F.lit(True)
-    for i in range(WORDS_PER_BLOCK):
-        hit = hit & (F.col(f"w{i}").bitwiseAND(F.col(f"m{i}")) == F.col(f"m{i}"))
-    probed = judged.join(bloom, "block", "left").withColumn("possible", F.coalesce(hit, F.lit(False)))
+    probed = with_possible(judged, bloom, blocks)
     columns = ["page_id", "host", "path", "rule", "decided"]
     missed = probed.where(~F.col("possible")).select(*columns, F.lit(False).alias("listed"))
     exact = probed.where("possible").join(keys.withColumn("found", F.lit(True)), "key", "left")
