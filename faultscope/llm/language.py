@@ -79,7 +79,11 @@ def _sequences(texts: list[Optional[str]], letters: np.ndarray) -> Iterator[tupl
         joined = "".join("\0\0\0" + (t or "").replace("\0", " ").lower() for t in texts[first:last])
         codes = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
         start = codes == 0
-        codes = np.where(codes > 0xFFFF, np.uint64(0xE000) + (codes & 0xFFF), letters[np.minimum(codes, 0xFFFF)])
+        high = np.flatnonzero(codes > 0xFFFF)
+        rare, at = np.unique(codes[high], return_inverse=True)
+        codes = letters[np.minimum(codes, 0xFFFF)]
+        # Letters beyond 16 bits share the private codes, which no letter has.
+        codes[high] = np.array([0xE000 + (c & 0xFFF) if chr(c).isalpha() else 32 for c in rare.tolist()], dtype=np.uint64)[at]
         codes[start] = 0
         keep = np.ones(len(codes), dtype=bool)
         keep[1:] = (codes[1:] != 32) | ((codes[:-1] != 32) & (codes[:-1] != 0))
