@@ -4,9 +4,9 @@ A detector takes readings and returns Scores (``series_id, signal, timestamp_sta
 timestamp_end, score, is_anomaly``). Two forms can be registered:
 
 * a **DataFrame function** ``readings -> scores``, run as one Spark plan (preferred);
-* a **per-key pandas function** ``pandas.DataFrame -> pandas.DataFrame``, run with
-  ``groupBy(key).applyInPandas``. Each key is handed to one Python worker whole, so this form
-  suits keys of bounded size.
+* a **pandas function** ``pandas.DataFrame -> pandas.DataFrame``, called with batches of readings of
+  bounded size and any keys. Each row also carries the statistics of its key's whole history
+  (``n_values, mean, sd, vmin, vmax, med, mad``), which Spark computes, so no key is ever held whole.
 
 Parameters given to :func:`run_detector` pass through to the detector; errors propagate.
 """
@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.operators import detectors
+from faultscope.operators.keys import join_on
 from faultscope.schemas import KEY, SCORE_COLUMNS, SCORES
 
 
 @dataclass(frozen=True)
 class Detector:
     fn: Callable
-    per_key_pandas: bool = False
+    in_batches: bool = False
     description: str = ""
 
 
@@ -45,12 +46,12 @@ _USER: dict[str, Detector] = {}
 
 
 def register_detector(
-    detector_id: str, fn: Callable, per_key_pandas: bool = False, description: str = ""
+    detector_id: str, fn: Callable, in_batches: bool = False, description: str = ""
 ) -> None:
     """Register ``fn`` under ``detector_id``; built-in ids cannot be replaced."""
     if detector_id in _BUILTINS:
         raise ValueError(f"{detector_id!r} is a built-in detector")
-    _USER[detector_id] = Detector(fn, per_key_pandas, description)
+    _USER[detector_id] = Detector(fn, in_batches, description)
 
 
 def list_detectors() -> list[str]:
@@ -81,13 +82,15 @@ def _check_scores(scores: DataFrame, detector_id: str) -> DataFrame:
 def run_detector(detector_id: str, readings: DataFrame, **params) -> DataFrame:
     """Scores of ``readings`` from the detector registered as ``detector_id``."""
     det = get_detector(detector_id)
-    if det.per_key_pandas:
+    if det.in_batches:
         fn = det.fn
 
-        def per_key(pdf):
-            return fn(pdf, **params)
+        def score(batches):
+            for batch in batches:
+                yield fn(batch, **params)
 
-        out = readings.groupBy(*KEY).applyInPandas(per_key, SCORES)
+        stats = join_on(detectors.moment_stats(readings), detectors.robust_stats(readings).drop("n_values"), KEY)
+        out = join_on(readings, stats, KEY, "left").mapInPandas(score, SCORES)
     else:
         out = det.fn(readings, **params)
     return _check_scores(out, detector_id)
