@@ -39,8 +39,17 @@ def _present_values(readings: DataFrame, keys: Sequence[str], value: str) -> Dat
 
 def robust_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
     """Per key: ``n_values``, ``med`` (median) and ``mad`` (median absolute deviation)."""
+    return robust_stats_of_counts(stored(present_value_counts(readings, keys, value), "value_counts"), keys)
+
+
+def present_value_counts(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
+    """``(keys, _v, _c)``: how many readings of each key have each present value."""
+    return value_counts(_present_values(readings, keys, value), keys, "_v")
+
+
+def robust_stats_of_counts(counts: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """:func:`robust_stats` from stored value counts, without the readings."""
     keys = list(keys)
-    counts = stored(value_counts(_present_values(readings, keys, value), keys, "_v"), "value_counts")
     med = small_table(exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN}))
     deviations = (
         join_on(counts, med.select(*keys, "med"), keys)
@@ -69,7 +78,7 @@ def approx_robust_stats(
 def quartile_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
     """Per key: ``n_values``, ``q1`` and ``q3`` (linearly interpolated quartiles)."""
     keys = list(keys)
-    counts = stored(value_counts(_present_values(readings, keys, value), keys, "_v"), "value_counts")
+    counts = stored(present_value_counts(readings, keys, value), "value_counts")
     return small_table(exact_quantiles(counts, keys, "_v", "_c", {"q1": 0.25, "q3": 0.75}))
 
 

@@ -184,6 +184,40 @@ def anomaly_periods(
     return out
 
 
+def run_parts(
+    scores: DataFrame,
+    part: str,
+    k: int = 3,
+    n: int = 5,
+    score_threshold: float = 1.0,
+    group: Sequence[str] = GROUP,
+    time_col: str = "timestamp_start",
+    score: str = "score",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """The runs of marked rows, cut where ``part`` changes, a column that never falls as time goes on.
+
+    ``joined`` and ``continued`` say whether a run goes on in an earlier or later part, ``place`` orders
+    the runs of a part, and ``total`` is the sum of the hits' scores.
+    """
+    check_k_n(k, n)
+    group = list(group)
+    marked = _marks(scores.select(*group, part, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows)
+    hit_time, hit_score = F.when(F.col("_hit"), F.col(time_col)), F.when(F.col("_hit"), F.col(score))
+    cut = _with_run_ids(marked, group).where("_marked").groupBy(*group, "_run", part).agg(
+        F.min("_o").alias("place"),
+        F.min(hit_time).alias("timestamp_start"),
+        F.max(hit_time).alias("timestamp_end"),
+        F.count_if("_hit").alias("n_points"),
+        F.sum(hit_score).alias("total"),
+        F.max(hit_score).alias("max_score"),
+    )
+    run = Window.partitionBy(*group, "_run")
+    return cut.withColumn("joined", F.min(part).over(run) < F.col(part)).withColumn(
+        "continued", F.max(part).over(run) > F.col(part)
+    ).drop("_run")
+
+
 def periods_from_flagged(
     scores: DataFrame,
     k: int = 3,

@@ -6,26 +6,25 @@ replayed batch overwrites its own output: after a stop and restart nothing is lo
 is applied twice. ``run_until_caught_up`` drives a query with the ``availableNow`` trigger,
 processing everything present and stopping, which is how a scheduled job runs.
 
-Results that depend on a key's whole history (periods, z-scores) are recomputed per micro-batch
-for the key buckets that received rows, from the stored history of those buckets only.
+Periods are kept current by :mod:`faultscope.streaming.live_periods`, which reads only what lies near
+new rows.
 """
 
 from __future__ import annotations
 
 import os
-from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faultscope.operators import detectors, periods, reports
-from faultscope.operators.keys import BROADCAST_BYTES, table_bytes
+from faultscope.operators.keys import BROADCAST_BYTES, join_on, small_table, table_bytes
 from faultscope.operators.ordinal import time_micros
 from faultscope.plans.merge import DEFAULT_BUCKETS, current_table, key_bucket, merge_deliveries
-from faultscope.plans.storage import exists, is_file, read_written, write_table
-from faultscope.schemas import KEY, PERIODS, SCORES
+from faultscope.plans.storage import exists, is_file, read_written, stored, write_table
+from faultscope.schemas import GROUP, KEY, SCORES
 from faultscope.sources.csv_files import UPLOAD_READINGS, read_uploads
+from faultscope.streaming import live_periods
 
 STREAM_DEFAULT_FILES_PER_BATCH = 1
 
@@ -54,32 +53,6 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: Optional[list] = None) -> None:
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def _store_periods(found: DataFrame, touched: list, out_dir: str, batch_id: int) -> None:
-    """Store the periods of all buckets that a batch touched, and which buckets those were.
-
-    Both live under the batch's id, so a replayed batch replaces itself.
-    """
-    spark = found.sparkSession
-    _overwrite(found, os.path.join(out_dir, "periods", f"batch_id={batch_id}"))
-    buckets = spark.createDataFrame([(int(b),) for b in touched], "bucket int")
-    _overwrite(buckets, os.path.join(out_dir, "touched", f"batch_id={batch_id}"))
-
-
-def _latest_periods(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each bucket's periods as of the last batch that touched it, which may have left it none."""
-    touched = read_written(spark, os.path.join(out_dir, "touched"), "bucket int, batch_id long")
-    latest = touched.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    in_buckets = T.StructType([*PERIODS.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
-    return read_written(spark, os.path.join(out_dir, "periods"), in_buckets).join(latest, ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
-
-
 # ---------------------------------------------------------------------------- summaries
 
 
@@ -92,7 +65,7 @@ def stream_detection_summary(spark: SparkSession, scores_path: str, out_dir: str
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, counts_path)
+        batch.write.mode("overwrite").parquet(counts_path)
 
     run_until_caught_up(stream.writeStream.outputMode("complete").foreachBatch(publish), os.path.join(out_dir, "_checkpoint"))
     counts = read_written(spark, counts_path, "algorithm string, n_rows long, n_flagged long")
@@ -112,19 +85,10 @@ def stream_detection_summary(spark: SparkSession, scores_path: str, out_dir: str
 # ---------------------------------------------------------------------------- periods
 
 
-def _store_batch(batch: DataFrame, store: str, batch_id: int, buckets: int) -> list:
-    """Write a micro-batch into the bucketed history (idempotent per batch); its buckets."""
-    tagged = batch.withColumn("bucket", key_bucket(buckets))
-    path = os.path.join(store, f"batch_id={batch_id}")
-    tagged.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    # At most ``buckets`` small integers.
-    return [r["bucket"] for r in read_written(batch.sparkSession, path, tagged.schema).select("bucket").distinct().collect()]
-
-
-def _history(batch: DataFrame, store: str, touched: list) -> DataFrame:
-    """All rows stored so far in the ``touched`` buckets."""
-    schema = T.StructType([*batch.schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
-    return read_written(batch.sparkSession, store, schema).where(F.col("bucket").isin(touched)).drop("batch_id")
+TAGGED_ROWS = "series_id string, signal string, algorithm string, timestamp_start timestamp_ntz, score double"
+READING_ROWS = "series_id string, signal string, algorithm string, timestamp timestamp_ntz, value double"
+VALUE_COUNTS = "series_id string, signal string, _v double, _c long, bucket int, batch_id long"
+STATISTICS = "series_id string, signal string, n_values long, med double, mad double, batch_id long"
 
 
 def stream_score_periods(
@@ -135,44 +99,71 @@ def stream_score_periods(
     n: int = 5,
     score_threshold: float = 1.0,
     buckets: int = DEFAULT_BUCKETS,
+    block_days: int = 7,
 ) -> DataFrame:
-    """Anomaly periods maintained as point scores arrive; the periods of every touched key
-    bucket are rewritten from that bucket's stored scores, so late rows split, extend, join or
-    remove earlier periods correctly."""
+    """Anomaly periods maintained as point scores arrive.
+
+    Late rows split, extend, join or remove earlier periods; only the blocks of ``block_days`` days
+    near new rows are read again. The table is written to ``periods``.
+    """
     periods.check_k_n(k, n)
-    store = os.path.join(out_dir, "scores")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_batch(batch, store, batch_id, buckets)
-        if not touched:
-            return
-        history = _history(batch, store, touched)
-        found = periods.anomaly_periods(history, k, n, score_threshold).withColumn("bucket", key_bucket(buckets))
-        _store_periods(found, touched, out_dir, batch_id)
+        rows = batch.select(*GROUP, "timestamp_start", "score")
+        added = live_periods.store_rows(rows, out_dir, batch_id, "timestamp_start", block_days, buckets)
+        if not added.isEmpty():
+            live_periods.update_parts(added, TAGGED_ROWS, lambda near: near, out_dir, batch_id, k, n, score_threshold, block_days)
 
     run_until_caught_up(source_stream(spark, scores_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    return _latest_periods(spark, out_dir)
+    return live_periods.publish(spark, out_dir)
+
+
+def _update_statistics(batch: DataFrame, out_dir: str, batch_id: int, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """``(statistics, moved)``: the robust statistics of the batch's keys over all their values so
+    far, from stored value counts, and the keys whose statistics differ from those before the batch."""
+    spark = batch.sparkSession
+    counts = detectors.present_value_counts(batch).withColumn("bucket", key_bucket(buckets))
+    path = live_periods.batch_folder(out_dir, "value_counts", batch_id)
+    counts.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    keys = small_table(read_written(spark, path, counts.schema).select(*KEY, "bucket").distinct())
+    touched = [r.bucket for r in keys.select("bucket").distinct().collect()]  # at most ``buckets`` small integers
+    history = read_written(spark, os.path.join(out_dir, "value_counts"), VALUE_COUNTS).where(F.col("bucket").isin(touched))
+    summed = join_on(history, keys.select(*KEY), KEY, "left_semi").groupBy(*KEY, "_v").agg(F.sum("_c").alias("_c"))
+    fitted = detectors.robust_stats_of_counts(stored(summed, "value_counts"))
+    fitted.write.mode("overwrite").parquet(live_periods.batch_folder(out_dir, "statistics", batch_id))
+
+    known = read_written(spark, os.path.join(out_dir, "statistics"), STATISTICS).where(F.col("batch_id") <= batch_id)
+    earlier = known.where(F.col("batch_id") < batch_id).groupBy(*KEY).agg(F.max_by(F.struct("med", "mad"), "batch_id").alias("_old"))
+    same = F.col("_old").eqNullSafe(F.struct("med", "mad"))
+    moved = join_on(fitted, earlier, KEY, "left").where(~same).select(*KEY)
+    latest = known.groupBy(*KEY).agg(F.max_by(F.struct("med", "mad"), "batch_id").alias("_now")).select(*KEY, "_now.*")
+    return small_table(latest), small_table(moved)
 
 
 def stream_fault_periods(
-    spark: SparkSession, readings_path: str, out_dir: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, readings_path: str, out_dir: str, buckets: int = DEFAULT_BUCKETS, block_days: int = 7
 ) -> DataFrame:
-    """Z-score fault periods maintained as readings arrive. A key's scores depend on its whole
-    history, so each touched bucket is rescored from its stored readings and its periods
-    rewritten."""
-    store = os.path.join(out_dir, "readings")
+    """Z-score fault periods maintained as readings arrive.
+
+    Medians are exact and come from stored value counts. Where a batch leaves a key's median and
+    deviation as they were, only the blocks near its new readings are scored again; where it moves
+    them, every score of the key changes and all its readings are.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_batch(batch, store, batch_id, buckets)
-        if not touched:
+        rows = batch.select(*KEY, F.lit("zscore").alias("algorithm"), "timestamp", "value")
+        added = live_periods.store_rows(rows, out_dir, batch_id, "timestamp", block_days, buckets)
+        if added.isEmpty():
             return
-        history = _history(batch, store, touched)
-        z = detectors.tag(detectors.zscore_modified(history), "zscore")
-        found = periods.anomaly_periods(z, 3, 5, 2.0).withColumn("bucket", key_bucket(buckets))
-        _store_periods(found, touched, out_dir, batch_id)
+        statistics, moved = _update_statistics(batch, out_dir, batch_id, buckets)
+
+        def scored(near: DataFrame) -> DataFrame:
+            return detectors.tag(detectors.zscore_by(near, statistics), "zscore")
+
+        live_periods.update_parts(added, READING_ROWS, scored, out_dir, batch_id, 3, 5, 2.0, block_days, moved)
 
     run_until_caught_up(source_stream(spark, readings_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    return _latest_periods(spark, out_dir)
+    return live_periods.publish(spark, out_dir)
 
 
 # ---------------------------------------------------------------------------- scores against a baseline
