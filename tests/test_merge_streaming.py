@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultscope.operators import detectors, periods, quality
 from faultscope.plans.merge import current_table, merge_deliveries
 from faultscope.plans.storage import read_table
+from faultscope.sources.csv_files import read_uploads
 from faultscope.streaming import jobs as streams
 from tests.conftest import SCORES_DDL
 
@@ -135,3 +136,9 @@ def test_baseline_scores_never_depend_on_batches(spark, sf0001, tmp_path):
         part.coalesce(1).write.mode("append").parquet(split)
         got = streams.stream_baseline_scores(spark, split, str(tmp_path / "b"), since)  # a restart
     assert _rows(got) == want
+
+
+def test_streamed_csv_files_give_the_readings_of_an_upload(spark, sf0001, tmp_path):
+    path, columns = os.path.join(sf0001, "sensor_csv.parquet"), ["file_id", "series_id", "timestamp", "signal", "value", "label"]
+    got = _rows(streams.csv_stream_ingest(spark, path, str(tmp_path / "csv")).select(*columns))
+    assert got and got == _rows(read_uploads(spark.read.parquet(path))[0].select(*columns))
