@@ -9,7 +9,7 @@ Karp-Rabin hashes.
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Iterator, Optional
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +25,69 @@ BLOCK_BYTES = 16 << 20
 _SIEVE_BITS = 22
 
 
-def tile_lengths(item_at: np.ndarray, doc_at: np.ndarray, seed: int) -> list[int]:
-    """Lengths of the greedy tiles, given all pairs of positions at which equal seeds start."""
-    tiles = []
-    while len(item_at):
-        order = np.lexsort((doc_at, doc_at - item_at))
-        item_at, doc_at = item_at[order], doc_at[order]
-        breaks = np.flatnonzero((np.diff(doc_at) != 1) | (np.diff(item_at) != 1)) + 1
-        first, last = np.append(0, breaks), np.append(breaks, len(item_at)) - 1
-        longest = int(np.argmax(last - first))
-        i, d, n = int(item_at[first[longest]]), int(doc_at[first[longest]]), int(last[longest] - first[longest]) + seed
-        tiles.append(n)
-        free = ((item_at + seed <= i) | (item_at >= i + n)) & ((doc_at + seed <= d) | (doc_at >= d + n))
-        item_at, doc_at = item_at[free], doc_at[free]
+def _runs(seeds: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` seeds that start at consecutive positions, and where these runs begin."""
+    count = max(0, len(at) - size + 1)
+    begins = np.flatnonzero(at[size - 1 :] - at[:count] == size - 1)
+    return windows(seeds, size)[begins], at[begins]
+
+
+def _first_common(item: tuple[np.ndarray, np.ndarray], doc: tuple[np.ndarray, np.ndarray], size: int) -> Optional[tuple[int, int]]:
+    """The first run of ``size`` seeds in the document that the item has, too: its positions in item and document."""
+    (known, item_at), (runs, doc_at) = _runs(*item, size), _runs(*doc, size)
+    if not len(known):
+        return None
+    order = np.argsort(known, kind="stable")
+    place = np.minimum(np.searchsorted(known[order], runs), len(known) - 1)
+    hits = known[order][place] == runs
+    if not hits.any():
+        return None
+    first = int(np.argmax(hits))
+    return int(item_at[order[place[first]]]), int(doc_at[first])
+
+
+def tile_lengths(item: tuple[np.ndarray, np.ndarray], doc: tuple[np.ndarray, np.ndarray], seed: int) -> list[int]:
+    """Lengths of the greedy tiles of two texts, each given by the hashes and positions of its seeds.
+
+    Of equally long runs, the first in the document is marked, at its first place in the item. The
+    longest run is found by halving, since each run holds shorter ones; memory stays a small
+    multiple of the seeds, however often they repeat.
+    """
+    tiles, size = [], len(item[0])
+    while size:
+        found = _first_common(item, doc, size)
+        if found is None:
+            low, high = 0, size
+            while high - low > 1:
+                middle = (low + high) // 2
+                here = _first_common(item, doc, middle)
+                low, high, found = (middle, high, here) if here else (low, middle, found)
+            size = low
+        if found:
+            tiles.append(size + seed - 1)
+            item, doc = (_unmarked(*text, start, tiles[-1], seed) for text, start in zip((item, doc), found))
     return tiles
 
 
+def _unmarked(seeds: np.ndarray, at: np.ndarray, start: int, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    free = (at + seed <= start) | (at >= start + length)
+    return seeds[free], at[free]
+
+
 class Items:
-    """The seeds of a block of benchmark items, found by hash."""
+    """The seeds of a block of benchmark items, in the order of the items and by hash."""
 
     def __init__(self, item_ids: list, texts: pa.Array, seed: int):
         self.ids, self.seed = item_ids, seed
-        hashes, items, places, self.lengths = [], [], [], np.zeros(len(item_ids), dtype=np.int64)
+        seeds, self.lengths, counts = [np.zeros(0, dtype=np.uint64)], np.zeros(len(item_ids), dtype=np.int64), np.zeros(len(item_ids), dtype=np.int64)
         for w in words_of(texts, lower=True, plain=True):
             for k, (a, b) in enumerate(zip(w.bounds[:-1], w.bounds[1:])):
-                found = windows(w.hashes[a:b], seed)
-                hashes.append(found)
-                items.append(np.full(len(found), w.first + k))
-                places.append(np.arange(len(found)))
-                self.lengths[w.first + k] = b - a
-        hashes = np.concatenate(hashes) if hashes else np.zeros(0, dtype=np.uint64)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.items, self.places = (np.concatenate(x)[order] if x else np.zeros(0, dtype=np.int64) for x in (items, places))
+                seeds.append(windows(w.hashes[a:b], seed))
+                self.lengths[w.first + k], counts[w.first + k] = b - a, len(seeds[-1])
+        self.seeds = np.concatenate(seeds)
+        self.items, self.starts = np.repeat(np.arange(len(item_ids)), counts), np.append(0, np.cumsum(counts))
+        self.order = np.argsort(self.seeds, kind="stable")
+        self.hashes = self.seeds[self.order]
         self.sieve = np.zeros(1 << _SIEVE_BITS, dtype=bool)
         self.sieve[self.hashes >> np.uint64(64 - _SIEVE_BITS)] = True
 
@@ -68,6 +98,17 @@ class Items:
         items.__dict__.update(state)
         return items
 
+    def _candidates(self, seeds: np.ndarray, coverage: float) -> np.ndarray:
+        """Items of which the given distinct seeds cover enough tokens, were all of them in tiles."""
+        low, high = (np.searchsorted(self.hashes, seeds, side=s) for s in ("left", "right"))
+        repeats = high - low
+        places = np.sort(self.order[np.repeat(low - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())])
+        items = self.items[places]
+        last = np.append(items[1:] != items[:-1], True)
+        reach = np.where(last, self.seed, np.minimum(np.append(np.diff(places), 0), self.seed))
+        first = np.flatnonzero(np.append(True, last[:-1]))
+        return items[first][np.add.reduceat(reach, first) >= coverage * self.lengths[items[first]]]
+
     def leaks(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, int, int]]:
         """Row, item, coverage, number of tiles and longest tile where coverage is reached."""
         if not len(self.hashes):
@@ -75,24 +116,18 @@ class Items:
         for w in words_of(texts, lower=True, plain=True):
             found = windows(w.hashes, self.seed)
             at = np.flatnonzero(self.sieve[found >> np.uint64(64 - _SIEVE_BITS)])
-            low, high = (np.searchsorted(self.hashes, found[at], side=s) for s in ("left", "right"))
-            row = np.searchsorted(w.bounds, at, side="right") - 1
-            real = (high > low) & (at + self.seed <= w.bounds[np.minimum(row + 1, len(w.bounds) - 1)])
-            at, low, high, row = at[real], low[real], high[real], row[real]
-            repeats = high - low
-            seeds = np.repeat(low, repeats) + np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-            row, at, item = np.repeat(row, repeats), np.repeat(at, repeats), self.items[seeds]
-            pair = row * len(self.ids) + item
-            order = np.argsort(pair, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1):
-                if not len(part):
-                    continue
-                length = self.lengths[item[part[0]]]
-                if len(np.unique(self.places[seeds[part]])) + self.seed * len(part) < coverage * length:
-                    continue
-                tiles = tile_lengths(self.places[seeds[part]], at[part], self.seed)
-                if sum(tiles) >= coverage * length:
-                    yield w.first + int(row[part[0]]), int(item[part[0]]), sum(tiles) / float(length), len(tiles), max(tiles)
+            row, seeds = np.searchsorted(w.bounds, at, side="right") - 1, found[at]
+            known = self.hashes[np.minimum(np.searchsorted(self.hashes, seeds), len(self.hashes) - 1)] == seeds
+            real = known & (at + self.seed <= w.bounds[row + 1])
+            at, row, seeds = at[real], row[real], seeds[real]
+            edges = np.flatnonzero(np.diff(row, prepend=-1, append=-1)) if len(row) else []
+            for a, b in zip(edges[:-1], edges[1:]):
+                for item in self._candidates(np.unique(seeds[a:b]), coverage).tolist():
+                    own = self.seeds[self.starts[item] : self.starts[item + 1]]
+                    shared = np.isin(seeds[a:b], own)
+                    tiles = tile_lengths((own, np.arange(len(own))), (seeds[a:b][shared], at[a:b][shared]), self.seed)
+                    if sum(tiles) >= coverage * self.lengths[item]:
+                        yield w.first + int(row[a]), item, sum(tiles) / float(self.lengths[item]), len(tiles), max(tiles)
 
 
 def _blocks(benchmark: DataFrame, seed: int) -> Iterator[Items]:
@@ -131,7 +166,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, seed: int = SEED_TOKENS) -> DataFrame:
-    """The rows of ``docs``, all columns, that ``find_leaks`` would not report."""
+    """The rows of ``docs``, all columns, that ``find_leaks`` would not report.
+
+    Rows with a NULL or empty text stay, and repeated rows stay or go together.
+    """
     for items in _blocks(benchmark, seed):
         sent = docs.sparkSession.sparkContext.broadcast(vars(items))
 

@@ -27,7 +27,7 @@ UNKNOWN = "und"
 # Neighbouring characters depend on each other: this many count as one independent observation.
 DEPENDENT_CHARS = 4
 REJECT_NATS, REJECT_DEVIATIONS = 1.0, 8.0
-_CHARS = 1 << 20
+_CHARS, _PIECE = 1 << 20, 1 << 18
 # A row counts as this many characters more than its text has, so that empty texts fill chunks, too.
 ROW_CHARS, CHUNK = 64, "_chunk"
 
@@ -88,7 +88,9 @@ def _sequences(texts: list[Optional[str]], letters: np.ndarray) -> Iterator[tupl
         keep = np.ones(len(codes), dtype=bool)
         keep[1:] = (codes[1:] != 32) | ((codes[:-1] != 32) & (codes[:-1] != 0))
         codes, start = codes[keep], start[keep]
-        keys = codes[3:] | (codes[2:-1] << np.uint64(16)) | (codes[1:-2] << np.uint64(32)) | (codes[:-3] << np.uint64(48))
+        keys = codes[3:].copy()
+        for k in range(1, ORDER):
+            keys |= codes[3 - k : len(codes) - k] << np.uint64(16 * k)
         heads = np.flatnonzero(start)[::3]
         yield first, last, keys, np.append(heads, len(codes))
         first = last
@@ -241,17 +243,26 @@ def _log_probs(lookup: Lookup, unseen: float, keys: np.ndarray, order: int = ORD
     return out
 
 
+def _text_sums(lookup: Lookup, traits: Traits, keys: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Each text's log-probability in each language, added up over pieces of bounded size."""
+    sums = np.zeros((len(heads) - 1, len(traits.languages)))
+    outside = (heads[1:-1, None] - np.arange(3, 0, -1)).ravel()  # keys that end in the next text's empty context
+    for begin in range(0, len(keys), _PIECE):
+        logs = _log_probs(lookup, traits.unseen, keys[begin : begin + _PIECE])
+        logs[outside[slice(*np.searchsorted(outside, [begin, begin + len(logs)]))] - begin] = 0
+        first, last = np.searchsorted(heads, [begin, begin + len(logs) - 1], side="right")
+        sums[first - 1 : last] += np.add.reduceat(logs, np.maximum(heads[first - 1 : last] - begin, 0), axis=0, dtype=np.float64)
+    return sums
+
+
 def _labels(texts: list[Optional[str]], letters: np.ndarray, traits: Traits, lookup: Optional[Lookup]) -> list[pa.Array]:
     """The columns ``lang_pred``, ``score`` and ``rejected`` of some texts."""
     n, languages = len(texts), len(traits.languages)
     best, score, rejected = np.full(n, languages), np.zeros(n), np.full(n, bool(languages))
     for first, _, keys, heads in _sequences(texts, letters) if languages else ():
         has_letter = np.add.reduceat(np.append((keys & np.uint64(0xFFFF)) > 32, [False] * 3), heads[:-1]) > 0
-        logs = np.vstack([_log_probs(lookup, traits.unseen, keys), np.zeros((3, languages), dtype=np.float32)])
-        for k in range(3):
-            logs[np.maximum(heads[1:-1] - 3 + k, 0)] = 0
         chars = np.maximum(np.diff(heads) - 3, 1)
-        entropy = -np.add.reduceat(logs, heads[:-1], axis=0, dtype=np.float64) / chars[:, None]
+        entropy = -_text_sums(lookup, traits, keys, heads) / chars[:, None]
         low = entropy.argmin(1)
         least = entropy[np.arange(len(low)), low]
         certain = 1 / np.exp(-np.minimum((entropy - least[:, None]) * (chars / DEPENDENT_CHARS)[:, None], 700)).sum(1)
