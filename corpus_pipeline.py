@@ -6,7 +6,10 @@ documents for the next one; ``run`` applies them, storing every stage's result a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultscope.llm.decontamination import without_leaks
 from faultscope.llm.language import fit, identify
@@ -16,10 +19,12 @@ from faultscope.llm.shared import keep
 from faultscope.llm.sharding import shard_documents
 from faultscope.plans.storage import read_table
 
+READ_COLUMNS = ("doc_id", "text", "lang", "source")
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops texts that are in none of the labelled languages, and texts without letters."""
-    return identify(docs, fit(docs)).where("NOT rejected").select(*_own(docs, "lang_pred", "score", "rejected"))
+    return _with_own_columns(docs, lambda rows: identify(rows, fit(rows)).where("NOT rejected"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats documents of small sources, at most twice, so that no source dominates."""
-    return mix_sources(docs, max_repeats=2.0).select(*_own(docs, "tokens", "weight", "epoch", "place"))
+    return _with_own_columns(docs, lambda rows: mix_sources(rows, max_repeats=2.0))
 
 
 def balanced_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,8 +47,15 @@ def balanced_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return shard_documents(docs, shards=16)
 
 
-def _own(docs: DataFrame, *added: str) -> list[str]:
-    return [c for c in docs.columns if c not in added]
+def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``operator`` returns, with just the columns of ``docs``.
+
+    Operators replace columns that have the names of those they add. Here, all columns that no
+    operator reads are set aside under other names meanwhile, so none is lost.
+    """
+    aside = {c: f"own_{i}_{c}" for i, c in enumerate(docs.columns) if c not in READ_COLUMNS}
+    found = operator(docs.withColumnsRenamed(aside))
+    return found.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 STAGES = [
