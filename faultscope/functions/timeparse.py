@@ -66,14 +66,24 @@ _LAST_MICROS = 253_402_300_799_999_999  # 9999-12-31 23:59:59.999999
 _FIELDS = {"yyyy": 4, "MM": 2, "dd": 2, "HH": 2, "mm": 2, "ss": 2, "SSS": 3, "SSSSSS": 6}
 
 
-def _parse_epoch(s: Column, unit_micros: int) -> Column:
-    whole = F.when(s.rlike(r"^-?\d{1,18}$"), s.try_cast("long"))
-    micros = F.when(F.abs(whole) <= _LAST_MICROS // unit_micros, whole * unit_micros)
+def _wall_time(micros: Column) -> Column:
+    """TIMESTAMP_NTZ that lies so many microseconds after the start of 1970."""
     days = F.floor(micros / F.lit(86_400_000_000)).cast("int")
     rest = (micros - days.cast("long") * F.lit(86_400_000_000)).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
 
 
+def utc_wall_time(instant: str | Column) -> Column:
+    """The UTC wall clock (TIMESTAMP_NTZ) at an instant (TIMESTAMP), whatever the session time zone."""
+    return _wall_time(F.unix_micros(_col(instant)))
+
+
+def _parse_epoch(s: Column, unit_micros: int) -> Column:
+    whole = F.when(s.rlike(r"^-?\d{1,18}$"), s.try_cast("long"))
+    micros = F.when(F.abs(whole) <= _LAST_MICROS // unit_micros, whole * unit_micros)
+    return _wall_time(micros)
+
+
 def parse_time(text: str | Column, form: str = "iso") -> Column:
     """TIMESTAMP_NTZ from text of one stated form; NULL when the text has another form or names no real time.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultscope.functions.timeparse import parse_iso_timestamp, parse_time
+from faultscope.functions.timeparse import parse_iso_timestamp, parse_time, utc_wall_time
 from faultscope.schemas import (
     DEFAULT_SERIES_ID,
     LABEL_ALIASES,
@@ -65,7 +65,9 @@ def detect_layout(df: DataFrame) -> str:
 
 def _as_timestamp(df: DataFrame, name: str):
     dtype = df.schema[name].dataType
-    if isinstance(dtype, TIME_TYPES):
+    if isinstance(dtype, T.TimestampType):
+        return utc_wall_time(name)
+    if isinstance(dtype, T.TimestampNTZType):
         return F.col(name)
     if isinstance(dtype, T.StringType):
         return parse_iso_timestamp(name)
@@ -127,13 +129,13 @@ def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def normalize_long(df: DataFrame, validate: bool = True) -> DataFrame:
-    """Accept a long table as delivered: every row and column kept; a text time is parsed."""
+    """Accept a long table as delivered: every row and column kept; a text time is parsed, and an
+    instant becomes its UTC wall time."""
     missing = [c for c in READING_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"long layout lacks columns {missing}")
-    dtype = df.schema["timestamp"].dataType
-    if isinstance(dtype, T.StringType):
-        df = df.withColumn("timestamp", parse_iso_timestamp("timestamp"))
+    if isinstance(df.schema["timestamp"].dataType, (T.StringType, T.TimestampType)):
+        df = df.withColumn("timestamp", _as_timestamp(df, "timestamp"))
     return validate_readings(df) if validate else df
 
 

@@ -62,6 +62,23 @@ def test_wide_to_long_and_preset(spark):
         tables.sensor_fault_layout(spark.createDataFrame([(1.0, 2.0)], "sensor_00 double, sensor_01 double"))
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "America/New_York"])
+def test_instants_become_utc_wall_times_in_every_layout(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # The second and third lie in an hour that Berlin repeats; the last is before 1970.
+        times = ["2024-01-01T12:00:00Z", "2024-10-27T00:30:00Z", "2024-10-27T01:30:00.000001Z", "1969-12-31T23:59:59.5Z", None]
+        rows = spark.createDataFrame([(t, "s", "a", 1.0) for t in times], "at string, series_id string, signal string, value double")
+        rows = rows.withColumn("timestamp", rows["at"].cast("timestamp")).drop("at")
+        expected = {"2024-01-01 12:00:00", "2024-10-27 00:30:00", "2024-10-27 01:30:00.000001", "1969-12-31 23:59:59.5", None}
+        for table in (tables.normalize_long(rows), tables.normalize_semi_long(rows.drop("series_id")), tables.wide_to_long(rows.select("timestamp", "value"))):
+            assert dict(table.dtypes)["timestamp"] == "timestamp_ntz"
+            assert {r[0] for r in table.selectExpr("CAST(timestamp AS string)").collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_semi_long_and_auto(spark):
     df = spark.createDataFrame(
         [("2024-01-01 00:00:00", "S-1", 1.0, 0), ("2024-01-01 01:00:00+01:00", "007", None, 1), ("junk", "s-1 ", 2.0, None)],
