@@ -197,7 +197,8 @@ def isolation_forest(
     path_score = F.pow(F.lit(2.0), -F.col("mean_path") / F.col("norm")).alias("_s")
     raw = steps.select(*KEY, "lower_bound", "step", path_score)
 
-    held = stored(_with_step(counts, raw, ["step", "_s"]).groupBy(*KEY, "step", "_s").agg(F.sum("_c").alias("_c")), "held_steps")
+    stepped = stored(_with_step(counts, raw, ["step", "_s"]), "stepped_values")
+    held = stored(stepped.groupBy(*KEY, "_s").agg(F.sum("_c").alias("_c")), "held_scores")
     span = small_table(held.groupBy(*KEY).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi")))
     rescaled = F.when(F.col("_hi") > F.col("_lo"), (F.col("_s") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     score_of_step = F.coalesce(rescaled, F.lit(0.0)).alias("_score")
@@ -205,9 +206,9 @@ def isolation_forest(
     cut = exact_quantiles(
         held_scores.groupBy(*KEY, "_score").agg(F.sum("_c").alias("_c")), KEY, "_score", "_c", {"_cut": 1.0 - contamination}
     )
-    scored = join_on(join_on(raw, span, KEY).select(*KEY, "lower_bound", "step", score_of_step), cut.select(*KEY, "_cut"), KEY)
-    flagged = scored.withColumn("_flag", F.col("_score") > F.col("_cut"))
-    per_value = _with_step(counts, flagged, ["_score", "_flag"]).drop("_c")
+    limits = small_table(join_on(span, cut.select(*KEY, "_cut"), KEY))
+    per_value = join_on(stepped, limits, KEY).select(*KEY, "_v", score_of_step, "_cut")
+    per_value = per_value.select(*KEY, "_v", "_score", (F.col("_score") > F.col("_cut")).alias("_flag"))
     r = readings.select(*KEY, "timestamp", "value")
     joined = r.join(
         per_value.withColumnRenamed("series_id", "_sid").withColumnRenamed("signal", "_sig"),
