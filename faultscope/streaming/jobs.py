@@ -6,6 +6,10 @@ replayed batch overwrites its own output: after a stop and restart nothing is lo
 is applied twice. ``run_until_caught_up`` drives a query with the ``availableNow`` trigger,
 processing everything present and stopping, which is how a scheduled job runs.
 
+A micro-batch takes files up to a size, however many they are, and only stores its rows. Tables that
+depend on earlier rows, too, are brought up to date once the stream has caught up, so that the work
+does not grow with the number of batches. If a run ends before that, the next one does it.
+
 Periods are kept current by :mod:`faultscope.streaming.live_periods`, which reads only what lies near
 new rows.
 """
@@ -20,13 +24,13 @@ from pyspark.sql import functions as F
 from faultscope.operators import detectors, periods, reports
 from faultscope.operators.keys import BROADCAST_BYTES, join_on, small_table, table_bytes
 from faultscope.operators.ordinal import time_micros
-from faultscope.plans.merge import DEFAULT_BUCKETS, current_table, key_bucket, merge_deliveries
+from faultscope.plans.merge import DEFAULT_BUCKETS, key_bucket, merge_stored, store_deliveries
 from faultscope.plans.storage import exists, is_file, read_written, stored, write_table
 from faultscope.schemas import GROUP, KEY, SCORES
 from faultscope.sources.csv_files import UPLOAD_READINGS, read_uploads
 from faultscope.streaming import live_periods
 
-STREAM_DEFAULT_FILES_PER_BATCH = 1
+STREAM_BATCH_BYTES = 1 << 30
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
@@ -38,11 +42,12 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def source_stream(spark: SparkSession, path: str, files_per_batch: int = STREAM_DEFAULT_FILES_PER_BATCH) -> DataFrame:
+def source_stream(spark: SparkSession, path: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
     """A streaming read of the Parquet files at ``path`` (a folder, glob or single file) with
-    their batch schema; new files arriving later are picked up by later micro-batches."""
+    their batch schema; new files arriving later are picked up by later micro-batches. A batch
+    holds files of up to ``batch_bytes`` together, and at least one."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(_stream_path(spark, path))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(_stream_path(spark, path))
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -108,32 +113,30 @@ def stream_score_periods(
     """
     periods.check_k_n(k, n)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*GROUP, "timestamp_start", "score")
-        added = live_periods.store_rows(rows, out_dir, batch_id, "timestamp_start", block_days, buckets)
-        if not added.isEmpty():
-            live_periods.update_parts(added, TAGGED_ROWS, lambda near: near, out_dir, batch_id, k, n, score_threshold, block_days)
+        live_periods.store_rows(rows, out_dir, batch_id, "timestamp_start", block_days, buckets)
 
-    run_until_caught_up(source_stream(spark, scores_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
+    run_until_caught_up(source_stream(spark, scores_path).writeStream.foreachBatch(store), os.path.join(out_dir, "_checkpoint"))
+    new = live_periods.new_batches(spark, out_dir)
+    if new is not None:
+        live_periods.update_parts(spark, TAGGED_ROWS, lambda near: near, out_dir, new, k, n, score_threshold, block_days)
     return live_periods.publish(spark, out_dir)
 
 
-def _update_statistics(batch: DataFrame, out_dir: str, batch_id: int, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """``(statistics, moved)``: the robust statistics of the batch's keys over all their values so
-    far, from stored value counts, and the keys whose statistics differ from those before the batch."""
-    spark = batch.sparkSession
-    counts = detectors.present_value_counts(batch).withColumn("bucket", key_bucket(buckets))
-    path = live_periods.batch_folder(out_dir, "value_counts", batch_id)
-    counts.write.mode("overwrite").partitionBy("bucket").parquet(path)
-    keys = small_table(read_written(spark, path, counts.schema).select(*KEY, "bucket").distinct())
+def _update_statistics(spark: SparkSession, out_dir: str, new: live_periods.Batches) -> tuple[DataFrame, DataFrame]:
+    """``(statistics, moved)``: the latest robust statistics of all keys, those of keys in new batches
+    fitted over all their values so far, and the keys whose statistics changed by this."""
+    counts = read_written(spark, os.path.join(out_dir, "value_counts"), VALUE_COUNTS)
+    keys = small_table(counts.where(F.col("batch_id") > new.done).select(*KEY, "bucket").distinct())
     touched = [r.bucket for r in keys.select("bucket").distinct().collect()]  # at most ``buckets`` small integers
-    history = read_written(spark, os.path.join(out_dir, "value_counts"), VALUE_COUNTS).where(F.col("bucket").isin(touched))
-    summed = join_on(history, keys.select(*KEY), KEY, "left_semi").groupBy(*KEY, "_v").agg(F.sum("_c").alias("_c"))
+    history = join_on(counts.where(F.col("bucket").isin(touched)), keys.select(*KEY), KEY, "left_semi")
+    summed = history.groupBy(*KEY, "_v").agg(F.sum("_c").alias("_c"))
     fitted = detectors.robust_stats_of_counts(stored(summed, "value_counts"))
-    fitted.write.mode("overwrite").parquet(live_periods.batch_folder(out_dir, "statistics", batch_id))
+    fitted.write.mode("overwrite").parquet(live_periods.batch_folder(out_dir, "statistics", new.last))
 
-    known = read_written(spark, os.path.join(out_dir, "statistics"), STATISTICS).where(F.col("batch_id") <= batch_id)
-    earlier = known.where(F.col("batch_id") < batch_id).groupBy(*KEY).agg(F.max_by(F.struct("med", "mad"), "batch_id").alias("_old"))
+    known = read_written(spark, os.path.join(out_dir, "statistics"), STATISTICS).where(F.col("batch_id") <= new.last)
+    earlier = known.where(F.col("batch_id") <= new.done).groupBy(*KEY).agg(F.max_by(F.struct("med", "mad"), "batch_id").alias("_old"))
     same = F.col("_old").eqNullSafe(F.struct("med", "mad"))
     moved = join_on(fitted, earlier, KEY, "left").where(~same).select(*KEY)
     latest = known.groupBy(*KEY).agg(F.max_by(F.struct("med", "mad"), "batch_id").alias("_now")).select(*KEY, "_now.*")
@@ -145,24 +148,26 @@ def stream_fault_periods(
 ) -> DataFrame:
     """Z-score fault periods maintained as readings arrive.
 
-    Medians are exact and come from stored value counts. Where a batch leaves a key's median and
-    deviation as they were, only the blocks near its new readings are scored again; where it moves
-    them, every score of the key changes and all its readings are.
+    Medians are exact and come from stored value counts. Where new readings leave a key's median and
+    deviation as they were, only the blocks near them are scored again; where they move them, every
+    score of the key changes and all its readings are.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*KEY, F.lit("zscore").alias("algorithm"), "timestamp", "value")
-        added = live_periods.store_rows(rows, out_dir, batch_id, "timestamp", block_days, buckets)
-        if added.isEmpty():
-            return
-        statistics, moved = _update_statistics(batch, out_dir, batch_id, buckets)
+        live_periods.store_rows(rows, out_dir, batch_id, "timestamp", block_days, buckets)
+        counts = detectors.present_value_counts(batch).withColumn("bucket", key_bucket(buckets))
+        counts.write.mode("overwrite").parquet(live_periods.batch_folder(out_dir, "value_counts", batch_id))
+
+    run_until_caught_up(source_stream(spark, readings_path).writeStream.foreachBatch(store), os.path.join(out_dir, "_checkpoint"))
+    new = live_periods.new_batches(spark, out_dir)
+    if new is not None:
+        statistics, moved = _update_statistics(spark, out_dir, new)
 
         def scored(near: DataFrame) -> DataFrame:
             return detectors.tag(detectors.zscore_by(near, statistics), "zscore")
 
-        live_periods.update_parts(added, READING_ROWS, scored, out_dir, batch_id, 3, 5, 2.0, block_days, moved)
-
-    run_until_caught_up(source_stream(spark, readings_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
+        live_periods.update_parts(spark, READING_ROWS, scored, out_dir, new, 3, 5, 2.0, block_days, moved)
     return live_periods.publish(spark, out_dir)
 
 
@@ -219,10 +224,10 @@ def readings_stream_ingest(
     def apply(batch: DataFrame, batch_id: int) -> None:
         late = (time_micros("received_at") - time_micros("timestamp")) > F.lit(limit_us)
         batch.where(late).write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
-        merge_deliveries(spark, batch.where(~late), table_dir, batch_id=f"s{batch_id}", buckets=buckets)
+        store_deliveries(batch.where(~late), table_dir, f"s{batch_id}", buckets)
 
     run_until_caught_up(source_stream(spark, readings_path).writeStream.foreachBatch(apply), os.path.join(out_dir, "_checkpoint"))
-    return current_table(spark, table_dir)
+    return merge_stored(spark, table_dir, buckets)
 
 
 def csv_stream_ingest(spark: SparkSession, files_path: str, out_dir: str) -> DataFrame:

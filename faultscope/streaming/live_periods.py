@@ -1,13 +1,16 @@
 """Anomaly periods kept current while rows arrive, by reading only what lies near a change.
 
+Batches first only store their rows; one update then covers all batches stored since the last one.
 Whether a row is marked depends on the ``n - 1`` rows on either side of it, so a new row can only
 change marks close by. Time is cut into blocks of whole days, and four tables are kept, each
-written per batch, so that a repeated batch replaces itself:
+written per batch or update, so that a repeated one replaces itself:
 
 * ``rows``: the rows, in one folder per block;
 * ``sizes``: how many rows each batch added to each block of each group;
 * ``parts``: the runs of marked rows, cut at the borders of blocks;
-* ``redone``: the blocks whose parts a batch replaced, which may have left them none.
+* ``redone``: the blocks whose parts an update replaced, which may have left them none.
+
+An update carries the number of the last batch that it covers.
 
 The sizes tell which blocks hold rows near the new ones. Only these are read, and only their parts
 are replaced. A run over several blocks is put together from its parts, of which each block has at
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from typing import Optional
+from typing import NamedTuple, Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +35,7 @@ from faultscope.schemas import GROUP, KEY, PERIOD_COLUMNS, PERIODS
 BLOCK = [*GROUP, "block"]
 BLOCK_DDL = "series_id string, signal string, algorithm string, block int"
 SIZES_DDL = f"{BLOCK_DDL}, bucket int, n_rows long, batch_id long"
+REDONE_DDL = f"{BLOCK_DDL}, batch_id long"
 PARTS_DDL = (
     f"{BLOCK_DDL}, place long, timestamp_start timestamp_ntz, timestamp_end timestamp_ntz, "
     "n_points long, total double, max_score double, joined boolean, continued boolean, batch_id long"
@@ -39,6 +43,13 @@ PARTS_DDL = (
 NO_TIME = -(1 << 31)
 
 
+class Batches(NamedTuple):
+    """The batches after ``done``, up to ``last``."""
+
+    done: int
+    last: int
+
+
 def time_block(time_col: str, days: int) -> Column:
     """Number of the block of ``days`` days that a time lies in; rows without a time come first."""
     return F.coalesce(F.floor(F.unix_date(F.to_date(time_col)) / F.lit(days)).cast("int"), F.lit(NO_TIME))
@@ -48,8 +59,8 @@ def batch_folder(out_dir: str, table: str, batch_id: int) -> str:
     return os.path.join(out_dir, table, f"batch_id={batch_id}")
 
 
-def store_rows(rows: DataFrame, out_dir: str, batch_id: int, time_col: str, days: int, buckets: int) -> DataFrame:
-    """Store the rows of a batch and their number per block; returns these numbers."""
+def store_rows(rows: DataFrame, out_dir: str, batch_id: int, time_col: str, days: int, buckets: int) -> None:
+    """Store the rows of a batch and their number per block."""
     placed = rows.withColumn("block", time_block(time_col, days)).withColumn("bucket", key_bucket(buckets))
     # Sorted by bucket, a file can be read in part.
     path = batch_folder(out_dir, "rows", batch_id)
@@ -57,7 +68,17 @@ def store_rows(rows: DataFrame, out_dir: str, batch_id: int, time_col: str, days
     written = read_written(rows.sparkSession, path, placed.schema)
     path = batch_folder(out_dir, "sizes", batch_id)
     written.groupBy(*BLOCK, "bucket").agg(F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(path)
-    return read_written(rows.sparkSession, path, SIZES_DDL.removesuffix(", batch_id long"))
+
+
+def new_batches(spark: SparkSession, out_dir: str) -> Optional[Batches]:
+    """The batches with rows that no update has covered yet, or None."""
+
+    def latest(table: str, ddl: str) -> int:
+        number = read_written(spark, os.path.join(out_dir, table), ddl).agg(F.max("batch_id")).first()[0]
+        return -1 if number is None else number
+
+    found = Batches(latest("redone", REDONE_DDL), latest("sizes", SIZES_DDL))
+    return found if found.last > found.done else None
 
 
 def _within(n: int, near: str) -> Column:
@@ -70,14 +91,14 @@ def _within(n: int, near: str) -> Column:
     return F.coalesce(gap_before < n, F.lit(False)) | F.coalesce(gap_after < n, F.lit(False))
 
 
-def blocks_near_changes(sizes: DataFrame, batch_id: int, n: int, rescored: Optional[DataFrame] = None) -> DataFrame:
-    """The blocks to read after a batch, with ``redo`` for those whose parts may change.
+def blocks_near_changes(sizes: DataFrame, done: int, n: int, rescored: Optional[DataFrame] = None) -> DataFrame:
+    """The blocks to read for the batches after ``done``, with ``redo`` for those whose parts may change.
 
     All blocks of keys in ``rescored`` are done again. The row next to a block decides whether a run
     goes on there, so both steps look ``n`` rows far, one more than marks do.
     """
     blocks = sizes.groupBy(*BLOCK).agg(
-        F.sum("n_rows").alias("n_rows"), F.bool_or(F.col("batch_id") == batch_id).alias("changed")
+        F.sum("n_rows").alias("n_rows"), F.bool_or(F.col("batch_id") > done).alias("changed")
     )
     if rescored is not None:
         known = join_on(blocks, rescored.select(*KEY, F.lit(True).alias("_all")), KEY, "left")
@@ -88,39 +109,35 @@ def blocks_near_changes(sizes: DataFrame, batch_id: int, n: int, rescored: Optio
 
 
 def update_parts(
-    added: DataFrame,
+    spark: SparkSession,
     rows_ddl: str,
     scored: Callable[[DataFrame], DataFrame],
     out_dir: str,
-    batch_id: int,
+    new: Batches,
     k: int,
     n: int,
     score_threshold: float,
     days: int,
     rescored: Optional[DataFrame] = None,
 ) -> None:
-    """Replace the parts of runs that a stored batch may have changed.
-
-    ``added`` holds the sizes of the batch, and ``scored`` turns stored rows into scores.
-    """
-    spark = added.sparkSession
+    """Replace the parts of runs that new batches may have changed; ``scored`` turns stored rows into scores."""
+    sizes = read_written(spark, os.path.join(out_dir, "sizes"), SIZES_DDL)
     # At most as many small integers as there are buckets, and blocks of days in the history.
-    buckets = [r.bucket for r in added.select("bucket").distinct().collect()]
-    sizes = read_written(spark, os.path.join(out_dir, "sizes"), SIZES_DDL).where(F.col("bucket").isin(buckets))
-    wanted = small_table(blocks_near_changes(sizes, batch_id, n, rescored))
+    buckets = [r.bucket for r in sizes.where(F.col("batch_id") > new.done).select("bucket").distinct().collect()]
+    wanted = small_table(blocks_near_changes(sizes.where(F.col("bucket").isin(buckets)), new.done, n, rescored))
     blocks = [r.block for r in wanted.select("block").distinct().collect()]
     rows = read_written(spark, os.path.join(out_dir, "rows"), f"{rows_ddl}, bucket int, block int, batch_id long")
     near = join_on(rows.where(F.col("block").isin(blocks) & F.col("bucket").isin(buckets)), wanted.drop("redo"), BLOCK, "left_semi")
     scores = scored(near).withColumn("block", time_block("timestamp_start", days))
     redo = wanted.where("redo").drop("redo")
     parts = join_on(run_parts(scores, "block", k, n, score_threshold), redo, BLOCK, "left_semi")
-    parts.write.mode("overwrite").parquet(batch_folder(out_dir, "parts", batch_id))
-    redo.write.mode("overwrite").parquet(batch_folder(out_dir, "redone", batch_id))
+    parts.write.mode("overwrite").parquet(batch_folder(out_dir, "parts", new.last))
+    redo.write.mode("overwrite").parquet(batch_folder(out_dir, "redone", new.last))
 
 
 def current_periods(spark: SparkSession, out_dir: str) -> DataFrame:
     """The periods of all rows stored so far."""
-    redone = read_written(spark, os.path.join(out_dir, "redone"), f"{BLOCK_DDL}, batch_id long")
+    redone = read_written(spark, os.path.join(out_dir, "redone"), REDONE_DDL)
     latest = redone.groupBy(*BLOCK).agg(F.max("batch_id").alias("batch_id"))
     parts = join_on(read_written(spark, os.path.join(out_dir, "parts"), PARTS_DDL), latest, [*BLOCK, "batch_id"], "left_semi")
     at_border = F.col("joined") | F.col("continued")
