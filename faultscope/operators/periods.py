@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from faultscope.functions.values import is_number
 from faultscope.operators.keys import join_on, small_table
 from faultscope.operators.ordinal import with_ordinal
+from faultscope.plans.storage import stored
 from faultscope.schemas import GROUP, PERIOD_COLUMNS
 
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -131,14 +132,18 @@ def k_of_n_marks(
     return m.select(*group, time_col, score, F.col("_hit").alias("hit"), F.col("_marked").alias("marked"))
 
 
-def _with_run_ids(marked: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add ``_run``: equal for the rows of one run of consecutive marked rows in a group."""
+def _marked_runs(marks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The marked rows with ``_run``: equal for the rows of one run of consecutive marked rows in a group.
+
+    They are stored, as numbering all rows costs most and its result is read several times.
+    """
     group = list(group)
+    marked = stored(marks.where("_marked").drop("_marked"), "marked_rows")
     upto = Window.partitionBy(*group, "_chunk").orderBy("_o").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = marked.withColumn("_mc", F.sum(F.col("_marked").cast("long")).over(upto))
-    totals = local.groupBy(*group, "_chunk").agg(F.sum(F.col("_marked").cast("long")).alias("_mn"))
+    local = marked.withColumn("_mc", F.count(F.lit(1)).over(upto))
+    totals = marked.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_mn"))
     earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = small_table(
         totals.select(*group, "_chunk", F.coalesce(F.sum("_mn").over(earlier), F.lit(0)).alias("_moff"))
@@ -166,9 +171,9 @@ def anomaly_periods(
     check_columns(scores, group, time_col, score)
     group = list(group)
     m = _marks(scores.select(*group, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows, nulls_last=nulls_last)
-    runs = _with_run_ids(m, group)
     periods = (
-        runs.where(F.col("_marked") & F.col("_hit"))
+        _marked_runs(m, group)
+        .where("_hit")
         .groupBy(*group, "_run")
         .agg(
             F.min(time_col).alias("timestamp_start"),
@@ -204,7 +209,7 @@ def run_parts(
     group = list(group)
     marked = _marks(scores.select(*group, part, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows)
     hit_time, hit_score = F.when(F.col("_hit"), F.col(time_col)), F.when(F.col("_hit"), F.col(score))
-    cut = _with_run_ids(marked, group).where("_marked").groupBy(*group, "_run", part).agg(
+    cut = _marked_runs(marked, group).groupBy(*group, "_run", part).agg(
         F.min("_o").alias("place"),
         F.min(hit_time).alias("timestamp_start"),
         F.max(hit_time).alias("timestamp_end"),

@@ -8,7 +8,7 @@ from functools import partial
 
 import pytest
 
-from faultscope.operators import quality
+from faultscope.operators import detectors, periods, quality
 from faultscope.streaming import jobs as streams
 from tests.conftest import canon
 
@@ -49,3 +49,13 @@ def test_readings_are_merged_once_a_run(spark, log_files, expected_batches, tmp_
     assert found == canon(quality.latest_deliveries(on_time).collect())
     assert _batches(out) == expected_batches
     assert canon(streams.readings_stream_ingest(spark, log_files, out).collect()) == found  # a restart
+
+
+def test_score_periods_are_updated_once_a_run(spark, log_files, expected_batches, tmp_path):
+    files, out = str(tmp_path / "scores"), str(tmp_path / "out")
+    scores = detectors.tag(detectors.zscore_modified(spark.read.parquet(log_files)), "zscore")
+    scores.repartition(expected_batches, "timestamp_start").write.parquet(files)
+    found = canon(streams.stream_score_periods(spark, files, out).collect())
+    assert found and found == canon(periods.anomaly_periods(spark.read.parquet(files), 3, 5, 1.0).collect())
+    assert _batches(out) == expected_batches
+    assert len([name for name in os.listdir(os.path.join(out, "redone")) if name.startswith("batch_id=")]) == 1
