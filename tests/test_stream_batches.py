@@ -51,6 +51,16 @@ def test_readings_are_merged_once_a_run(spark, log_files, expected_batches, tmp_
     assert canon(streams.readings_stream_ingest(spark, log_files, out).collect()) == found  # a restart
 
 
+def test_fault_periods_are_updated_once_a_run(spark, log_files, expected_batches, tmp_path):
+    out = str(tmp_path / "out")
+    found = streams.stream_fault_periods(spark, log_files, out)
+    scores = detectors.tag(detectors.zscore_modified(spark.read.parquet(log_files)), "zscore")
+    want = canon(periods.anomaly_periods(scores, 3, 5, 2.0).collect())
+    assert want and canon(found.collect()) == want
+    assert _batches(out) == expected_batches
+    assert len([name for name in os.listdir(os.path.join(out, "redone")) if name.startswith("batch_id=")]) == 1
+
+
 def test_score_periods_are_updated_once_a_run(spark, log_files, expected_batches, tmp_path):
     files, out = str(tmp_path / "scores"), str(tmp_path / "out")
     scores = detectors.tag(detectors.zscore_modified(spark.read.parquet(log_files)), "zscore")
