@@ -15,7 +15,7 @@ sizes) are materialised once.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,16 +41,31 @@ def time_micros(c: str | Column) -> Column:
     return whole + (seconds * F.lit(1_000_000)).cast("long")
 
 
-def _with_parts(bucketed: DataFrame, keys: Sequence[str], time: Column, rows_per_bucket: int):
-    """``(rows, sizes)``: the rows with ``_part``, and the row count ``_n`` of each
-    ``(keys, _bk, _part)``. Only crowded buckets have more than part 0; rows of one time share a part."""
-    place = [*keys, "_bk"]
+def _sizes_of(parted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return parted.groupBy(*keys, "_bk", "_part").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _bucket_sizes(bucketed: DataFrame, span: DataFrame, keys: Sequence[str], no_time: Column) -> DataFrame:
+    """The row count of each bucket. For groups of one bucket ``span`` has it, so only the rows of others are counted."""
+    known = F.array(
+        F.struct(F.lit(0).cast("long").alias("_bk"), F.lit(0).alias("_part"), F.col("_timed").alias("_n")),
+        F.struct(no_time.alias("_bk"), F.lit(0).alias("_part"), F.col("_untimed").alias("_n")),
+    )
+    sizes = span.where("_single").select(*keys, F.explode(known).alias("_size")).select(*keys, "_size.*").where("_n > 0")
+    if not span.where("NOT _single").isEmpty():
+        sizes = sizes.unionByName(_sizes_of(bucketed.where("NOT _single").withColumn("_part", F.lit(0)), keys))
+    return small_table(sizes)
 
-    def sizes_of(df: DataFrame) -> DataFrame:
-        return small_table(df.groupBy(*place, "_part").agg(F.count(F.lit(1)).alias("_n")))
 
+def _with_parts(bucketed: DataFrame, keys: Sequence[str], time: Column, rows_per_bucket: int, sizes: Optional[DataFrame] = None):
+    """``(rows, sizes)``: the rows with ``_part``, and the row count ``_n`` of each
+    ``(keys, _bk, _part)``. Only crowded buckets have more than part 0; rows of one time share a part.
+
+    ``sizes`` are those of whole buckets, if known."""
+    place = [*keys, "_bk"]
     whole = bucketed.withColumn("_part", F.lit(0))
-    sizes = sizes_of(whole)
+    if sizes is None:
+        sizes = small_table(_sizes_of(whole, keys))
     crowded = sizes.where(F.col("_n") > F.lit(2 * rows_per_bucket)).select(*place)
     if crowded.isEmpty():
         return whole, sizes
@@ -59,7 +74,7 @@ def _with_parts(bucketed: DataFrame, keys: Sequence[str], time: Column, rows_per
     below = F.size(F.filter("_edges", lambda edge: edge < time))
     part = F.when(F.col("_edges").isNull(), F.lit(0)).otherwise(below)
     parted = join_on(bucketed, edges, place, "left").withColumn("_part", part).drop("_edges")
-    return parted, sizes_of(parted)
+    return parted, small_table(_sizes_of(parted, keys))
 
 
 def with_ordinal(
@@ -79,27 +94,32 @@ def with_ordinal(
     """
     keys = list(keys)
     t = time_micros(time_col)
+    no_time = F.lit(1 << 62 if nulls_last else -1).cast("long")
+    wall = F.col(time_col).cast("timestamp_ntz")
     span = df.groupBy(*keys).agg(
-        F.min(t).alias("_t0"), F.max(t).alias("_t1"), F.count(F.lit(1)).alias("_rows")
-    )
+        F.min(wall).alias("_t0"), F.max(wall).alias("_t1"), F.count(wall).alias("_timed"), F.count(F.lit(1)).alias("_rows")
+    ).withColumns({"_t0": time_micros("_t0"), "_t1": time_micros("_t1")})
     width = F.greatest(
         F.lit(1),
         F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(float(rows_per_bucket)) / F.col("_rows")),
     ).cast("long")
-    span = small_table(span.select(*keys, "_t0", width.alias("_w")))
+    single = F.coalesce(width > F.col("_t1") - F.col("_t0"), F.lit(True))
+    span = small_table(
+        span.select(*keys, "_t0", width.alias("_w"), single.alias("_single"), "_timed", (F.col("_rows") - F.col("_timed")).alias("_untimed"))
+    )
+    cuts = span.drop("_timed", "_untimed")
     if keys:
-        bucketed = join_on(df, span, keys, "left")
+        bucketed = join_on(df, cuts, keys, "left")
     else:
         # One global group: ``span`` has exactly one row, attached by a broadcast equi-join.
         bucketed = (
             df.withColumn("_g", F.lit(0))
-            .join(span.withColumn("_g", F.lit(0)), "_g", "left")
+            .join(cuts.withColumn("_g", F.lit(0)), "_g", "left")
             .drop("_g")
         )
-    bucketed = bucketed.withColumn(
-        "_bk", F.coalesce(F.floor((t - F.col("_t0")) / F.col("_w")).cast("long"), F.lit(1 << 62 if nulls_last else -1).cast("long"))
-    ).drop("_t0", "_w")
-    parted, sizes = _with_parts(bucketed, keys, t, rows_per_bucket)
+    bucket = F.when(wall.isNull(), no_time).when(F.col("_single"), F.lit(0)).otherwise(F.floor((t - F.col("_t0")) / F.col("_w")))
+    bucketed = bucketed.withColumn("_bk", bucket.cast("long")).drop("_t0", "_w")
+    parted, sizes = _with_parts(bucketed.drop("_single"), keys, t, rows_per_bucket, _bucket_sizes(bucketed, span, keys, no_time))
     before = (Window.partitionBy(*keys) if keys else Window).orderBy("_bk", "_part").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -82,3 +82,10 @@ def test_a_large_key_is_ordered_in_ranges(spark):
     rows = quantiles._positions_in_ranges(df, ["k"], "v", "_c", edges, wanted).collect()
     assert len(rows) < 200  # of 20,000: only the range around the wanted position
     assert [r.v for r in rows if r._start == 7000] == [7000.0]
+
+
+def test_rows_of_small_groups_are_not_counted_again(spark, monkeypatch):
+    df = spark.createDataFrame([("a", hours(i), "x", 0.0) for i in (3, 1, 2)] + [("a", None, "x", 0.0), ("b", None, "x", 0.0)], READINGS_DDL)
+    monkeypatch.setattr(ordinal, "_sizes_of", None)
+    found = with_ordinal(df, ["series_id"], "timestamp", [F.col("timestamp").asc_nulls_first()], "o").collect()
+    assert {(r.series_id, r.timestamp, r.o) for r in found} == {("a", None, 0), *(("a", hours(i), i) for i in (1, 2, 3)), ("b", None, 0)}

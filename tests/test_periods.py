@@ -121,3 +121,11 @@ def test_parameter_grid_matches_single_runs(spark):
         p = periods.anomaly_periods(df.where(F.col("algorithm") == algo), k, n, 2.0).collect()
         want = (len(p), sum(r.n_points for r in p), len({(r.series_id, r.signal) for r in p}))
         assert got == want
+
+
+def test_periods_read_stored_runs_and_not_all_scores_again(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    spark.createDataFrame(scores_rows([0.0, 5.0, 5.0, 5.0, 0.0]), SCORES_DDL).write.parquet(path)
+    found = periods.anomaly_periods(spark.read.parquet(path), 3, 5, 1.0)
+    assert [r.n_points for r in found.collect()] == [3]
+    assert not [name for name in found.inputFiles() if path in name]
