@@ -13,7 +13,7 @@ Work is split so that no step holds an unbounded group:
    of ``s`` training values at depth ``d`` has path length ``d + c(s)``.
 3. **Flatten.** With one feature a forest is a step function of the value. It is emitted as
    ``(key, lower_bound, mean_path)`` rows, at most ``T * (psi - 1) + 1`` per key, in ranges of
-   256 steps.
+   256 steps. Where the pool holds all values of a key, steps without any are left out.
 4. **Score** the steps: ``s = 2^(-mean_path / c(psi))``, rescaled per key to [0, 1] by min and
    max over the steps that hold values, and flagged when above the key's 0.9 quantile of scores
    over its rows. A value takes the score of its step, the one whose lower bound is the largest
@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,24 +81,29 @@ def _key_seed(seed: int, series_id, signal) -> int:
     return (zlib.crc32(text) << 16) ^ int(seed)
 
 
-def _grow(values: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Leaves of one tree as sorted ``(lower_bounds, path_lengths)``; the first bound is -inf."""
+_PATHS = [average_path(n) for n in range(MAX_SAMPLE + 1)]
+
+
+def _grow(values: list[float], draws: Iterator[float], max_depth: int):
+    """Leaves of one tree as ascending ``(lower_bounds, path_lengths)``; the first bound is -inf.
+
+    ``values`` are sorted, so a node is a range of them and a split is found by bisection.
+    """
     leaves = []
-    stack = [(values, 0, -np.inf)]
+    stack = [(0, len(values), 0, -math.inf)]
     while stack:
-        vals, depth, lo = stack.pop()
-        vmin, vmax = vals.min(), vals.max()
-        if depth >= max_depth or len(vals) <= 1 or vmin == vmax:
-            leaves.append((lo, depth + average_path(len(vals))))
+        start, end, depth, lo = stack.pop()
+        vmin, vmax = values[start], values[end - 1]
+        if depth >= max_depth or vmin == vmax:
+            leaves.append((lo, depth + _PATHS[end - start]))
             continue
-        split = vmin + rng.random() * (vmax - vmin)
+        split = vmin + next(draws) * (vmax - vmin)
         if split <= vmin:
-            split = np.nextafter(vmin, np.inf)
-        left = vals[vals < split]
-        right = vals[vals >= split]
-        stack.append((left, depth + 1, lo))
-        stack.append((right, depth + 1, split))
-    leaves.sort(key=lambda t: t[0])
+            split = math.nextafter(vmin, math.inf)
+        middle = bisect_left(values, split, start, end)
+        stack.append((start, middle, depth + 1, lo))
+        stack.append((middle, end, depth + 1, split))
+    leaves.sort()
     return np.array([b for b, _ in leaves]), np.array([p for _, p in leaves])
 
 
@@ -115,12 +122,17 @@ def grow_forest(pool: pd.DataFrame, n_estimators: int, seed: int) -> pd.DataFram
         samples = rng.permutation(values)[: n_estimators * psi].reshape(n_estimators, psi)
     else:
         samples = [rng.choice(values, size=min(psi, len(values)), replace=False) for _ in range(n_estimators)]
-    trees = [_grow(sample, rng, max_depth) for sample in samples]
+    draws = iter(rng.random(n_estimators * psi).tolist())  # a tree has fewer splits than values
+    trees = [_grow(np.sort(sample).tolist(), draws, max_depth) for sample in samples]
     bounds = np.unique(np.concatenate([b[1:] for b, _ in trees] + [np.array([], dtype=float)]))
     reps = np.concatenate([[-np.inf], bounds])
     total = np.zeros(len(reps))
     for b, p in trees:
-        total += p[np.searchsorted(b, reps, side="right") - 1]
+        total += np.repeat(p, np.diff(np.searchsorted(reps, b), append=len(reps)))
+    if len(values) == m:
+        # All values are known, so steps between them are never looked up.
+        held = np.unique(np.searchsorted(reps, values, side="right") - 1)
+        reps, total = reps[held], total[held]
     return pd.DataFrame(
         {
             "series_id": sid,

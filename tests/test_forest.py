@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from faultscope.operators.forest import average_path, grow_forest, isolation_forest, training_pool
@@ -65,3 +66,11 @@ def test_equal_values_score_equally_over_many_steps(spark):
     scores = [r.score for r in rows]
     assert min(scores) == 0.0 and max(scores) == 1.0
     assert 0 < sum(r.is_anomaly for r in rows) <= 300
+
+
+def test_steps_that_hold_no_value_of_a_whole_key_are_left_out():
+    values = [float(i % 40) for i in range(400)]
+    pool = pd.DataFrame({"series_id": "s", "signal": "x", "_v": values, "_places": 1, "_m": len(values)})
+    steps = grow_forest(pool, n_estimators=100, seed=1)
+    assert len(steps) == 40 and steps["lower_bound"].is_monotonic_increasing
+    assert steps["step"].tolist() == list(range(40))
