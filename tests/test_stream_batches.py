@@ -8,9 +8,9 @@ from functools import partial
 
 import pytest
 
-from faultscope.operators import detectors, periods, quality
+from faultscope.operators import detectors, periods, quality, reports
 from faultscope.streaming import jobs as streams
-from tests.conftest import canon
+from tests.conftest import SCORES_DDL, canon, scores_rows
 
 START = dt.datetime(2024, 1, 1)
 LOG = "series_id string, timestamp timestamp_ntz, signal string, value double, label int, received_at timestamp_ntz"
@@ -33,6 +33,13 @@ def log_files(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture
+def score_files(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    spark.createDataFrame(scores_rows([float(i % 3) for i in range(60)]), SCORES_DDL).repartition(4).write.parquet(path)
+    return path
+
+
 @pytest.fixture(params=["one batch", "a batch for each file"])
 def expected_batches(request, spark, log_files, monkeypatch):
     files = len([name for name in os.listdir(log_files) if name.endswith(".parquet")])
@@ -69,3 +76,10 @@ def test_score_periods_are_updated_once_a_run(spark, log_files, expected_batches
     assert found and found == canon(periods.anomaly_periods(spark.read.parquet(files), 3, 5, 1.0).collect())
     assert _batches(out) == expected_batches
     assert len([name for name in os.listdir(os.path.join(out, "redone")) if name.startswith("batch_id=")]) == 1
+
+
+def test_flags_of_many_files_are_counted_in_one_batch(spark, score_files, tmp_path):
+    out = str(tmp_path / "out")
+    found = streams.stream_detection_summary(spark, score_files, out)
+    assert canon(found.collect()) == canon(reports.detection_summary(spark.read.parquet(score_files)).collect())
+    assert _batches(out) == 1
