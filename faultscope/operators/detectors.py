@@ -47,10 +47,14 @@ def present_value_counts(readings: DataFrame, keys: Sequence[str] = KEY, value:
     return value_counts(_present_values(readings, keys, value), keys, "_v")
 
 
-def robust_stats_of_counts(counts: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """:func:`robust_stats` from stored value counts, without the readings."""
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+
+
+def robust_stats_of_counts(counts: DataFrame, keys: Sequence[str] = KEY, quartiles: bool = False) -> DataFrame:
+    """:func:`robust_stats` from stored value counts, without the readings; with ``quartiles``, also
+    those of :func:`quartile_stats`, from the same ordering of values."""
     keys = list(keys)
-    med = small_table(exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN}))
+    med = small_table(exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN} | (QUARTILES if quartiles else {})))
     deviations = (
         join_on(counts, med.select(*keys, "med"), keys)
         .select(*keys, F.abs(F.col("_v") - F.col("med")).alias("_d"), "_c")
@@ -79,7 +83,7 @@ def quartile_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str =
     """Per key: ``n_values``, ``q1`` and ``q3`` (linearly interpolated quartiles)."""
     keys = list(keys)
     counts = stored(present_value_counts(readings, keys, value), "value_counts")
-    return small_table(exact_quantiles(counts, keys, "_v", "_c", {"q1": 0.25, "q3": 0.75}))
+    return small_table(exact_quantiles(counts, keys, "_v", "_c", QUARTILES))
 
 
 def approx_quartile_stats(

@@ -8,6 +8,9 @@ sampling is regular. A burst, or one stray time far from the others, crowds many
 bucket; a quantile sketch of its times then cuts it into parts. Rows are numbered inside their
 ``(group, bucket, part)`` and exact counts give each part its offset.
 
+Each group gets a number, which stands for its keys while rows are dealt out and sorted: comparing
+numbers and moving them costs much less than texts.
+
 Positions come from exact aggregates and a window with a total order, so recomputing any part
 after a lost executor gives the same ones. The small side tables (time spans, part edges, part
 sizes) are materialised once.
@@ -15,13 +18,14 @@ sizes) are materialised once.
 
 from __future__ import annotations
 
-from typing import Optional, Sequence
+from typing import Mapping, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.operators.keys import join_on, small_table
 
+GROUP_NUMBER = "_gid"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Parts into which a bucket is cut when it holds over twice the rows planned for it.
 PARTS = 256
@@ -88,10 +92,23 @@ def with_ordinal(
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``keys`` group.
 
-    ``order`` must start with ``time_col`` ascending; further expressions break ties. ``keys``
-    may be empty for one global order. Rows without a time come first, or last with ``nulls_last``. Rows tied on every ordering expression receive
+    ``order`` must start with ``time_col`` ascending; further expressions break ties and name no keys.
+    ``keys`` may be empty for one global order. Rows without a time come first, or last with ``nulls_last``. Rows tied on every ordering expression receive
     consecutive positions in an unspecified order.
     """
+    return with_ordinals(df, keys, time_col, {name: order}, rows_per_bucket, nulls_last)
+
+
+def with_ordinals(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    orders: Mapping[str, Sequence[Column]],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    nulls_last: bool = False,
+) -> DataFrame:
+    """:func:`with_ordinal` for several orders, which differ in how they break ties: a column for each
+    name in ``orders``. Rows are dealt out once for all of them."""
     keys = list(keys)
     t = time_micros(time_col)
     no_time = F.lit(1 << 62 if nulls_last else -1).cast("long")
@@ -104,27 +121,27 @@ def with_ordinal(
         F.ceil((F.col("_t1") - F.col("_t0") + F.lit(1)) * F.lit(float(rows_per_bucket)) / F.col("_rows")),
     ).cast("long")
     single = F.coalesce(width > F.col("_t1") - F.col("_t0"), F.lit(True))
+    number = F.monotonically_increasing_id() if keys else F.lit(0).cast("long")
+    # Stored, so the numbers of the groups stay as they are.
     span = small_table(
-        span.select(*keys, "_t0", width.alias("_w"), single.alias("_single"), "_timed", (F.col("_rows") - F.col("_timed")).alias("_untimed"))
+        span.select(*keys, number.alias(GROUP_NUMBER), "_t0", width.alias("_w"), single.alias("_single"), "_timed", (F.col("_rows") - F.col("_timed")).alias("_untimed"))
     )
     cuts = span.drop("_timed", "_untimed")
     if keys:
-        bucketed = join_on(df, cuts, keys, "left")
+        bucketed = join_on(df, cuts, keys).drop(*keys)
     else:
         # One global group: ``span`` has exactly one row, attached by a broadcast equi-join.
-        bucketed = (
-            df.withColumn("_g", F.lit(0))
-            .join(cuts.withColumn("_g", F.lit(0)), "_g", "left")
-            .drop("_g")
-        )
+        bucketed = df.withColumn(GROUP_NUMBER, F.lit(0).cast("long")).join(cuts, GROUP_NUMBER)
+    number_only = [GROUP_NUMBER]
     bucket = F.when(wall.isNull(), no_time).when(F.col("_single"), F.lit(0)).otherwise(F.floor((t - F.col("_t0")) / F.col("_w")))
     bucketed = bucketed.withColumn("_bk", bucket.cast("long")).drop("_t0", "_w")
-    parted, sizes = _with_parts(bucketed.drop("_single"), keys, t, rows_per_bucket, _bucket_sizes(bucketed, span, keys, no_time))
-    before = (Window.partitionBy(*keys) if keys else Window).orderBy("_bk", "_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    parted, sizes = _with_parts(bucketed.drop("_single"), number_only, t, rows_per_bucket, _bucket_sizes(bucketed, span, number_only, no_time))
+    before = Window.partitionBy(GROUP_NUMBER).orderBy("_bk", "_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    place = [*keys, "_bk", "_part"]
-    local = parted.withColumn("_rn", F.row_number().over(Window.partitionBy(*place).orderBy(*order)))
-    joined = join_on(local, offsets, place)
-    return joined.withColumn(name, F.col("_off") + F.col("_rn") - F.lit(1)).drop("_bk", "_part", "_off", "_rn")
+    place = [GROUP_NUMBER, "_bk", "_part"]
+    for name, order in orders.items():
+        parted = parted.withColumn(name, F.row_number().over(Window.partitionBy(*place).orderBy(*order)))
+    found = parted.join(offsets, place).withColumns({name: F.col("_off") + F.col(name) - F.lit(1) for name in orders})
+    if keys:
+        found = found.join(span.select(GROUP_NUMBER, *keys), GROUP_NUMBER)
+    return found.select(*[F.col(f"`{c}`") for c in df.columns if c not in orders], *orders)

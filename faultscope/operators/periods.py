@@ -19,16 +19,17 @@ per-chunk marked counts as offsets. The final period aggregate is partial-aggreg
 
 from __future__ import annotations
 
-from typing import Sequence
+from functools import reduce
+from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions.values import is_number
 from faultscope.operators.keys import join_on, small_table
-from faultscope.operators.ordinal import with_ordinal
+from faultscope.operators.ordinal import with_ordinal, with_ordinals
 from faultscope.plans.storage import stored
-from faultscope.schemas import GROUP, PERIOD_COLUMNS
+from faultscope.schemas import GROUP, KEY, PERIOD_COLUMNS
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 
@@ -69,13 +70,20 @@ def _chunked(
     Low rows only matter by the places they take, so they are dropped once rows are numbered,
     unless ``keep_low`` is set; frames over these rows must be ranges of ``_o``.
     """
-    size = max(int(chunk_rows), halo, 1)
-    prepared = scores.withColumn(
-        "_hit", is_number(score) & (F.col(score) >= F.lit(float(threshold)))
-    ).withColumn("_missing", ~is_number(score))
+    prepared = scores.withColumn("_hit", _is_hit(score, threshold)).withColumn("_missing", ~is_number(score))
     numbered = with_ordinal(prepared, group, time_col, _order(time_col, score, nulls_last), "_o", chunk_rows, nulls_last)
     if not keep_low:
         numbered = numbered.where(F.col("_hit") | F.col("_missing"))
+    return _with_neighbours(numbered, halo, chunk_rows)
+
+
+def _is_hit(score: str, threshold: float) -> Column:
+    return is_number(score) & (F.col(score) >= F.lit(float(threshold)))
+
+
+def _with_neighbours(numbered: DataFrame, halo: int, chunk_rows: int) -> DataFrame:
+    """Numbered rows, once in their ``_chunk`` and once in each chunk that has them as a neighbour."""
+    size = max(int(chunk_rows), halo, 1)
     numbered = numbered.withColumn("_chunk", F.floor(F.col("_o") / F.lit(size)).cast("long"))
     pos = F.col("_o") - F.col("_chunk") * F.lit(size)
     copies = F.array(
@@ -97,20 +105,8 @@ def _hits_near(group: Sequence[str], n: int):
     return F.sum(F.col("_hit").cast("int")).over(frame)
 
 
-def _marks(
-    scores: DataFrame,
-    k: int,
-    n: int,
-    threshold: float,
-    group: Sequence[str],
-    time_col: str,
-    score: str,
-    chunk_rows: int,
-    keep_low: bool = False,
-    nulls_last: bool = False,
-) -> DataFrame:
+def _marks(spread: DataFrame, k: int, n: int, group: Sequence[str]) -> DataFrame:
     """Rows with ``_o`` (ordinal in group), ``_chunk``, ``_hit``, ``_marked``; each input row at most once."""
-    spread = _chunked(scores, n - 1, threshold, group, time_col, score, chunk_rows, keep_low, nulls_last)
     marked = (F.col("_hit") | F.col("_missing")) & (_hits_near(group, n) >= F.lit(k))
     return spread.withColumn("_marked", marked).where(F.col("_own")).drop("_own", "_missing")
 
@@ -128,7 +124,7 @@ def k_of_n_marks(
     """One row per input row: ``group, time, score, hit, marked`` (``is_anomaly`` is ignored)."""
     check_k_n(k, n)
     check_columns(scores, group, time_col, score)
-    m = _marks(scores, k, n, score_threshold, group, time_col, score, chunk_rows, keep_low=True)
+    m = _marks(_chunked(scores, n - 1, score_threshold, group, time_col, score, chunk_rows, keep_low=True), k, n, group)
     return m.select(*group, time_col, score, F.col("_hit").alias("hit"), F.col("_marked").alias("marked"))
 
 
@@ -170,9 +166,14 @@ def anomaly_periods(
     check_k_n(k, n)
     check_columns(scores, group, time_col, score)
     group = list(group)
-    m = _marks(scores.select(*group, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows, nulls_last=nulls_last)
+    spread = _chunked(scores.select(*group, time_col, score), n - 1, score_threshold, group, time_col, score, chunk_rows, nulls_last=nulls_last)
+    return _merged(_marks(spread, k, n, group), group, time_col, score)
+
+
+def _merged(marks: DataFrame, group: Sequence[str], time_col: str, score: str) -> DataFrame:
+    """The runs of marked rows as Periods."""
     periods = (
-        _marked_runs(m, group)
+        _marked_runs(marks, group)
         .where("_hit")
         .groupBy(*group, "_run")
         .agg(
@@ -189,6 +190,36 @@ def anomaly_periods(
     return out
 
 
+def periods_of_detectors(
+    scored: DataFrame,
+    scores: Mapping[str, str],
+    k: int = 3,
+    n: int = 5,
+    score_threshold: float = 1.0,
+    time_col: str = "timestamp",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """:func:`anomaly_periods` of several detectors whose scores stand side by side in ``scored``.
+
+    ``scores`` names the score column of each detector. Readings are put in order once for all of
+    them; only hits and missing scores then get a row for each detector.
+    """
+    check_k_n(k, n)
+    for column in scores.values():
+        check_columns(scored, KEY, time_col, column)
+    places = {f"_o_{column}": _order(time_col, column, False) for column in scores.values()}
+    numbered = with_ordinals(scored.select(*KEY, time_col, *scores.values()), KEY, time_col, places, chunk_rows)
+    counts = {a: ~is_number(column) | _is_hit(column, score_threshold) for a, column in scores.items()}
+    rows = [
+        F.when(counts[a], F.struct(F.lit(a).alias("algorithm"), F.col(column).alias("score"), F.col(f"_o_{column}").alias("_o")))
+        for a, column in scores.items()
+    ]
+    stacked = numbered.where(reduce(lambda a, b: a | b, counts.values())).select(*KEY, time_col, F.explode(F.array(*rows)).alias("_row"))
+    stacked = stacked.where("_row IS NOT NULL").select(*KEY, time_col, "_row.*")
+    stacked = stacked.withColumn("_hit", _is_hit("score", score_threshold)).withColumn("_missing", ~is_number("score"))
+    return _merged(_marks(_with_neighbours(stacked, n - 1, chunk_rows), k, n, GROUP), GROUP, time_col, "score")
+
+
 def run_parts(
     scores: DataFrame,
     part: str,
@@ -207,9 +238,9 @@ def run_parts(
     """
     check_k_n(k, n)
     group = list(group)
-    marked = _marks(scores.select(*group, part, time_col, score), k, n, score_threshold, group, time_col, score, chunk_rows)
+    spread = _chunked(scores.select(*group, part, time_col, score), n - 1, score_threshold, group, time_col, score, chunk_rows)
     hit_time, hit_score = F.when(F.col("_hit"), F.col(time_col)), F.when(F.col("_hit"), F.col(score))
-    cut = _marked_runs(marked, group).groupBy(*group, "_run", part).agg(
+    cut = _marked_runs(_marks(spread, k, n, group), group).groupBy(*group, "_run", part).agg(
         F.min("_o").alias("place"),
         F.min(hit_time).alias("timestamp_start"),
         F.max(hit_time).alias("timestamp_end"),

@@ -12,6 +12,7 @@ from faultscope.functions.values import desc_missing_last, is_number, is_present
 from faultscope.operators import detectors
 from faultscope.operators.keys import join_on, small_table
 from faultscope.operators.quantiles import MEDIAN, exact_quantiles, value_counts
+from faultscope.plans.storage import stored
 from faultscope.schemas import KEY, PERIOD_COLUMNS
 
 
@@ -94,10 +95,9 @@ def signal_profile(readings: DataFrame) -> DataFrame:
 
 def closed_form_flags(readings: DataFrame, threshold: float = 3.5, multiplier: float = 1.5) -> DataFrame:
     """Readings with ``z_score``, ``z_flag``, ``iqr_score`` and ``iqr_flag`` in one pass: the
-    robust and quartile statistics are joined once and both scores computed row by row."""
-    robust = detectors.robust_stats(readings)
-    quart = detectors.quartile_stats(readings).drop("n_values")
-    stats = small_table(join_on(robust.drop("n_values"), quart, KEY, "full"))
+    robust and quartile statistics come from one count of values and are joined once."""
+    counts = stored(detectors.present_value_counts(readings), "value_counts")
+    stats = detectors.robust_stats_of_counts(counts, quartiles=True).drop("n_values")
     r = join_on(readings, stats, KEY, "left")
     z = F.when(is_present("value"), detectors.modified_z(F.col("value"), F.col("med"), F.col("mad")))
     i = F.when(is_present("value"), detectors.fence_distance(F.col("value"), F.col("q1"), F.col("q3"), multiplier))
