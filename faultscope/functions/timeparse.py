@@ -8,11 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time accepted on input: date, space or T, time, optional 1-6 fraction digits,
-# optional Z or +HH:MM / -HH:MM offset.
-ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?"
-    r"(Z|([+-])(\d{2}):(\d{2}))?$"
-)
+# optional Z or +HH:MM / -HH:MM offset, with white space around it.
+ISO_PATTERN = r"^\s*(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,26 +23,23 @@ def parse_iso_timestamp(text: str | Column) -> Column:
     (``10:00:00+01:00`` gives ``09:00:00``); text without one is taken as is. Dates and times
     that do not exist (month 13, 30 February, hour 24, second 60) give NULL.
     """
-    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    ok = F.coalesce(s.rlike(ISO_PATTERN), F.lit(False))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ISO_PATTERN, i)
-
-    frac = F.rpad(part(7), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), frac).cast("decimal(8,6)")
-    wall = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds,
-    )
-    has_offset = part(9) != ""
-    off_h = part(10).cast("int")
-    off_m = part(11).cast("int")
-    offset_ok = ~has_offset | ((off_h <= 23) & (off_m <= 59))
-    sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    shift = F.make_dt_interval(F.lit(0), off_h * sign, off_m * sign, F.lit(0))
+    # One match checks the form. All fields but the fraction then have fixed places from the start or the end.
+    s = F.regexp_extract(_col(text), ISO_PATTERN, 1)
+
+    def number(start: int) -> Column:
+        return F.substring(s, start, 2).try_cast("int")
+
+    sign = F.substring(s, -6, 1)
+    has_offset = sign.isin("+", "-")
+    after = F.when(has_offset, 6).when(F.endswith(s, F.lit("Z")), 1).otherwise(0)
+    fraction = F.rpad(F.substring(s, F.lit(21), F.length(s) - 20 - after), 6, "0")
+    seconds = F.concat(F.substring(s, 18, 2), F.lit("."), fraction).try_cast("decimal(8,6)")
+    wall = F.try_make_timestamp_ntz(F.substring(s, 1, 4).try_cast("int"), number(6), number(9), number(12), number(15), seconds)
+    off_h, off_m = (F.substring(s, i, 2).try_cast("int") for i in (-5, -2))
+    direction = F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
+    shift = F.make_dt_interval(F.lit(0), off_h * direction, off_m * direction, F.lit(0))
     utc = F.when(has_offset, wall - shift).otherwise(wall)
-    valid = ok & (part(6).cast("int") < 60) & offset_ok
+    valid = (s != "") & (seconds < 60) & (~has_offset | ((off_h <= 23) & (off_m <= 59)))
     return F.when(valid, utc)
 
 

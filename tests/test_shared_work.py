@@ -31,3 +31,10 @@ def test_values_are_counted_once_for_both_detectors(spark, monkeypatch):
     monkeypatch.setattr(detectors, "present_value_counts", lambda *a, **b: counted.append(1) or count(*a, **b))
     assert canon(jobs._both_periods(log).collect()) == want and len(want) == 2
     assert len(counted) == 1
+
+
+def test_times_of_an_export_are_parsed_once(spark, sf0001, monkeypatch):
+    given = []
+    monkeypatch.setattr(jobs, "_zscore_periods", lambda readings: given.append(readings) or readings)
+    assert jobs.semi_long_zscore_periods(spark, sf0001).count() > 0
+    assert "regexp" not in _plan(given[0])
