@@ -14,11 +14,13 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.plans.storage import stored
+from faultscope.plans.storage import folder_bytes, run_folder, write_table
 
 # Side tables up to this size are sent to every task; larger ones are joined with a shuffle, where
 # adaptive execution splits skewed partitions.
 BROADCAST_BYTES = 64 << 20
+# Rows with keys take less than so many times their stored size in memory.
+MOST_COMPRESSED = 256
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,7 +53,9 @@ def small_table(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
 
     Every later consumer reads the same stored rows instead of running the plan that made them
     again, and a lost executor cannot change them. The table is marked for broadcast only if its
-    measured size is at most ``limit`` bytes.
+    measured size is at most ``limit`` bytes; tables with very small files are not measured row by row.
     """
-    rows = stored(df, "side_table")
-    return F.broadcast(rows) if table_bytes(rows) <= limit else rows
+    path = run_folder(df.sparkSession, "side_table")
+    rows = write_table(df, path)
+    small = folder_bytes(df.sparkSession, path) * MOST_COMPRESSED <= limit or table_bytes(rows) <= limit
+    return F.broadcast(rows) if small else rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from faultscope.operators import detectors, periods
+from faultscope.operators import detectors, keys, periods
 from faultscope.operators.ordinal import with_ordinal
 from faultscope.plans import jobs
 from tests.conftest import canon, readings_df
@@ -14,6 +14,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_small_side_tables_are_not_measured_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(keys, "table_bytes", lambda df: 1 / 0)
+    assert keys.small_table(spark.range(5)).count() == 5
+
+
 def test_rows_are_numbered_without_their_keys(spark):
     found = with_ordinal(readings_df(spark, [1.0, 2.0]), ["series_id", "signal"], "timestamp", [F.col("timestamp").asc()])
     windows = [line for line in _plan(found).splitlines() if "row_number()" in line]
