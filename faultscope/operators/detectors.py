@@ -14,7 +14,7 @@ Scoring is then a lazy scan-and-join that every later consumer can recompute che
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +37,9 @@ def _present_values(readings: DataFrame, keys: Sequence[str], value: str) -> Dat
     return readings.where(is_present(value)).select(*keys, F.col(value).alias("_v"))
 
 
-def robust_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
+def robust_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value", counts: Optional[DataFrame] = None) -> DataFrame:
     """Per key: ``n_values``, ``med`` (median) and ``mad`` (median absolute deviation)."""
-    return robust_stats_of_counts(stored(present_value_counts(readings, keys, value), "value_counts"), keys)
+    return robust_stats_of_counts(counts or stored(present_value_counts(readings, keys, value), "value_counts"), keys)
 
 
 def present_value_counts(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
@@ -79,10 +79,10 @@ def approx_robust_stats(
     return small_table(join_on(med, mad, keys))
 
 
-def quartile_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value") -> DataFrame:
+def quartile_stats(readings: DataFrame, keys: Sequence[str] = KEY, value: str = "value", counts: Optional[DataFrame] = None) -> DataFrame:
     """Per key: ``n_values``, ``q1`` and ``q3`` (linearly interpolated quartiles)."""
     keys = list(keys)
-    counts = stored(present_value_counts(readings, keys, value), "value_counts")
+    counts = counts or stored(present_value_counts(readings, keys, value), "value_counts")
     return small_table(exact_quantiles(counts, keys, "_v", "_c", QUARTILES))
 
 
@@ -155,14 +155,16 @@ def zscore_modified(
     approximate: bool = False,
     accuracy: int = 10000,
     keys: Sequence[str] = KEY,
+    counts: Optional[DataFrame] = None,
 ) -> DataFrame:
     """Robust z-score per reading against its key's median and MAD; flag ``score > threshold``.
 
     ``approximate=True`` uses sketch medians (rank error about 1/accuracy) for keys too large
     for exact quantiles. ``keys`` name what has a history of its own.
+    ``counts`` are stored :func:`present_value_counts` of the readings, if there are any yet.
     """
     _check_readings(readings, value, time_col, keys)
-    stats = approx_robust_stats(readings, keys, value, accuracy) if approximate else robust_stats(readings, keys, value)
+    stats = approx_robust_stats(readings, keys, value, accuracy) if approximate else robust_stats(readings, keys, value, counts)
     return zscore_by(readings, stats, threshold, value, time_col, keys)
 
 
@@ -215,10 +217,11 @@ def iqr_fences(
     approximate: bool = False,
     accuracy: int = 10000,
     keys: Sequence[str] = KEY,
+    counts: Optional[DataFrame] = None,
 ) -> DataFrame:
     """Distance outside the key's interquartile fences in IQR units; flag any reading outside."""
     _check_readings(readings, value, time_col, keys)
-    stats = approx_quartile_stats(readings, keys, value, accuracy) if approximate else quartile_stats(readings, keys, value)
+    stats = approx_quartile_stats(readings, keys, value, accuracy) if approximate else quartile_stats(readings, keys, value, counts)
     scored = join_on(readings, stats, keys, "left")
     score = fence_distance(F.col(value), F.col("q1"), F.col("q3"), multiplier)
     s = F.when(is_present(value), score)

@@ -38,8 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultscope.functions.values import is_present
+from faultscope.operators.detectors import present_value_counts
 from faultscope.operators.keys import join_on, small_table
-from faultscope.operators.quantiles import exact_quantiles, value_counts
+from faultscope.operators.quantiles import exact_quantiles
 from faultscope.plans.storage import stored
 from faultscope.schemas import KEY, SCORE_COLUMNS
 
@@ -192,13 +193,13 @@ def isolation_forest(
     n_estimators: int = 100,
     seed: int = 42,
     random_state: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Scores in [0, 1] from a one-feature isolation forest per key; flags above the key's
     ``1 - contamination`` quantile of scores."""
     if random_state is not None:
         seed = random_state
-    present = readings.where(is_present("value")).select(*KEY, F.col("value").alias("_v"))
-    counts = stored(value_counts(present, KEY, "_v"), "value_counts")
+    counts = counts or stored(present_value_counts(readings), "value_counts")
     sizes = small_table(counts.groupBy(*KEY).agg(F.sum("_c").alias("_m")))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

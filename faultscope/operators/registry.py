@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from faultscope.operators import detectors
 from faultscope.operators.keys import join_on
+from faultscope.plans.storage import stored
 from faultscope.schemas import KEY, SCORE_COLUMNS, SCORES
 
 
@@ -110,8 +111,14 @@ def multi_detector_scores(
         raise ValueError("no detector selected")
     for a in algorithms:
         get_detector(a)
-    params = params or {}
-    parts = [detectors.tag(run_detector(a, readings, **params.get(a, {})), a) for a in algorithms]
+    params = {a: dict((params or {}).get(a, {})) for a in algorithms}
+    # Built-in detectors that look at the same values share one count of them.
+    alike = [a for a in algorithms if a in _BUILTINS and not {"value", "keys", "approximate", "counts"} & set(params[a])]
+    if len(alike) > 1:
+        counts = stored(detectors.present_value_counts(readings), "value_counts")
+        for a in alike:
+            params[a]["counts"] = counts
+    parts = [detectors.tag(run_detector(a, readings, **params[a]), a) for a in algorithms]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
