@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from faultscope.plans.storage import stored
 from faultscope.schemas import DEFAULT_SERIES_ID, LABEL_ALIASES, READING_COLUMNS, SIGNAL_ALIASES, TIME_ALIASES, VALUE_ALIASES
 
+LINES_ROW_GROUP_BYTES = 1 << 20
 MISSING_TOKENS = ["", "NA", "nan", "NaN"]
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER = r"^[+-]?[0-9]+$"
@@ -41,9 +42,13 @@ class CsvFiles(NamedTuple):
 
 
 def _lines(raw: DataFrame) -> DataFrame:
-    """Stored lines from ``file_id, line_no, raw``."""
+    """Stored lines from ``file_id, line_no, raw``.
+
+    A task reads whole row groups, and parsing takes long for its size, so these are small.
+    """
     line = F.regexp_replace("raw", "\r$", "")
-    return stored(raw.select("file_id", F.col("line_no").cast("long"), line.alias("line"), F.octet_length("raw").alias("size")), "csv_lines")
+    lines = raw.select("file_id", F.col("line_no").cast("long"), line.alias("line"), F.octet_length("raw").alias("size"))
+    return stored(lines, "csv_lines", row_group_bytes=LINES_ROW_GROUP_BYTES)
 
 
 def uploaded_files(files: DataFrame) -> CsvFiles:
@@ -76,7 +81,7 @@ def folder_files(spark: SparkSession, folder: str) -> CsvFiles:
 
 
 def _unquote(c: Column) -> Column:
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    return F.when(F.startswith(c, F.lit('"')), F.regexp_replace(c, r'^"(.*)"$', "$1")).otherwise(c)
 
 
 def _count_char(c: Column, ch: str) -> Column:

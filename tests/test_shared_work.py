@@ -1,12 +1,16 @@
-"""Costly steps run once for all that need them."""
+"""Costly steps run once for all that need them, and in tasks of even size."""
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from faultscope.operators import detectors, keys, periods
 from faultscope.operators.ordinal import with_ordinal
 from faultscope.plans import jobs
+from faultscope.sources import csv_files
 from tests.conftest import canon, readings_df
 
 
@@ -43,3 +47,10 @@ def test_times_of_an_export_are_parsed_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_zscore_periods", lambda readings: given.append(readings) or readings)
     assert jobs.semi_long_zscore_periods(spark, sf0001).count() > 0
     assert "regexp" not in _plan(given[0])
+
+
+def test_lines_of_large_files_can_be_read_by_several_tasks(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda i: F.sha2(i.cast("string"), 256)), "\n")
+    lines = csv_files.uploaded_files(spark.range(1).select(F.col("id").alias("file_id"), text.alias("content"))).lines
+    groups = [pq.ParquetFile(name.removeprefix("file:")).num_row_groups for name in map(os.path.normpath, lines.inputFiles())]
+    assert max(groups) > 3
