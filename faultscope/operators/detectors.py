@@ -54,15 +54,19 @@ def robust_stats_of_counts(counts: DataFrame, keys: Sequence[str] = KEY, quartil
     """:func:`robust_stats` from stored value counts, without the readings; with ``quartiles``, also
     those of :func:`quartile_stats`, from the same ordering of values."""
     keys = list(keys)
-    med = small_table(exact_quantiles(counts, keys, "_v", "_c", {"med": MEDIAN} | (QUARTILES if quartiles else {})))
+    # A number stands for the keys while values are dealt out and sorted, which costs much less than texts.
+    numbers = small_table(counts.select(*keys).distinct().withColumn("_key", F.monotonically_increasing_id()))
+    numbered = join_on(counts, numbers, keys).select("_key", "_v", "_c")
+    med = small_table(exact_quantiles(numbered, ["_key"], "_v", "_c", {"med": MEDIAN} | (QUARTILES if quartiles else {})))
     deviations = (
-        join_on(counts, med.select(*keys, "med"), keys)
-        .select(*keys, F.abs(F.col("_v") - F.col("med")).alias("_d"), "_c")
-        .groupBy(*keys, "_d")
+        numbered.join(med.select("_key", "med"), "_key")
+        .select("_key", F.abs(F.col("_v") - F.col("med")).alias("_d"), "_c")
+        .groupBy("_key", "_d")
         .agg(F.sum("_c").alias("_c"))
     )
-    mad = exact_quantiles(deviations, keys, "_d", "_c", {"mad": MEDIAN}).drop("n_values")
-    return small_table(join_on(med, mad, keys))
+    mad = exact_quantiles(deviations, ["_key"], "_d", "_c", {"mad": MEDIAN}).drop("n_values")
+    found = med.join(mad, "_key").join(numbers, "_key")
+    return small_table(found.select(*keys, *[c for c in med.columns if c != "_key"], "mad"))
 
 
 def approx_robust_stats(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.operators.keys import join_on, small_table
-from faultscope.operators.ordinal import time_micros, with_ordinal
+from faultscope.operators.ordinal import with_ordinal
 from faultscope.plans.storage import stored
 
 DEFAULT_CHUNK_ROWS = 1_000_000
@@ -74,28 +74,37 @@ def with_inside(
     """Add ``name``: whether the ``time`` of a row lies in an interval of its own key, ends included.
 
     The time from a key's first interval to its last is cut into as many buckets as the key has
-    intervals. A row meets the sorted intervals of its bucket only, and finds the one that counts
-    by halving. Rows without a time are not inside. An interval is listed in each bucket that it
-    touches: merge intervals first if many long ones of a key overlap.
+    intervals. A row meets the sorted intervals of its bucket only: one is compared directly, and
+    among several the one that counts is found by halving. Rows without a time are not inside. An
+    interval is listed in each bucket that it touches: merge intervals first if many long ones of a
+    key overlap.
     """
     keys = list(keys)
-    spans = intervals.select(*keys, time_micros(start).alias("_s"), time_micros(end).alias("_e"))
-    width = F.floor((F.max("_e") - F.min("_s")) / F.count(F.lit(1))).cast("long") + 1
-    grid = small_table(spans.groupBy(*keys).agg(F.min("_s").alias("_origin"), F.max("_e").alias("_last"), width.alias("_width")))
+    spans = intervals.select(*keys, F.col(start).cast("timestamp_ntz").alias("_s"), F.col(end).cast("timestamp_ntz").alias("_e"))
+    grid = spans.groupBy(*keys).agg(F.min("_s").alias("_origin"), F.max("_e").alias("_last"), F.count(F.lit(1)).alias("_buckets"))
+    # A number stands for the keys in the second join; stored, so it stays as it is.
+    grid = small_table(grid.withColumn("_key", F.monotonically_increasing_id()))
 
     def bucket(t: Column) -> Column:
-        return F.floor((t - F.col("_origin")) / F.col("_width")).cast("long")
+        beyond = F.col("_last") + F.expr("INTERVAL '0.000001' SECOND")
+        return F.width_bucket(t - F.col("_origin"), F.expr("INTERVAL '0' SECOND"), beyond - F.col("_origin"), F.col("_buckets"))
 
-    placed = join_on(spans, grid, keys).select(*keys, F.explode(F.sequence(bucket(F.col("_s")), bucket(F.col("_e")))).alias("_bucket"), "_s", "_e")
-    upto = Window.partitionBy(*keys, "_bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = join_on(spans, grid, keys).select("_key", F.explode(F.sequence(bucket(F.col("_s")), bucket(F.col("_e")))).alias("_bucket"), "_s", "_e")
+    upto = Window.partitionBy("_key", "_bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Of all intervals that have begun, the latest end decides.
     reaching = placed.withColumn("_e", F.max("_e").over(upto))
-    lists = reaching.groupBy(*keys, "_bucket").agg(F.array_sort(F.collect_list(F.struct("_s", "_e"))).alias("_spans"))
-    lists = small_table(lists.select(*keys, "_bucket", F.col("_spans._s").alias("_starts"), F.col("_spans._e").alias("_ends")))
-
-    t = time_micros(time)
+    lists = reaching.groupBy("_key", "_bucket").agg(
+        F.min("_s").alias("_first"), F.max("_e").alias("_until"), F.array_sort(F.collect_list(F.struct("_s", "_e"))).alias("_spans")
+    )
+    several = F.size("_spans") > 1
+    lists = small_table(
+        lists.select("_key", "_bucket", "_first", "_until", F.when(several, F.col("_spans._s")).alias("_starts"), F.when(several, F.col("_spans._e")).alias("_ends"))
+    )
+
+    t = F.col(time).cast("timestamp_ntz")
     near = join_on(points, grid, keys, "left").withColumn("_bucket", F.when((t >= F.col("_origin")) & (t <= F.col("_last")), bucket(t)))
-    found = join_on(near, lists, [*keys, "_bucket"], "left")
-    begun = _last_at_or_before(F.col("_starts"), t)
-    inside = F.when(F.col("_starts").isNotNull(), F.coalesce(F.get("_ends", begun - 1) >= t, F.lit(False))).otherwise(F.lit(False))
-    return found.withColumn(name, inside).drop("_origin", "_last", "_width", "_bucket", "_starts", "_ends")
+    found = near.join(lists, ["_key", "_bucket"], "left")
+    between = F.coalesce((t >= F.col("_first")) & (t <= F.col("_until")), F.lit(False))
+    reached = F.coalesce(F.get("_ends", _last_at_or_before(F.col("_starts"), t) - 1) >= t, F.lit(False))
+    inside = F.when(~between, F.lit(False)).when(F.col("_starts").isNull(), F.lit(True)).otherwise(reached)
+    return found.withColumn(name, inside).select(*[F.col(f"`{c}`") for c in points.columns if c != name], name)

@@ -7,11 +7,11 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from faultscope.operators import detectors, keys, periods
+from faultscope.operators import detectors, intervals, keys, periods
 from faultscope.operators.ordinal import with_ordinal
 from faultscope.plans import jobs
 from faultscope.sources import csv_files
-from tests.conftest import canon, readings_df
+from tests.conftest import canon, hours, readings_df
 
 
 def _plan(df) -> str:
@@ -30,6 +30,27 @@ def test_rows_are_numbered_without_their_keys(spark):
     assert [r.ordinal for r in found.orderBy("timestamp").collect()] == [0, 1]
 
 
+def test_values_are_sorted_without_their_keys(spark, monkeypatch):
+    by, quantiles = [], detectors.exact_quantiles
+    monkeypatch.setattr(detectors, "exact_quantiles", lambda counts, keys, *a: by.append((keys, "signal" in counts.columns)) or quantiles(counts, keys, *a))
+    log = readings_df(spark, [1.0, 2.0, 4.0]).unionByName(readings_df(spark, [7.0], signal=None))
+    found = {r.signal: (r.series_id, r.n_values, r.med, r.mad) for r in detectors.robust_stats(log).collect()}
+    assert found == {"sensor_A": ("series_1", 3, 2.0, 1.0), None: ("series_1", 1, 7.0, 0.0)}
+    assert by == [(["_key"], False)] * 2
+
+
+def test_times_find_a_lone_interval_without_a_search(spark, monkeypatch):
+    tables, small = [], intervals.small_table
+    monkeypatch.setattr(intervals, "small_table", lambda df: tables.append(small(df)) or tables[-1])
+    spans = spark.createDataFrame([("s", hours(i), hours(i + 1)) for i in (0, 10, 20)], "series_id string, timestamp_start timestamp_ntz, timestamp_end timestamp_ntz")
+    points = spark.createDataFrame([("s", hours(i)) for i in range(-1, 23)], "series_id string, timestamp timestamp_ntz")
+    inside = intervals.with_inside(points, spans, ["series_id"]).where("inside").orderBy("timestamp").collect()
+    assert [r.timestamp for r in inside] == [hours(i) for i in (0, 1, 10, 11, 20, 21)]
+    lists = tables[-1]
+    assert "series_id" not in lists.columns
+    assert lists.count() == lists.where("_starts IS NULL").count() == 3
+
+
 def test_values_are_counted_once_for_both_detectors(spark, monkeypatch):
     values = [float(i % 5) for i in range(60)] + [90.0, None, 95.0, 91.0, float("nan"), 90.0] + [1.0] * 10
     log = readings_df(spark, values)
